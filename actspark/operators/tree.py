@@ -277,11 +277,19 @@ def _single_tree_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
     )
 
 
+CANDIDATE_SCHEMA = "feature int, threshold double, n_left bigint, n_right bigint, gain double"
+
+
 def candidate_scores(
     rows: DataFrame, labels: list[int], criterion: str = "entropy", features: str = "features", label: str = "label"
 ) -> DataFrame:
-    """Every root candidate threshold with its side counts and gain (unit weights)."""
+    """Every root candidate threshold with its side counts and gain (unit weights).
+
+    An empty fitting set has no candidates.
+    """
     check_criterion(criterion)
+    if not labels:
+        return rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
     live = _single_tree_rows(rows, features, label)
     stats = _node_stats(live, labels, criterion).withColumn("_split_ok", F.lit(True))
     return _scored_candidates(live, stats, None, labels, criterion).select(
@@ -294,6 +302,8 @@ def best_root_split(
 ) -> DataFrame:
     """The root split of largest rounded gain; no row when no gain is positive."""
     check_criterion(criterion)
+    if not labels:
+        return rows.sparkSession.createDataFrame([], "feature int, threshold double, gain double")
     live = _single_tree_rows(rows, features, label)
     stats = _node_stats(live, labels, criterion).withColumn("_split_ok", F.lit(True))
     return _best_splits(live, stats, None, labels, criterion).select("feature", "threshold", "gain")
