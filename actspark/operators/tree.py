@@ -8,13 +8,14 @@ truncation of a deeper one.
 
 One driver loop iteration grows every open node of every tree at one depth:
 
-1. class counts per node (one aggregate);
+1. class counts per node (one aggregate, returned to the driver: one row per node);
 2. feature values of rows in splittable nodes exploded and counted per
    (tree, node, feature, value) with map-side combining;
-3. running class counts along each feature's sorted distinct values. Values are
-   cut into quantile ranges of each (tree, node, feature) so ranges are ranked in
-   separate tasks, and range totals give each range its offset: exact counts
-   without sending a whole feature column to one task;
+3. running class counts along each feature's sorted distinct values. For nodes
+   too large for one task, values are cut into quantile ranges of each (tree,
+   node, feature) so ranges are ranked in separate tasks, and range totals give
+   each range its offset: exact counts without sending a whole feature column to
+   one task;
 4. gain of each midpoint between consecutive distinct values, and the best
    split per node (largest gain rounded to 12 places, then first feature tried,
    then lowest threshold);
@@ -22,7 +23,7 @@ One driver loop iteration grows every open node of every tree at one depth:
 
 The live rows are checkpointed after each level so lineage stays short and a
 lost executor only recomputes one level. Only the chosen splits and per-node
-counts reach the driver's plans; rows are never collected.
+counts reach the driver; rows are never collected.
 """
 
 from __future__ import annotations
@@ -34,13 +35,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actspark.functions.draws import uniform
-from actspark.operators.impurity import check_criterion, impurity
+from actspark.operators.impurity import check_criterion
 from actspark.session import bounded_broadcast, checkpoint
 
 # Label sets larger than this are not expanded into per-class count columns.
 MAX_CLASSES = 1_000
 # Quantile ranges per (tree, node, feature) for the running-count pass.
 VALUE_RANGES = 32
+# Nodes with at most this many rows rank each feature's values in one window task;
+# larger nodes cut the values into quantile ranges first.
+MAX_WINDOW_ROWS = 2_000_000
 # Node tables up to this many rows are broadcast while routing rows.
 MAX_BROADCAST_NODES = 1_000_000
 # Gains are compared after rounding to this many decimals, so the order of
@@ -118,26 +122,44 @@ def _count_cols(labels: list[int]) -> list[str]:
     return [f"_c{k}" for k in range(len(labels))]
 
 
-def _majority(labels: list[int], cols: list[str]) -> Column:
-    options = [F.struct(F.col(c).alias("n"), F.lit(-lab).alias("neg")) for c, lab in zip(cols, labels)]
-    best = F.greatest(*options) if len(options) > 1 else options[0]
-    return (-best["neg"]).cast("int")
+def _class_sums(labels: list[int], prefix: str = "_c"):
+    return [
+        F.expr(f"sum(CASE WHEN label = {lab} THEN weight ELSE 0 END) AS {prefix}{k}") for k, lab in enumerate(labels)
+    ]
+
+
+def impurity_sql(counts: list[str], total: str, criterion: str) -> str:
+    """SQL for the entropy (base 2) or Gini impurity of class counts; 0 when empty."""
+    check_criterion(criterion)
+    n = f"CAST({total} AS DOUBLE)"
+    if criterion == "entropy":
+        terms = [f"(CASE WHEN {c} > 0 THEN ({c} / {n}) * log2({c} / {n}) ELSE 0D END)" for c in counts]
+        body = f"(0D - ({' + '.join(terms)}))"
+    else:
+        terms = [f"(({c} / {n}) * ({c} / {n}))" for c in counts]
+        body = f"(1D - ({' + '.join(terms)}))"
+    return f"(CASE WHEN {total} > 0 THEN {body} + 0D ELSE 0D END)"
+
+
+def _majority_sql(labels: list[int], cols: list[str]) -> str:
+    options = ", ".join(f"named_struct('n', {c}, 'neg', {-lab})" for c, lab in zip(cols, labels))
+    best = f"greatest({options})" if len(labels) > 1 else options
+    return f"CAST(-({best}).neg AS INT)"
 
 
 def _node_stats(live: DataFrame, labels: list[int], criterion: str) -> DataFrame:
+    """Per node: weighted size, class counts, majority label and impurity."""
     cols = _count_cols(labels)
-    sums = [
-        F.sum(F.when(F.col("label") == F.lit(lab), F.col("weight")).otherwise(F.lit(0))).alias(c)
-        for c, lab in zip(cols, labels)
-    ]
-    stats = live.groupBy("tree_id", "node_id").agg(F.sum("weight").alias("n_samples"), *sums)
-    nonzero = sum([(F.col(c) > 0).cast("int") for c in cols[1:]], (F.col(cols[0]) > 0).cast("int"))
-    return stats.withColumns(
-        {
-            "prediction": _majority(labels, cols),
-            "impurity": impurity([F.col(c) for c in cols], F.col("n_samples"), criterion),
-            "_classes": nonzero,
-        }
+    stats = live.groupBy("tree_id", "node_id").agg(F.expr("sum(weight) AS n_samples"), *_class_sums(labels))
+    nonzero = " + ".join(f"CAST({c} > 0 AS INT)" for c in cols)
+    return stats.selectExpr(
+        "tree_id",
+        "node_id",
+        "n_samples",
+        *cols,
+        f"{_majority_sql(labels, cols)} AS prediction",
+        f"{impurity_sql(cols, 'n_samples', criterion)} AS impurity",
+        f"({nonzero}) AS _classes",
     )
 
 
@@ -154,116 +176,111 @@ def _feature_subsample(open_nodes: DataFrame, n_features: int, max_features: int
     )
 
 
-def _value_counts(live: DataFrame, splittable: DataFrame, subsample: DataFrame | None, labels: list[int]) -> DataFrame:
-    cols = _count_cols(labels)
-    rows = live.join(splittable.select("tree_id", "node_id"), ["tree_id", "node_id"], "left_semi")
-    exploded = rows.select(
-        "tree_id", "node_id", "label", "weight", F.posexplode("features").alias("feature", "value")
+def _value_counts(live: DataFrame, open_nodes: DataFrame, subsample: DataFrame | None, labels: list[int]) -> DataFrame:
+    """Weighted class counts per (tree, node, feature, draw, distinct value)."""
+    rows = live.join(open_nodes.select("tree_id", "node_id"), ["tree_id", "node_id"], "left_semi")
+    exploded = rows.selectExpr(
+        "tree_id", "node_id", "label", "weight", "posexplode(features) AS (feature, value)"
     ).withColumn("feature", F.col("feature").cast("int"))
     if subsample is not None:
         exploded = exploded.join(subsample, ["tree_id", "node_id", "feature"])
     else:
         exploded = exploded.withColumn("draw", F.col("feature") + 1)
-    sums = [
-        F.sum(F.when(F.col("label") == F.lit(lab), F.col("weight")).otherwise(F.lit(0))).alias(c)
-        for c, lab in zip(cols, labels)
-    ]
-    return exploded.groupBy("tree_id", "node_id", "feature", "draw", "value").agg(*sums)
+    return exploded.groupBy("tree_id", "node_id", "feature", "draw", "value").agg(*_class_sums(labels))
+
 
+def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame:
+    """Left-side class counts at every distinct value and the next distinct value.
 
-def _running_counts(vc: DataFrame, labels: list[int]) -> DataFrame:
-    """Left-side class counts at every distinct value and the next distinct value."""
+    With ``ranged`` the values of each (tree, node, feature) are first cut into
+    quantile ranges, ranked per range, and shifted by the totals of earlier
+    ranges; otherwise one window per (tree, node, feature) does it.
+    """
     cols = _count_cols(labels)
-    g = ["tree_id", "node_id", "feature"]
-    fracs = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
-    bounds = vc.groupBy(*g).agg(F.percentile_approx("value", fracs, 4 * VALUE_RANGES).alias("_bounds"))
-    ranged = vc.join(bounds, g).withColumn(
-        "_r", F.size(F.filter("_bounds", lambda b: b < F.col("value")))
+    g = "tree_id, node_id, feature"
+    if not ranged:
+        over = f"PARTITION BY {g} ORDER BY value"
+        return vc.selectExpr(
+            "tree_id", "node_id", "feature", "draw", "value",
+            f"lead(value) OVER ({over}) AS next_value",
+            *[f"sum({c}) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _left{c}" for c in cols],
+        )
+    fracs = ", ".join(str(i / VALUE_RANGES) for i in range(1, VALUE_RANGES))
+    bounds = vc.groupBy("tree_id", "node_id", "feature").agg(
+        F.expr(f"percentile_approx(value, array({fracs}), {4 * VALUE_RANGES}) AS _bounds")
+    )
+    ranged_vc = vc.join(bounds, ["tree_id", "node_id", "feature"]).selectExpr(
+        "*", "size(filter(_bounds, b -> b < value)) AS _r"
     ).drop("_bounds")
-    inside = Window.partitionBy(*g, "_r").orderBy("value")
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumns(
-        {**{f"_l{c}": F.sum(c).over(upto) for c in cols}, "_next": F.lead("value").over(inside)}
+    inside = f"PARTITION BY {g}, _r ORDER BY value"
+    local = ranged_vc.selectExpr(
+        "tree_id", "node_id", "feature", "draw", "value", "_r",
+        f"lead(value) OVER ({inside}) AS _next",
+        *[f"sum({c}) OVER ({inside} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _l{c}" for c in cols],
     )
-    totals = vc.join(bounds, g).withColumn(
-        "_r", F.size(F.filter("_bounds", lambda b: b < F.col("value")))
-    ).groupBy(*g, "_r").agg(*[F.sum(c).alias(f"_t{c}") for c in cols], F.min("value").alias("_min"))
-    over = Window.partitionBy(*g).orderBy("_r")
-    before = over.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *g,
-        "_r",
-        *[F.coalesce(F.sum(f"_t{c}").over(before), F.lit(0)).alias(f"_o{c}") for c in cols],
-        F.lead("_min").over(over).alias("_next_range"),
+    totals = ranged_vc.groupBy("tree_id", "node_id", "feature", "_r").agg(
+        *[F.expr(f"sum({c}) AS _t{c}") for c in cols], F.expr("min(value) AS _min")
     )
-    j = ranged.join(offsets, [*g, "_r"])
-    return j.select(
-        *g,
-        "draw",
-        "value",
-        F.coalesce("_next", "_next_range").alias("next_value"),
-        *[(F.col(f"_l{c}") + F.col(f"_o{c}")).alias(f"_left{c}") for c in cols],
+    over = f"PARTITION BY {g} ORDER BY _r"
+    offsets = totals.selectExpr(
+        "tree_id", "node_id", "feature", "_r",
+        *[f"coalesce(sum(_t{c}) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _o{c}" for c in cols],
+        f"lead(_min) OVER ({over}) AS _next_range",
+    )
+    return local.join(offsets, ["tree_id", "node_id", "feature", "_r"]).selectExpr(
+        "tree_id", "node_id", "feature", "draw", "value",
+        "coalesce(_next, _next_range) AS next_value",
+        *[f"_l{c} + _o{c} AS _left{c}" for c in cols],
     )
 
 
 def _scored_candidates(
-    live: DataFrame, stats: DataFrame, subsample: DataFrame | None, labels: list[int], criterion: str
+    live: DataFrame,
+    open_nodes: DataFrame,
+    subsample: DataFrame | None,
+    labels: list[int],
+    criterion: str,
+    ranged: bool,
 ) -> DataFrame:
     """``tree_id, node_id, feature, draw, threshold, n_left, n_right, gain`` for every
-    midpoint between consecutive distinct values of splittable nodes."""
+    midpoint between consecutive distinct values of the open nodes.
+
+    ``open_nodes`` holds ``tree_id, node_id, _n, _parent`` and the node's class counts.
+    """
     cols = _count_cols(labels)
-    splittable = stats.where(F.col("_split_ok"))
-    vc = _value_counts(live, splittable, subsample, labels)
-    run = _running_counts(vc, labels).where(F.col("next_value").isNotNull())
-    node = splittable.select(
-        "tree_id", "node_id", F.col("n_samples").alias("_n"), F.col("impurity").alias("_parent"), *cols
+    vc = _value_counts(live, open_nodes, subsample, labels)
+    run = _running_counts(vc, labels, ranged).where(F.col("next_value").isNotNull())
+    c = run.join(open_nodes, ["tree_id", "node_id"])
+    n_left = " + ".join(f"_left{k}" for k in cols)
+    c = c.selectExpr("*", f"({n_left}) AS n_left").selectExpr("*", "_n - n_left AS n_right")
+    left_imp = impurity_sql([f"_left{k}" for k in cols], "n_left", criterion)
+    right_imp = impurity_sql([f"({k} - _left{k})" for k in cols], "n_right", criterion)
+    gain = (
+        "CASE WHEN n_left = 0 OR n_right = 0 THEN 0D ELSE "
+        f"_parent - CAST(n_left AS DOUBLE) / _n * {left_imp} - CAST(n_right AS DOUBLE) / _n * {right_imp} END"
     )
-    c = run.join(node, ["tree_id", "node_id"])
-    n_left = sum([F.col(f"_left{k}") for k in cols[1:]], F.col(f"_left{cols[0]}"))
-    c = c.withColumn("n_left", n_left).withColumn("n_right", F.col("_n") - F.col("n_left"))
-    left_imp = impurity([F.col(f"_left{k}") for k in cols], F.col("n_left"), criterion)
-    right_imp = impurity([F.col(k) - F.col(f"_left{k}") for k in cols], F.col("n_right"), criterion)
-    n = F.col("_n").cast("double")
-    gain = F.when((F.col("n_left") == 0) | (F.col("n_right") == 0), F.lit(0.0)).otherwise(
-        F.col("_parent")
-        - F.col("n_left").cast("double") / n * left_imp
-        - F.col("n_right").cast("double") / n * right_imp
-    )
-    mid = (F.col("value") + F.col("next_value")) / F.lit(2.0)
-    threshold = F.when(mid >= F.col("next_value"), F.col("value")).otherwise(mid)
-    return c.select(
+    mid = "((value + next_value) / 2D)"
+    return c.selectExpr(
         "tree_id",
         "node_id",
         "feature",
         "draw",
-        threshold.alias("threshold"),
-        F.col("n_left").cast("long"),
-        F.col("n_right").cast("long"),
-        gain.alias("gain"),
+        f"CASE WHEN {mid} >= next_value THEN value ELSE {mid} END AS threshold",
+        "CAST(n_left AS BIGINT) AS n_left",
+        "CAST(n_right AS BIGINT) AS n_right",
+        f"{gain} AS gain",
     )
 
 
-def _best_splits(
-    live: DataFrame, stats: DataFrame, subsample: DataFrame | None, labels: list[int], criterion: str
-) -> DataFrame:
-    scored = _scored_candidates(live, stats, subsample, labels, criterion).withColumn(
-        "_rg", F.round("gain", GAIN_DECIMALS)
-    )
+def _best_splits(scored: DataFrame) -> DataFrame:
+    """Per node: largest gain rounded to 12 places, then first feature tried, then lowest threshold."""
     best = (
-        scored.where(F.col("_rg") > 0)
+        scored.where(F.expr(f"round(gain, {GAIN_DECIMALS}) > 0"))
         .groupBy("tree_id", "node_id")
-        .agg(
-            F.min(
-                F.struct(-F.col("_rg"), F.col("draw"), F.col("threshold"), F.col("feature"), F.col("gain"))
-            ).alias("_b")
-        )
+        .agg(F.expr(f"min(struct(-round(gain, {GAIN_DECIMALS}), draw, threshold, feature, gain)) AS _b"))
     )
-    return best.select(
-        "tree_id",
-        "node_id",
-        F.col("_b.feature").alias("feature"),
-        F.col("_b.threshold").alias("threshold"),
-        F.col("_b.gain").alias("gain"),
+    return best.selectExpr(
+        "tree_id", "node_id", "_b.feature AS feature", "_b.threshold AS threshold", "_b.gain AS gain"
     )
 
 
@@ -277,6 +294,27 @@ def _single_tree_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
     )
 
 
+def _open_node_table(spark, stats_rows, labels: list[int]) -> DataFrame:
+    cols = _count_cols(labels)
+    schema = "tree_id int, node_id bigint, _n bigint, _parent double, " + ", ".join(f"{c} bigint" for c in cols)
+    data = [
+        (int(r["tree_id"]), int(r["node_id"]), int(r["n_samples"]), float(r["impurity"]), *[int(r[c]) for c in cols])
+        for r in stats_rows
+    ]
+    return spark.createDataFrame(data, schema)
+
+
+def _needs_ranges(stats_rows) -> bool:
+    return max((int(r["n_samples"]) for r in stats_rows), default=0) > MAX_WINDOW_ROWS
+
+
+def _root_candidates(rows: DataFrame, labels: list[int], criterion: str, features: str, label: str) -> DataFrame:
+    live = _single_tree_rows(rows, features, label)
+    stats = _node_stats(live, labels, criterion).collect()
+    open_nodes = F.broadcast(_open_node_table(rows.sparkSession, stats, labels))
+    return _scored_candidates(live, open_nodes, None, labels, criterion, _needs_ranges(stats))
+
+
 CANDIDATE_SCHEMA = "feature int, threshold double, n_left bigint, n_right bigint, gain double"
 
 
@@ -290,9 +328,7 @@ def candidate_scores(
     check_criterion(criterion)
     if not labels:
         return rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
-    live = _single_tree_rows(rows, features, label)
-    stats = _node_stats(live, labels, criterion).withColumn("_split_ok", F.lit(True))
-    return _scored_candidates(live, stats, None, labels, criterion).select(
+    return _root_candidates(rows, labels, criterion, features, label).select(
         "feature", "threshold", "n_left", "n_right", "gain"
     )
 
@@ -304,16 +340,21 @@ def best_root_split(
     check_criterion(criterion)
     if not labels:
         return rows.sparkSession.createDataFrame([], "feature int, threshold double, gain double")
-    live = _single_tree_rows(rows, features, label)
-    stats = _node_stats(live, labels, criterion).withColumn("_split_ok", F.lit(True))
-    return _best_splits(live, stats, None, labels, criterion).select("feature", "threshold", "gain")
+    scored = _root_candidates(rows, labels, criterion, features, label)
+    return _best_splits(scored).select("feature", "threshold", "gain")
 
 
 def collect_labels(df: DataFrame, label: str = "label") -> list[int]:
     rows = df.select(label).distinct().limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-    return sorted(int(r[label]) for r in rows)
+    return sorted(int(r[label]) for r in rows if r[label] is not None)
+
+
+NODE_SCHEMA = (
+    "tree_id int, node_id bigint, depth int, is_leaf boolean, feature int, threshold double, "
+    "prediction int, n_samples bigint, impurity double, gain double"
+)
 
 
 def fit_trees(
@@ -329,10 +370,15 @@ def fit_trees(
     ``rows`` holds the fitting set (``label`` and ``features``). ``weights``, when
     given, holds ``tree_id, *keys, weight`` (bootstrap counts); repeats count
     towards node sizes. Without it a single tree 0 with unit weights is grown.
+
+    Per level the driver receives the class counts of the open nodes and the
+    chosen split of each (both bounded by the number of nodes, not by the data);
+    the node table is assembled from them.
     """
     params.validate()
     n_features = validate_features(rows, features, label)
     labels = collect_labels(rows, label)
+    spark = rows.sparkSession
     base = rows.select(*(keys or []), F.col(label).cast("int").alias("label"), F.col(features).alias("features"))
     if weights is None:
         live = _single_tree_rows(base, "features", "label")
@@ -342,76 +388,68 @@ def fit_trees(
             F.col("weight").cast("long"), "features",
         )
     live = checkpoint(live)
-    level_nodes = []
-    level_subsamples = []
+    node_rows = []
+    subsamples = []
     for depth in range(params.max_depth + 1):
-        stats = _node_stats(live, labels, params.criterion).withColumn(
-            "_split_ok",
-            (F.lit(depth) < F.lit(params.max_depth))
-            & (F.col("n_samples") >= F.lit(params.min_samples_split))
-            & (F.col("_classes") > 1),
-        )
-        stats = checkpoint(stats)
-        subsample = None
-        if params.max_features is not None and params.max_features < n_features:
-            subsample = checkpoint(
-                _feature_subsample(
-                    stats.where(F.col("_split_ok")).select("tree_id", "node_id"),
-                    n_features,
-                    params.max_features,
-                    params.seed,
-                )
+        stats = _node_stats(live, labels, params.criterion).collect()
+        if not stats:
+            break
+        splittable = [
+            r for r in stats
+            if depth < params.max_depth and r["n_samples"] >= params.min_samples_split and r["_classes"] > 1
+        ]
+        chosen = {}
+        if splittable:
+            open_nodes = bounded_broadcast(
+                _open_node_table(spark, splittable, labels), MAX_BROADCAST_NODES, len(splittable)
             )
-            level_subsamples.append(subsample)
-        elif params.max_features is not None:
-            subsample = checkpoint(
-                stats.where(F.col("_split_ok"))
-                .select("tree_id", "node_id", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))).alias("feature"))
-                .withColumn("draw", F.col("feature") + 1)
-                .select("tree_id", "node_id", F.col("draw").cast("int"), F.col("feature").cast("int"))
+            subsample = None
+            if params.max_features is not None:
+                subsample = checkpoint(
+                    _feature_subsample(
+                        open_nodes.select("tree_id", "node_id"), n_features,
+                        min(params.max_features, n_features), params.seed,
+                    )
+                )
+                subsamples.append(subsample)
+            scored = _scored_candidates(
+                live, open_nodes, subsample, labels, params.criterion, _needs_ranges(splittable)
             )
-            level_subsamples.append(subsample)
-        if depth < params.max_depth:
-            best = _best_splits(live, stats, subsample, labels, params.criterion)
-        else:
-            best = stats.select("tree_id", "node_id").limit(0).withColumns(
-                {"feature": F.lit(None).cast("int"), "threshold": F.lit(None).cast("double"), "gain": F.lit(None).cast("double")}
+            for r in _best_splits(scored).collect():
+                chosen[(int(r["tree_id"]), int(r["node_id"]))] = r
+        for r in stats:
+            b = chosen.get((int(r["tree_id"]), int(r["node_id"])))
+            node_rows.append(
+                (
+                    int(r["tree_id"]), int(r["node_id"]), depth, b is None,
+                    None if b is None else int(b["feature"]), None if b is None else float(b["threshold"]),
+                    int(r["prediction"]), int(r["n_samples"]), float(r["impurity"]),
+                    0.0 if b is None else float(b["gain"]),
+                )
             )
-        best = checkpoint(best)
-        nodes = stats.join(best, ["tree_id", "node_id"], "left").select(
-            F.col("tree_id").cast("int"),
-            F.col("node_id").cast("long"),
-            F.lit(depth).alias("depth"),
-            F.col("feature").isNull().alias("is_leaf"),
-            F.col("feature").cast("int"),
-            "threshold",
-            "prediction",
-            F.col("n_samples").cast("long"),
-            "impurity",
-            F.coalesce("gain", F.lit(0.0)).alias("gain"),
-        )
-        level_nodes.append(checkpoint(nodes))
-        n_split = best.count()
-        if n_split == 0:
+        if not chosen:
             break
-        splits = bounded_broadcast(best.select("tree_id", "node_id", "feature", "threshold"), MAX_BROADCAST_NODES, n_split)
-        child = 2 * F.col("node_id") + F.when(
-            F.element_at("features", F.col("feature") + 1) <= F.col("threshold"), F.lit(0)
-        ).otherwise(F.lit(1))
+        splits = bounded_broadcast(
+            spark.createDataFrame(
+                [(k[0], k[1], int(b["feature"]), float(b["threshold"])) for k, b in chosen.items()],
+                "tree_id int, node_id bigint, feature int, threshold double",
+            ),
+            MAX_BROADCAST_NODES,
+            len(chosen),
+        )
+        child = "2 * node_id + CASE WHEN element_at(features, feature + 1) <= threshold THEN 0 ELSE 1 END"
         live = checkpoint(
-            live.join(splits, ["tree_id", "node_id"]).select(
-                "tree_id", child.cast("long").alias("node_id"), "label", "weight", "features"
+            live.join(splits, ["tree_id", "node_id"]).selectExpr(
+                "tree_id", f"CAST({child} AS BIGINT) AS node_id", "label", "weight", "features"
             )
         )
-    nodes = level_nodes[0]
-    for part in level_nodes[1:]:
-        nodes = nodes.unionByName(part)
+    nodes = spark.createDataFrame(node_rows, NODE_SCHEMA)
     sub = None
-    if level_subsamples:
-        sub = level_subsamples[0]
-        for part in level_subsamples[1:]:
+    if subsamples:
+        sub = subsamples[0]
+        for part in subsamples[1:]:
             sub = sub.unionByName(part)
-    return FittedTrees(nodes.select(*NODE_COLUMNS), sub, n_features, labels)
+    return FittedTrees(nodes, sub, n_features, labels)
 
 
 def route(rows: DataFrame, nodes: DataFrame, features: str = "features") -> DataFrame:
