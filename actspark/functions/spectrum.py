@@ -1,8 +1,8 @@
 """One-sided DFT magnitudes of window channels, batched through Arrow.
 
-An expression DFT costs O(N^2) per window; here each Arrow batch of windows is
-stacked into one matrix and transformed with a single ``numpy.fft.rfft`` call on
-the executor. There is no taper, detrending, normalisation or bin doubling.
+An expression DFT costs O(N^2) per window; here windows arrive in Arrow batches
+and each is transformed with ``numpy.fft.rfft`` (O(N log N)) on the executor.
+There is no taper, detrending, normalisation or bin doubling.
 """
 
 from __future__ import annotations
@@ -25,25 +25,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DOMINANT_TIE_TOLERANCE = 1e-12
 
 
-def _by_length(values: pd.Series):
-    lengths = values.map(lambda a: -1 if a is None else len(a)).to_numpy()
-    for n in np.unique(lengths):
-        if n < 0:
-            continue
-        idx = np.nonzero(lengths == n)[0]
-        if n == 0:
-            yield n, idx, np.zeros((len(idx), 0))
-        else:
-            yield n, idx, np.stack([np.asarray(values.iat[i], dtype=np.float64) for i in idx])
+def _power(a) -> np.ndarray | None:
+    """|X_k|^2 for one window. Each window is transformed on its own: batched
+    transforms may round differently depending on which rows share a batch."""
+    if a is None:
+        return None
+    return np.abs(np.fft.rfft(np.asarray(a, dtype=np.float64))) ** 2 if len(a) else np.zeros(0)
 
 
 @pandas_udf(T.ArrayType(T.DoubleType()))
 def _magnitudes(values: pd.Series) -> pd.Series:
-    out = [None] * len(values)
-    for n, idx, mat in _by_length(values):
-        mags = np.abs(np.fft.rfft(mat, axis=1)) if n > 0 else np.zeros((len(idx), 0))
-        for row, i in enumerate(idx):
-            out[i] = mags[row]
+    out = []
+    for a in values:
+        if a is None:
+            out.append(None)
+        else:
+            out.append(np.abs(np.fft.rfft(np.asarray(a, dtype=np.float64))) if len(a) else np.zeros(0))
     return pd.Series(out, dtype=object)
 
 
@@ -53,24 +50,24 @@ def _magnitudes(values: pd.Series) -> pd.Series:
     )
 )
 def _summary(values: pd.Series) -> pd.DataFrame:
-    energy = np.full(len(values), np.nan)
-    dominant = pd.array([None] * len(values), dtype="Int32")
-    valid = np.zeros(len(values), dtype=bool)
-    for n, idx, mat in _by_length(values):
-        if n == 0:
+    energy = []
+    dominant = []
+    for a in values:
+        p = _power(a)
+        if p is None or len(p) == 0:
+            energy.append(None)
+            dominant.append(None)
             continue
-        power = np.abs(np.fft.rfft(mat, axis=1)) ** 2
-        e = power.sum(axis=1)
-        energy[idx] = e
-        valid[idx] = True
-        if n >= 2:
-            tail = power[:, 1:]
-            best = tail.max(axis=1)
-            tied = tail >= (best - DOMINANT_TIE_TOLERANCE * e)[:, None]
-            dominant[idx] = (tied.argmax(axis=1) + 1).astype("int32")
-    frame = pd.DataFrame({"spectral_energy": energy, "dominant_bin": dominant})
-    frame.loc[~valid, "spectral_energy"] = None
-    return frame
+        e = float(p.sum())
+        energy.append(e)
+        if len(a) >= 2:
+            tail = p[1:]
+            dominant.append(int(np.argmax(tail >= tail.max() - DOMINANT_TIE_TOLERANCE * e)) + 1)
+        else:
+            dominant.append(None)
+    return pd.DataFrame(
+        {"spectral_energy": pd.array(energy, dtype="Float64"), "dominant_bin": pd.array(dominant, dtype="Int32")}
+    )
 
 
 def magnitude_spectrum(a: Column) -> Column:
