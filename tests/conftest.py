@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
-import support  # noqa: E402
+support = __import__("support")
 
 
 @pytest.fixture(scope="session")
