@@ -51,9 +51,25 @@ def split_known(rows: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame
     return known, unknown
 
 
-def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
-    if path_exists(spark, path):
-        held = spark.read.schema(schema).parquet(path).select("sample_id")
+def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, bounds) -> None:
+    """Append the rows whose ``sample_id`` the table at ``path`` does not hold.
+
+    Copies are identical, so a held copy of an incoming row has the same
+    ``loaded_at``. Only held rows inside the batch's ``loaded_at`` range are read:
+    the range is pushed down to the Parquet scan, and since batches are appended
+    in arrival order its statistics skip the files of other batches.
+    """
+    if bounds["lo"] is not None and path_exists(spark, path):
+        held = (
+            spark.read.schema(schema)
+            .parquet(path)
+            .where(
+                F.col("loaded_at").between(
+                    F.timestamp_micros(F.lit(int(bounds["lo"]))), F.timestamp_micros(F.lit(int(bounds["hi"])))
+                )
+            )
+            .select("sample_id")
+        )
         rows = rows.join(held, "sample_id", "left_anti")
     rows.write.mode("append").parquet(path)
 
@@ -62,10 +78,13 @@ def merge_samples(
     spark: SparkSession, rows: DataFrame, codes: DataFrame, target_path: str, rejects_path: str
 ) -> None:
     """Upsert ``rows`` by ``sample_id`` into the target; unknown folders go to rejects."""
+    bounds = rows.agg(
+        F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")
+    ).first()
     distinct_rows = rows.dropDuplicates(["sample_id"])
     known, unknown = split_known(distinct_rows, codes)
-    _insert_new(spark, known, target_path, MERGED_SCHEMA)
-    _insert_new(spark, unknown, rejects_path, SAMPLES_SCHEMA)
+    _insert_new(spark, known, target_path, MERGED_SCHEMA, bounds)
+    _insert_new(spark, unknown, rejects_path, SAMPLES_SCHEMA, bounds)
 
 
 def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
