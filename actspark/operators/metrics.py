@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actspark.operators.labels import MAX_BROADCAST_CODES
+from actspark.session import bounded_broadcast
+
 AVERAGES = ("macro", "weighted")
 
 
@@ -116,7 +119,7 @@ def classification_report(pairs: DataFrame, codes: DataFrame | None = None, keys
     keys = list(keys)
     s = per_class_scores(pairs, keys)
     if codes is not None:
-        names = F.broadcast(codes.select(F.col("label").alias("class"), "name"))
+        names = bounded_broadcast(codes.select(F.col("label").alias("class"), "name"), MAX_BROADCAST_CODES)
         s = s.join(names, "class", "left")
     else:
         s = s.withColumn("name", F.lit(None).cast("string"))

@@ -150,7 +150,7 @@ def order_windows(windows: DataFrame) -> DataFrame:
         F.col("_file").cast("binary"), F.col("subject")
     )
     ranked = keyed.withColumn("_r", F.row_number().over(w))
-    return ranked.join(F.broadcast(offsets), ["split", "activity"]).select(
+    return ranked.join(offsets, ["split", "activity"]).select(
         "split", (F.col("_start") + F.col("_r")).cast("long").alias("position"), "activity", "subject"
     )
 
@@ -169,7 +169,7 @@ def class_exemplars(samples: DataFrame, codes: DataFrame, n: int = 500, split: s
         .agg(F.min(F.struct(F.col("_file").cast("binary"), F.col("subject"))).alias("_f"))
         .select("activity", F.col("_f.subject").alias("subject"))
     )
-    chosen = s.join(F.broadcast(first), ["activity", "subject"], "left_semi")
+    chosen = s.join(first, ["activity", "subject"], "left_semi")
     head = series_head(chosen, n)
     return head.select(
         "activity",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actspark.operators import metrics as M
+from actspark.operators.labels import known_label_set
 from actspark.sources.tables import Tables
 
 
@@ -53,13 +54,13 @@ def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: rows, repeated deliveries, foreign predictions, and whether it is usable."""
     t = Tables(spark, data_dir)
     scored = t.scored_windows()
-    known_labels = t.activity_codes().select(F.col("label").alias("prediction")).distinct().withColumn(
+    known_labels = known_label_set(t.activity_codes()).select(F.col("label").alias("prediction")).withColumn(
         "_ok", F.lit(True)
     )
     per_score = scored.groupBy("run_id", "score_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("prediction").alias("prediction")
     )
-    flagged = per_score.join(F.broadcast(known_labels), "prediction", "left")
+    flagged = per_score.join(known_labels, "prediction", "left")
     per_run = flagged.groupBy("run_id").agg(
         F.sum("_rows").alias("n_rows"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("n_repeated"),
