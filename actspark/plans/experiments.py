@@ -144,13 +144,14 @@ def run_training(
         ).drop("recipe")
     else:
         train_w = train_w.withColumn("copy", F.lit(0))
-    train_f = _features(train_w, s.feature_set)
-    test_f = _features(test_w, s.feature_set)
+    # Features are materialised before the scaler is fitted: augmentation and the
+    # spectra then run once, and the scaler reads plain columns.
+    train_f = checkpoint(_features(train_w, s.feature_set))
+    test_f = checkpoint(_features(test_w, s.feature_set))
     if s.scaling:
         scaler = checkpoint(SC.fit_scaler(train_f))
-        train_f = SC.apply_scaler(train_f, scaler, "features", "features")
-        test_f = SC.apply_scaler(test_f, scaler, "features", "features")
-    train_f, test_f = checkpoint(train_f), checkpoint(test_f)
+        train_f = checkpoint(SC.apply_scaler(train_f, scaler, "features", "features"))
+        test_f = checkpoint(SC.apply_scaler(test_f, scaler, "features", "features"))
     started = time.perf_counter()
     if s.model == "tree":
         fitted = TR.fit_trees(train_f, TR.TreeParams(s.criterion, s.max_depth, s.min_samples_split, None, s.seed))
@@ -316,7 +317,7 @@ def depth_sweep(spark: SparkSession, data_dir: str, depths=range(2, 16)) -> Data
             (F.length(F.bin("node_id")) - 1).alias("_k"),
             F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("max_depth"),
         ).withColumn(
-            "node_id", F.shiftright("node_id", F.greatest(F.col("_k") - F.col("max_depth"), F.lit(0)).cast("int"))
+            "node_id", F.expr("shiftright(node_id, cast(greatest(_k - max_depth, 0) AS INT))")
         )
         pred = at.join(nodes.select("node_id", "prediction"), "node_id")
         acc = pred.groupBy("max_depth").agg(
