@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actspark import CHANNELS
+from actspark.session import checkpoint
 
 # Feature vectors longer than this are not standardised through driver-held literals.
 MAX_SCALED_FEATURES = 100_000
@@ -62,11 +63,16 @@ def pca_projection(windows: DataFrame, k: int = 2) -> DataFrame:
     eigenvectors are solved on the driver and signed so that each component's entry
     of largest magnitude is positive.
     """
-    means = windows.withColumns(
-        {
-            f"_m{i}": F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x) / F.size(c)
-            for i, c in enumerate(CHANNELS)
-        }
+    # The mean vectors are materialised once: the covariance pass and the
+    # projection both read them, and the windows need not be cut twice.
+    means = checkpoint(
+        windows.select(
+            *[c for c in windows.columns if c not in CHANNELS],
+            *[
+                (F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x) / F.size(c)).alias(f"_m{i}")
+                for i, c in enumerate(CHANNELS)
+            ],
+        )
     )
     d = len(CHANNELS)
     aggs = [F.avg(f"_m{i}").alias(f"mu{i}") for i in range(d)]

@@ -134,8 +134,12 @@ def run_training(
     if fault is not None:
         raise ValueError(f"run {run_id} is invalid: {fault}")
     s = settings
-    windows = windowed_dataset(samples, codes, s.window_size, s.window_offset)
-    roles = checkpoint(stratified_split(windows.select(*SERIES_KEYS, "label", *CHANNELS), s.test_size, s.seed))
+    # The split counts classes on the driver, then ranks: materialising the windows
+    # first keeps that to one scan of the samples.
+    windows = checkpoint(
+        windowed_dataset(samples, codes, s.window_size, s.window_offset).select(*SERIES_KEYS, "label", *CHANNELS)
+    )
+    roles = checkpoint(stratified_split(windows, s.test_size, s.seed))
     train_w = roles.where(F.col("role") == "train").drop("role")
     test_w = roles.where(F.col("role") == "test").drop("role").withColumn("copy", F.lit(0))
     if s.augment:
@@ -267,7 +271,8 @@ def train_from_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pooled_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     windows = windowed_dataset(t.samples(), t.activity_codes(), 500, 100)
-    return checkpoint(stratified_split(windows.select(*SERIES_KEYS, "label", *CHANNELS), 0.3, 42))
+    windows = checkpoint(windows.select(*SERIES_KEYS, "label", *CHANNELS))
+    return checkpoint(stratified_split(windows, 0.3, 42))
 
 
 def _set_features(roles: DataFrame, feature_set: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from actspark.operators import scaling as SC
 from actspark.operators import windows as WIN
 from actspark.operators.impurity import label_impurity
 from actspark.operators.sampling import shuffle_rows as _shuffle, stratified_split
-from actspark.session import source_tag, table_path
+from actspark.session import checkpoint, source_tag, table_path
 from actspark.sources.tables import Tables
 
 WINDOW_SIZE = 500
@@ -63,7 +63,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits pooled and split again 70/30 with exact class quotas (seed 42)."""
-    pooled = load_windows(spark, data_dir).select(*SERIES_KEYS, "label")
+    pooled = checkpoint(load_windows(spark, data_dir).select(*SERIES_KEYS, "label"))
     return stratified_split(pooled, TEST_SIZE, SEED).select(*SERIES_KEYS, "label", "role")
 
 
@@ -105,9 +105,10 @@ def label_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of both splits standardised with Train statistics; the fitted
     scaler is stored for reuse."""
-    feats = FE.all_features(load_windows(spark, data_dir))
-    scaled, scaler = SC.standard_scale(feats, feats.where(F.col("split") == "Train"))
-    scaler.write.mode("overwrite").parquet(table_path(spark, "models", source_tag(data_dir), "scaler"))
+    feats = checkpoint(FE.all_features(load_windows(spark, data_dir)))
+    scaler_path = table_path(spark, "models", source_tag(data_dir), "scaler")
+    SC.fit_scaler(feats.where(F.col("split") == "Train")).write.mode("overwrite").parquet(scaler_path)
+    scaled = SC.apply_scaler(feats, spark.read.parquet(scaler_path), "features", "scaled")
     return scaled.select(*SERIES_KEYS, "label", "scaled")
 
 
