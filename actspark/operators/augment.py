@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from actspark import CHANNELS, SERIES_KEYS
 from actspark.functions.draws import normal
-from actspark.functions.warp import spline_matrix
+from actspark.functions.warp import basis_terms, coefficient_map
 
 TECHNIQUES = ("jitter", "scaling", "time_warp")
 # Smallest gain a scaled channel may receive.
@@ -54,11 +54,10 @@ def _times(g: Column):
     return lambda v: v * g
 
 
-def warp_positions(n: int, sigma: float, n_knots: int, seed: int, copy: int, keys) -> Column:
-    """Sample positions of one random not-a-knot spline path over [0, n - 1]."""
+def warp_knots(sigma: float, n_knots: int, seed: int, copy: int, keys) -> Column:
+    """Sorted knot values of one random path per window: the knot positions plus
+    N(0, sigma) noise, with the first set to 0 and the last to 1."""
     m = n_knots + 2
-    basis = spline_matrix(n, n_knots)
-    flat = F.array(*[F.lit(float(v)) for v in basis.reshape(-1)])
     values = []
     for j in range(m):
         if j == 0:
@@ -69,15 +68,32 @@ def warp_positions(n: int, sigma: float, n_knots: int, seed: int, copy: int, key
             values.append(
                 F.lit(j / (m - 1)) + F.lit(float(sigma)) * normal(seed, "warp", F.lit(copy), *_keys(keys), F.lit(j))
             )
-    knots = F.array_sort(F.array(*values))
+    return F.array_sort(F.array(*values))
+
+
+def warp_coefficients(knots: Column, n_knots: int) -> Column:
+    """Basis coefficients of the not-a-knot spline through the knot values."""
+    cmap = coefficient_map(n_knots)
+    m = n_knots + 2
+    coeffs = []
+    for r in range(m):
+        c = F.lit(0.0)
+        for k in range(m):
+            c = c + F.lit(float(cmap[r, k])) * F.element_at(knots, k + 1)
+        coeffs.append(c)
+    return F.array(*coeffs)
+
+
+def warp_positions(coefficients: Column, n: int, n_knots: int) -> Column:
+    """Sample positions along the path: the spline at ``n`` even steps of [0, 1],
+    scaled to [0, n - 1] and clipped to it."""
     top = float(n - 1)
 
     def position(i):
-        s = F.aggregate(
-            F.sequence(F.lit(0), F.lit(m - 1)),
-            F.lit(0.0),
-            lambda acc, j: acc + F.element_at(flat, i * m + j + 1) * F.element_at(knots, j + 1),
-        )
+        x = i.cast("double") / F.lit(top)
+        s = F.lit(0.0)
+        for j, term in enumerate(basis_terms(x, n_knots)):
+            s = s + F.element_at(coefficients, j + 1) * term
         return F.least(F.greatest(s * F.lit(top), F.lit(0.0)), F.lit(top))
 
     return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), position)
@@ -108,15 +124,20 @@ def time_warp(
     """
     if window_size < 2:
         raise ValueError("time warping needs windows of at least two readings")
-    checked = windows.withColumn(
+    # Knots, coefficients and positions are separate columns so that each is
+    # computed once per window, not once per use.
+    with_path = windows.withColumn("_wk", warp_knots(sigma, n_knots, seed, copy, keys)).withColumn(
+        "_wc", warp_coefficients(F.col("_wk"), n_knots)
+    )
+    checked = with_path.withColumn(
         "_wp",
         F.when(
             F.size(CHANNELS[0]) != F.lit(window_size),
             F.raise_error(F.lit(f"time_warp expects windows of {window_size} readings")),
-        ).otherwise(warp_positions(window_size, sigma, n_knots, seed, copy, keys)),
+        ).otherwise(warp_positions(F.col("_wc"), window_size, n_knots)),
     )
     out = checked.withColumns({c: F.transform("_wp", _interpolate(c, window_size)) for c in CHANNELS})
-    return out.drop("_wp")
+    return out.drop("_wk", "_wc", "_wp")
 
 
 def draw_recipes(n_copies: int, seed: int) -> list[list[str]]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from actspark import CHANNELS, SERIES_KEYS
-from actspark.functions.warp import spline_matrix
+from actspark.functions.warp import coefficient_map, spline_matrix
 from actspark.operators import augment as AUG
 from actspark.operators.sampling import class_quotas, shuffle_rows, stratified_split
 from actspark.plans import windows
@@ -107,6 +107,15 @@ def test_spline_basis_reproduces_cubics():
         assert np.allclose(B @ poly(knots), poly(grid), atol=1e-12)
 
 
+def test_path_from_coefficients_equals_spline_matrix(spark):
+    values = np.array([0.0, 0.31, 0.35, 0.72, 0.69, 1.0])
+    coefficients = coefficient_map(4) @ values
+    expected = np.clip(spline_matrix(500, 4) @ values * 499, 0, 499)
+    col = F.array(*[F.lit(float(c)) for c in coefficients])
+    got = spark.range(1).select(AUG.warp_positions(col, 500, 4).alias("p")).first()["p"]
+    assert np.allclose(got, expected, atol=1e-9)
+
+
 def test_time_warp_stays_in_range_and_shares_path(spark, wins):
     same = wins.withColumns({"accy": F.col("accx"), "accz": F.col("accx")})
     out = AUG.time_warp(same, 0.2, 5, window_size=500).collect()
