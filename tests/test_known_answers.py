@@ -135,3 +135,23 @@ def test_metric_errors_and_empty_input(spark):
     assert M.accuracy(empty).count() == 0
     assert M.confusion_matrix(empty).count() == 0
     assert M.classification_report(empty).count() == 0
+
+
+def test_bouts_join_across_hour_edges(spark):
+    import datetime as dt
+
+    from actspark.operators.explore import bout_sessions
+
+    base = dt.datetime(2026, 3, 1, 0, 59, 50, tzinfo=dt.timezone.utc)
+    # Samples every 2 s across the 01:00 edge, then a gap of exactly 10 s (same
+    # bout) and one of 11 s (new bout); one sample is delivered twice.
+    offsets = [0, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 30, 41, 43]
+    rows = [(i, "Train", "WALKING", 1, base + dt.timedelta(seconds=s)) for i, s in enumerate(offsets)]
+    rows.append(rows[3])
+    df = spark.createDataFrame(rows, "sample_id long, split string, activity string, subject long, recorded_at timestamp")
+    got = [(r["bout_no"], r["started_at"], r["ended_at"], r["n_samples"]) for r in bout_sessions(df).orderBy("bout_no").collect()]
+    at = lambda s: (base + dt.timedelta(seconds=s)).replace(tzinfo=None)
+    assert [(b, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for b, s, e, n in got] == [
+        (1, at(0), at(30), 12),
+        (2, at(41), at(43), 2),
+    ]
