@@ -21,7 +21,10 @@ MAX_SCALED_FEATURES = 100_000
 def fit_scaler(fitting: DataFrame, features: str = "features") -> DataFrame:
     """``position, mean, sd``: population mean and deviation per vector position.
 
-    A deviation of 0 becomes 1, so a constant feature scales to 0.
+    A deviation of 0 becomes 1, so a constant feature scales to 0. Pass a
+    materialised fitting set (a checkpoint or a written table) when its features
+    come from a pandas UDF over a union: the optimizer can otherwise fold the UDF
+    into the explode below, where Spark cannot evaluate it.
     """
     long = fitting.select(F.posexplode(features).alias("position", "_v"))
     stats = long.groupBy("position").agg(F.avg("_v").alias("mean"), F.stddev_pop("_v").alias("_sd"))
