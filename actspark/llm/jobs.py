@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actspark.llm import byte_pairs, mixing, rendezvous, simhash, token_counts
+from actspark.llm import byte_pairs, language_model, mixing, quality, rendezvous, simhash, token_counts, toxicity
+from actspark.llm import embedding_links as links
+from actspark.llm.labels import held_out, remainder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -21,19 +23,22 @@ SHARDS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+MIN_COSINE = 0.93
+MIN_QUALITY = 0.5
+MIN_TOXICITY = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text, decode the ids again, and return digests of both."""
-    ranks = byte_pairs.read_ranks(_tokenizer_file(RANK_FILE))
+    ranks = byte_pairs.read_ranks(tokenizer_file(RANK_FILE))
     docs = _table(spark, data_dir, "documents")
     encoded = docs.select("doc_id", byte_pairs.encode_column(spark, "text", ranks).alias("ids"))
     return encoded.select(
@@ -56,7 +61,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every text and mark those over the context limit."""
-    model = token_counts.read_model(_tokenizer_file(PIECE_MODEL))
+    model = token_counts.read_model(tokenizer_file(PIECE_MODEL))
     docs = _table(spark, data_dir, "documents")
     counted = docs.select(
         "doc_id",
@@ -75,3 +80,29 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose fingerprints lie within three bits of each other."""
     return simhash.near_groups(_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link near-equal embeddings of the same label and mark one vector of each group to keep."""
+    return links.link_embeddings(_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with trees fitted on the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    forest = quality.fit(docs, _table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score_column(spark, "text", forest).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with models fitted on the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.column(spark, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_TOXICITY).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a language model of six sevenths of them."""
+    return language_model.score_documents(_table(spark, data_dir, "documents"), remainder("doc_id", 7) == 2)

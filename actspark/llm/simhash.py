@@ -109,7 +109,11 @@ def near_groups(documents: DataFrame, shingle_words: int, distance: int, key: st
 
 
 def one_per_group(documents: DataFrame, shingle_words: int, distance: int, key: str = "doc_id") -> DataFrame:
-    """Keep the document of smallest key in each group of near copies, columns unchanged."""
-    groups = near_groups(documents.where(F.col(key).isNotNull()), shingle_words, distance, key)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return documents.join(kept, key, "left_semi")
+    """Keep the document of smallest key in each group of near copies, columns unchanged.
+
+    Rows that share their key are one document. Rows without a key all stay.
+    """
+    keyed = documents.where(F.col(key).isNotNull())
+    groups = near_groups(keyed, shingle_words, distance, key)
+    kept = groups.where(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(documents.where(F.col(key).isNull()))
