@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CORPUS_CHARS = 2_000_000  # texts whose pieces are merged together
-KNOWN_PIECES = 400_000  # encoded pieces a task keeps before it starts afresh
+KNOWN_PIECES = 1_000_000  # encoded pieces that a Python worker keeps before it starts afresh
 
 
 def read_ranks(path: str) -> bytes:
@@ -149,6 +149,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(ranks: bytes) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the pieces it knows."""
+    return Encoder(ranks)
+
+
 def groups_of_texts(texts: pa.Array, chars: int = CORPUS_CHARS) -> Iterator[list[str]]:
     """Cut a column into runs of whole texts of about ``chars`` characters; null reads as empty."""
     group: list[str] = []
@@ -169,7 +175,7 @@ def encode_column(spark: SparkSession, text: Column | str, ranks: bytes) -> Colu
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             ids = [x for group in groups_of_texts(batch) for x in encoder.encode(group)]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
@@ -186,7 +192,8 @@ def decode_column(spark: SparkSession, ids: Column | str, ranks: bytes) -> Colum
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: piece for piece, rank in parse_ranks(shared.value).items()}.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, row.as_py() or ())) for row in batch], pa.binary())
+            rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
+            yield pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
 
     return decode(ids)
 
