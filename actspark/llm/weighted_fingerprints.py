@@ -66,7 +66,7 @@ def _sample(term: Column, log_weight: Column, number: int) -> Column:
 
 
 def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
-    """One row per distinct ``keys`` with ``fingerprint``: ``SAMPLES`` longs.
+    """One row per distinct ``keys`` with ``fingerprint``: ``SAMPLES`` integers, the samples' names.
 
     Rows that share their keys are fingerprinted as one. Null, empty and blank texts
     have the same fingerprint. Case and punctuation count.
@@ -75,7 +75,8 @@ def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
     weighted = terms.select(*keys, F.col("_t.term").alias("_term"), F.ln(F.col("_t.count")).alias("_weight"))
     least = [F.min(_sample(F.col("_term"), F.col("_weight"), k)).alias(f"_s{k}") for k in range(SAMPLES)]
     sampled = weighted.groupBy(*keys).agg(*least)
-    return sampled.select(*keys, F.array(*[f"_s{k}" for k in range(SAMPLES)]).alias("fingerprint"))
+    names = [F.col(f"_s{k}").bitwiseAND((1 << NAME_BITS) - 1).cast("int") for k in range(SAMPLES)]
+    return sampled.select(*keys, F.array(*names).alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -85,5 +86,5 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
-    """A fingerprint as 16 hex digits per sample."""
-    return F.array_join(F.transform(fingerprint, lambda s: F.lower(F.lpad(F.hex(s), 16, "0"))), "")
+    """A fingerprint as eight hex digits per sample."""
+    return F.array_join(F.transform(fingerprint, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")
