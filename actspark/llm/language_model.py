@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from actspark.llm.elias_fano import TrieLevel, probability
 
-BLOCK_BYTES = 16_000_000  # of text that asks together
-SHARD_BYTES = 16_000_000  # of text for each shard of the model
+BLOCK_BYTES = 12_000_000  # of text that asks together
+SHARD_BYTES = 12_000_000  # of text for each shard of the model
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds a line feed
 
 
