@@ -10,17 +10,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actspark import SERIES_KEYS
 from actspark.functions.draws import uniform
 from actspark.operators.positions import exclusive_prefix
+from actspark.session import checkpoint
 
 # Ranges of the uniform draw ranked in separate tasks.
 RANK_BUCKETS = 1 << 16
-# Class tables larger than this are not collected to the driver.
-MAX_CLASSES = 100_000
 
 
 def random_rank(df: DataFrame, group_cols: list[str], score: str, keys: list[str], out: str) -> DataFrame:
@@ -37,34 +36,36 @@ def shuffle_rows(windows: DataFrame, seed: int = 42, keys=SERIES_KEYS) -> DataFr
     return random_rank(scored, [], "_u", keys, "position").drop("_u")
 
 
-def class_quotas(class_counts: dict[int, int], test_size: float) -> tuple[dict[int, int], int]:
-    """Train quota per class by largest remainder; returns (quotas, n_test).
+class SplitError(ValueError):
+    """The rows can't be split as asked."""
 
-    The test side gets ``ceil(test_size * n)`` rows. Class c gets
-    ``floor(n_c * n_train / n)`` train places and the leftover places go one each
-    to the largest fractional parts, ties to the smaller label.
+
+def class_quotas(counts: DataFrame, test_size: float, label: str = "label") -> DataFrame:
+    """``label, quota``: train places per class by largest remainder.
+
+    ``counts`` has one row per class with its size ``n``. The test side gets
+    ``ceil(test_size * total)`` rows. A class of size n gets ``floor(n * n_train /
+    total)`` train places, and the places left go one each to the largest
+    remainders, compared as whole numbers, ties to the smaller label.
     """
     if not 0.0 < test_size < 1.0:
-        raise ValueError("test_size must lie strictly between 0 and 1")
-    n = sum(class_counts.values())
-    k = len(class_counts)
-    if n == 0:
-        raise ValueError("cannot split an empty dataset")
-    if min(class_counts.values()) < 2:
-        raise ValueError("every class needs at least two members for a stratified split")
-    n_test = math.ceil(test_size * n)
-    n_train = n - n_test
-    if n_train < k or n_test < k:
-        raise ValueError(
-            f"train ({n_train}) and test ({n_test}) must each hold at least one row per class ({k})"
-        )
-    exact = {c: class_counts[c] * n_train / n for c in class_counts}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
-    left = n_train - sum(quotas.values())
-    order = sorted(class_counts, key=lambda c: (-(exact[c] - quotas[c]), c))
-    for c in order[:left]:
-        quotas[c] += 1
-    return quotas, n_test
+        raise SplitError("test_size must lie strictly between 0 and 1")
+    total, classes, least = counts.agg(F.sum("n"), F.count(F.lit(1)), F.min("n")).first()
+    if not total:
+        raise SplitError("cannot split an empty dataset")
+    if least < 2:
+        raise SplitError("every class needs at least two members for a stratified split")
+    n_test = math.ceil(test_size * total)
+    n_train = total - n_test
+    if min(n_train, n_test) < classes:
+        raise SplitError(f"train ({n_train}) and test ({n_test}) must each hold at least one row per class ({classes})")
+    share = F.col("n").cast("decimal(38,0)") * F.lit(n_train).cast("decimal(19,0)")
+    parts = counts.select(label, share.alias("_share")).select(
+        label, F.expr(f"_share div {total}").alias("_floor"), F.expr(f"_share % {total}").alias("_rest")
+    )
+    place = F.row_number().over(Window.orderBy(F.col("_rest").desc(), F.col(label)))
+    left = F.lit(n_train) - F.sum("_floor").over(Window.partitionBy())
+    return parts.select(label, (F.col("_floor") + (place <= left).cast("long")).cast("long").alias("quota"))
 
 
 def stratified_split(
@@ -72,17 +73,12 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``role`` (train or test) with exact class quotas, chosen by seeded draws."""
     keys = list(keys)
-    counts = windows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    quotas, _ = class_quotas({r[label]: r["n"] for r in counts}, test_size)
-    quota_df = windows.sparkSession.createDataFrame(
-        [(int(c), int(q)) for c, q in quotas.items()], f"{label} int, _quota long"
-    )
+    counts = checkpoint(windows.groupBy(label).agg(F.count(F.lit(1)).alias("n")))
+    quotas = class_quotas(counts, test_size, label).withColumnRenamed("quota", "_quota")
     scored = windows.withColumn("_u", uniform(seed, "split", *[F.col(k) for k in keys]))
     ranked = random_rank(scored, [label], "_u", keys, "_r")
     return (
-        ranked.join(F.broadcast(quota_df), label)
+        ranked.join(quotas, label)
         .withColumn("role", F.when(F.col("_r") <= F.col("_quota"), "train").otherwise("test"))
         .drop("_u", "_r", "_quota")
     )

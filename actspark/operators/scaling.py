@@ -1,8 +1,7 @@
 """Standardisation and principal components.
 
 Both fit per-feature statistics with distributed aggregates and apply them as
-plain column arithmetic. Only the fitted statistics (one row per feature) reach
-the driver.
+plain column arithmetic.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from actspark import CHANNELS
 from actspark.session import checkpoint
 
-# Feature vectors longer than this are not standardised through driver-held literals.
-MAX_SCALED_FEATURES = 100_000
-
 
 def fit_scaler(fitting: DataFrame, features: str = "features") -> DataFrame:
     """``position, mean, sd``: population mean and deviation per vector position.
@@ -37,20 +33,15 @@ def fit_scaler(fitting: DataFrame, features: str = "features") -> DataFrame:
 
 def apply_scaler(df: DataFrame, scaler: DataFrame, features: str = "features", out: str = "scaled") -> DataFrame:
     """Add ``out[i] = (features[i] - mean_i) / sd_i`` using a fitted scaler table."""
-    rows = scaler.orderBy("position").limit(MAX_SCALED_FEATURES + 1).collect()
-    if len(rows) > MAX_SCALED_FEATURES:
-        raise ValueError(f"more than {MAX_SCALED_FEATURES} features to scale")
-    if [r["position"] for r in rows] != list(range(len(rows))):
-        raise ValueError("scaler positions must be 0 .. n - 1")
-    means = F.array(*[F.lit(float(r["mean"])) for r in rows])
-    sds = F.array(*[F.lit(float(r["sd"])) for r in rows])
-    n = len(rows)
-    checked = F.when(
-        F.size(features) != F.lit(n), F.raise_error(F.lit(f"feature vectors must hold {n} values"))
-    ).otherwise(
-        F.transform(features, lambda x, i: (x - F.element_at(means, i + 1)) / F.element_at(sds, i + 1))
+    fitted = scaler.agg(F.array_sort(F.collect_list(F.struct("position", "mean", "sd"))).alias("_fit"))
+    n = F.size("_fit")
+    scaled = F.transform(features, lambda x, i: (x - F.col("_fit")[i]["mean"]) / F.col("_fit")[i]["sd"])
+    checked = F.when(F.size(features) == n, scaled).otherwise(
+        F.raise_error(F.concat(F.lit("feature vectors must hold "), n.cast("string"), F.lit(" values")))
     )
-    return df.withColumn(out, checked)
+    # The fitted table is one row, as long as a feature vector.
+    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(fitted.withColumn("_one", F.lit(1))), "_one")
+    return joined.withColumn(out, checked).drop("_one", "_fit")
 
 
 def standard_scale(df: DataFrame, fitting: DataFrame, features: str = "features", out: str = "scaled"):

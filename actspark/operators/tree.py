@@ -38,8 +38,6 @@ from actspark.functions.draws import uniform
 from actspark.operators.impurity import check_criterion
 from actspark.session import bounded_broadcast, checkpoint
 
-# Label sets larger than this are not expanded into per-class count columns.
-MAX_CLASSES = 1_000
 # Quantile ranges per (tree, node, feature) for the running-count pass.
 VALUE_RANGES = 32
 # Nodes with at most this many rows rank each feature's values in one window task;
@@ -345,9 +343,7 @@ def best_root_split(
 
 
 def collect_labels(df: DataFrame, label: str = "label") -> list[int]:
-    rows = df.select(label).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    rows = df.select(label).distinct().collect()
     return sorted(int(r[label]) for r in rows if r[label] is not None)
 
 

@@ -22,7 +22,7 @@ from actspark.operators import forest as FO
 from actspark.operators import metrics as M
 from actspark.operators import scaling as SC
 from actspark.operators import tree as TR
-from actspark.operators.sampling import stratified_split
+from actspark.operators.sampling import SplitError, stratified_split
 from actspark.operators.windows import windowed_dataset
 from actspark.session import checkpoint, path_exists, source_tag, table_path
 from actspark.sources.tables import Tables
@@ -30,8 +30,6 @@ from actspark.sources.tables import Tables
 MODELS = ("tree", "forest")
 EXACT_CRITERIA = ("entropy", "gini")
 ROW_KEYS = [*SERIES_KEYS, "copy"]
-# Requested-run tables larger than this are not read onto the driver.
-MAX_RUNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class RunSettings:
     max_depth: int = 5
     min_samples_split: int = 2
     n_estimators: int | None = 100
-    max_features: int | str | None = "sqrt"
+    max_features: int | str | None = None  # None: all for a tree, their square root for a forest
     window_size: int = 500
     window_offset: int = 100
     test_size: float = 0.3
@@ -121,24 +119,20 @@ def _write_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
 
 
+def labelled_windows(samples: DataFrame, codes: DataFrame, window_size: int, window_offset: int) -> DataFrame:
+    """Materialised windows: splitting, augmenting and scoring then don't scan the samples again."""
+    windows = windowed_dataset(samples, codes, window_size, window_offset)
+    return checkpoint(windows.select(*SERIES_KEYS, "label", *CHANNELS))
+
+
 def run_training(
-    spark: SparkSession,
-    samples: DataFrame,
-    codes: DataFrame,
-    settings: RunSettings,
-    run_id: int,
-    out_dir: str,
+    spark: SparkSession, windows: DataFrame, codes: DataFrame, settings: RunSettings, run_id: int, out_dir: str
 ) -> RunResult:
-    """One training run; writes run, report, confusion and node tables under ``out_dir``."""
+    """One training run on ``labelled_windows``; writes run, report, confusion and node tables under ``out_dir``."""
     fault = settings_fault(settings)
     if fault is not None:
         raise ValueError(f"run {run_id} is invalid: {fault}")
     s = settings
-    # The split counts classes on the driver, then ranks: materialising the windows
-    # first keeps that to one scan of the samples.
-    windows = checkpoint(
-        windowed_dataset(samples, codes, s.window_size, s.window_offset).select(*SERIES_KEYS, "label", *CHANNELS)
-    )
     roles = checkpoint(stratified_split(windows, s.test_size, s.seed))
     train_w = roles.where(F.col("role") == "train").drop("role")
     test_w = roles.where(F.col("role") == "test").drop("role").withColumn("copy", F.lit(0))
@@ -158,17 +152,19 @@ def run_training(
         test_f = checkpoint(SC.apply_scaler(test_f, scaler, "features", "features"))
     started = time.perf_counter()
     if s.model == "tree":
-        fitted = TR.fit_trees(train_f, TR.TreeParams(s.criterion, s.max_depth, s.min_samples_split, None, s.seed))
+        tried = s.max_features and TR.max_features_for(len(train_f.first()["features"]), s.max_features)
+        fitted = TR.fit_trees(train_f, TR.TreeParams(s.criterion, s.max_depth, s.min_samples_split, tried, s.seed))
+        fit_seconds = time.perf_counter() - started
         predicted = TR.predict_tree(test_f, fitted.nodes, fitted.n_features)
     else:
         fitted = FO.fit_forest(
             train_f, ROW_KEYS, s.n_estimators, s.criterion, s.max_depth, s.min_samples_split,
-            s.max_features, True, s.seed,
+            s.max_features or "sqrt", True, s.seed,
         )
+        fit_seconds = time.perf_counter() - started
         votes = FO.forest_votes(test_f, fitted.nodes, s.n_estimators, fitted.n_features, ROW_KEYS)
         predicted = test_f.select(*ROW_KEYS, "label").join(votes, ROW_KEYS)
     pairs = checkpoint(predicted.select(F.lit(run_id).alias("run_id"), *SERIES_KEYS, "label", "prediction"))
-    fit_seconds = time.perf_counter() - started
     report = checkpoint(M.classification_report(pairs, codes))
     acc = M.accuracy(pairs).first()
     n_test = int(acc["n"]) if acc else 0
@@ -197,7 +193,9 @@ def train_evaluate(spark: SparkSession, data_dir: str, settings: RunSettings | N
     if fault is not None:
         raise ValueError(f"invalid settings: {fault}")
     t = Tables(spark, data_dir)
-    result = run_training(spark, t.samples(), t.activity_codes(), settings, run_id, _runs_dir(spark, data_dir))
+    codes = t.activity_codes()
+    windows = labelled_windows(t.session_samples(), codes, settings.window_size, settings.window_offset)
+    result = run_training(spark, windows, codes, settings, run_id, _runs_dir(spark, data_dir))
     return result.report.select("position", "name", "precision", "recall", "f1", "support")
 
 
@@ -235,22 +233,22 @@ def train_from_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every valid requested configuration; one result row per run.
 
     Runs already written with status ok are skipped on a rerun. A valid run whose
-    data cannot be split or fitted is recorded as rejected with the reason.
+    windows cannot be split is recorded as rejected with the reason.
     """
     t = Tables(spark, data_dir)
     out_dir = _runs_dir(spark, data_dir) + "/configured"
     results_path = out_dir + "/results"
-    configs = t.run_configs().limit(MAX_RUNS + 1).collect()
-    if len(configs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} requested runs")
     done = set()
     if path_exists(spark, results_path):
         done = {
             r["run_id"]
             for r in spark.read.schema(RESULT_SCHEMA).parquet(results_path).where(F.col("status") == "ok").collect()
         }
-    samples, codes = t.samples(), t.activity_codes()
-    for row in sorted(configs, key=lambda r: r["run_id"]):
+    samples, codes = t.session_samples(), t.activity_codes()
+    cut: tuple | None = None
+    windows = None
+    # Runs of equal windows follow each other and share them.
+    for row in t.run_configs().orderBy("window_size", "window_offset", "run_id").toLocalIterator():
         run_id = int(row["run_id"])
         if run_id in done:
             continue
@@ -259,10 +257,13 @@ def train_from_configs(spark: SparkSession, data_dir: str) -> DataFrame:
         if fault is not None:
             result = (run_id, "rejected", None, None, fault)
         else:
+            if cut != (settings.window_size, settings.window_offset):
+                cut = (settings.window_size, settings.window_offset)
+                windows = labelled_windows(samples, codes, *cut)
             try:
-                r = run_training(spark, samples, codes, settings, run_id, out_dir)
+                r = run_training(spark, windows, codes, settings, run_id, out_dir)
                 result = (run_id, "ok", r.n_test, r.accuracy, None)
-            except ValueError as err:
+            except SplitError as err:
                 result = (run_id, "rejected", None, None, str(err))
         _write_partition(spark.createDataFrame([result], RESULT_SCHEMA), results_path)
     return spark.read.schema(RESULT_SCHEMA).parquet(results_path).select("run_id", "status", "n_test", "accuracy")
@@ -270,8 +271,7 @@ def train_from_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pooled_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    windows = windowed_dataset(t.samples(), t.activity_codes(), 500, 100)
-    windows = checkpoint(windows.select(*SERIES_KEYS, "label", *CHANNELS))
+    windows = labelled_windows(t.session_samples(), t.activity_codes(), 500, 100)
     return checkpoint(stratified_split(windows, 0.3, 42))
 
 
@@ -357,8 +357,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     shape = TR.tree_shape(fitted.nodes).first()
     started = time.perf_counter()
     lib = FO.baseline_tree(train, test, 5, "gini", 42)
-    n_lib, acc_lib = _accuracy_of(lib)
     timings.append(("library", time.perf_counter() - started))
+    n_lib, acc_lib = _accuracy_of(lib)
     spark.createDataFrame(timings, "model string, fit_seconds double").write.mode("overwrite").parquet(
         _runs_dir(spark, data_dir) + "/compare_models_timings"
     )

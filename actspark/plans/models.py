@@ -1,6 +1,7 @@
 """Tree and forest jobs on the windows' 30-value feature vectors.
 
-The fitting set is the Train windows; Test windows are scored. Fitted node tables
+Models are fitted on the Train windows of supervised sessions and score their Test
+windows; the root-split reports look at the delivered samples. Fitted node tables
 are saved under the output folder so a model can be reused without refitting.
 """
 
@@ -21,12 +22,12 @@ N_TREES = 100
 TREE_DEPTH = 5
 
 
-def _features(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return FE.all_features(load_windows(spark, data_dir, splits=[split])).select(*SERIES_KEYS, "label", "features")
+def _features(spark: SparkSession, data_dir: str, split: str, sessions: bool = True) -> DataFrame:
+    return FE.all_features(load_windows(spark, data_dir, [split], sessions)).select(*SERIES_KEYS, "label", "features")
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(_features(spark, data_dir, "Train"))
+def _train(spark: SparkSession, data_dir: str, sessions: bool = True) -> DataFrame:
+    return checkpoint(_features(spark, data_dir, "Train", sessions))
 
 
 def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -35,19 +36,19 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Midpoints between consecutive distinct values of every feature at the root."""
-    train = _train(spark, data_dir)
+    train = _train(spark, data_dir, sessions=False)
     return TR.candidate_scores(train, TR.collect_labels(train)).select("feature", "threshold")
 
 
 def information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entropy gain of every root candidate threshold."""
-    train = _train(spark, data_dir)
+    train = _train(spark, data_dir, sessions=False)
     return TR.candidate_scores(train, TR.collect_labels(train), "entropy")
 
 
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root split of largest information gain."""
-    train = _train(spark, data_dir)
+    train = _train(spark, data_dir, sessions=False)
     return TR.best_root_split(train, TR.collect_labels(train), "entropy")
 
 
@@ -90,7 +91,7 @@ def fitted_forest(spark: SparkSession, data_dir: str) -> TR.FittedTrees:
 
 def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap weights of the Train windows for each of 100 trees."""
-    train = _features(spark, data_dir, "Train").select(*SERIES_KEYS)
+    train = _features(spark, data_dir, "Train", sessions=False).select(*SERIES_KEYS)
     return bootstrap_weights(train, N_TREES, SEED, SERIES_KEYS)
 
 

@@ -23,9 +23,11 @@ TEST_SIZE = 0.3
 WINDOW_COLUMNS = [*SERIES_KEYS, "label", *CHANNELS]
 
 
-def load_windows(spark: SparkSession, data_dir: str, splits=None) -> DataFrame:
+def load_windows(spark: SparkSession, data_dir: str, splits=None, sessions: bool = False) -> DataFrame:
+    """One window per complete series of the delivered samples, or of supervised ``sessions``."""
     t = Tables(spark, data_dir)
-    return WIN.windowed_dataset(t.samples(), t.activity_codes(), WINDOW_SIZE, WINDOW_OFFSET, splits=splits)
+    samples = t.session_samples() if sessions else t.samples()
+    return WIN.windowed_dataset(samples, t.activity_codes(), WINDOW_SIZE, WINDOW_OFFSET, splits=splits)
 
 
 def windowed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both splits pooled and split again 70/30 with exact class quotas (seed 42)."""
-    pooled = checkpoint(load_windows(spark, data_dir).select(*SERIES_KEYS, "label"))
+    """Session windows of both splits pooled and split again 70/30 with exact class quotas (seed 42)."""
+    pooled = checkpoint(load_windows(spark, data_dir, sessions=True).select(*SERIES_KEYS, "label"))
     return stratified_split(pooled, TEST_SIZE, SEED).select(*SERIES_KEYS, "label", "role")
 
 

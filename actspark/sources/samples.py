@@ -8,8 +8,6 @@ nothing, and a batch replayed after a crash cannot duplicate a row.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,22 +89,15 @@ def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.schema(MERGED_SCHEMA).parquet(target_path).select(*MERGED_COLUMNS)
 
 
-def _read_progress(spark: SparkSession, progress_path: str) -> dict | None:
-    if not path_exists(spark, progress_path):
-        return None
-    rows = spark.read.json(progress_path).collect()
-    if not rows:
-        return None
-    plan = json.loads(rows[0]["plan"]) if "plan" in rows[0] else None
-    done = {int(r["batch"]) for r in rows if r["batch"] is not None and int(r["batch"]) >= 0}
-    return {"plan": plan, "done": done}
+PROGRESS_SCHEMA = "loaded_through bigint, width bigint"
 
 
-def _record(spark: SparkSession, progress_path: str, batch: int, plan: list) -> None:
-    record = spark.createDataFrame(
-        [(batch, json.dumps(plan))], "batch int, plan string"
-    ).coalesce(1)
-    record.write.mode("append").json(progress_path)
+def _progress(spark: SparkSession, progress_path: str):
+    """Arrival time (microseconds) up to which all rows are merged, and the width of that batch."""
+    if not path_exists(spark, progress_path):
+        return None
+    done = spark.read.schema(PROGRESS_SCHEMA).json(progress_path)
+    return done.orderBy(F.col("loaded_through").desc()).first()
 
 
 def resume_sample_load(
@@ -121,38 +112,38 @@ def resume_sample_load(
 ) -> int:
     """Load ``samples`` in ``loaded_at`` order, one batch of arrival time at a time.
 
-    The batch plan (``n_batches`` equal ranges of ``loaded_at``) is fixed on the
-    first run and stored with the progress records; each committed batch appends a
-    record. A restart skips committed batches, and a batch replayed because its
-    record was lost merges to no change. ``stop_after`` ends the run after that many
-    batches (used to exercise restarts). Returns the number of batches merged now.
+    A run covers all that has arrived since the last committed batch, in at most
+    ``n_batches`` equal ranges no narrower than that batch, and records each range once
+    it is merged. The last committed instant is read again, as rows may still have
+    arrived in it; that, and a batch whose record was lost, merges to no change.
+    ``stop_after`` ends the run after that many batches (used to exercise restarts).
+    Returns the number of new ranges merged.
     """
-    progress = _read_progress(spark, progress_path)
-    if progress and progress["plan"]:
-        plan = progress["plan"]
-        done = progress["done"]
-    else:
-        bounds = samples.agg(
-            F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")
-        ).first()
-        if bounds["lo"] is None:
-            return 0
-        lo, hi = int(bounds["lo"]), int(bounds["hi"])
-        step = max(1, -(-(hi - lo + 1) // n_batches))
-        plan = [[lo + i * step, min(hi + 1, lo + (i + 1) * step)] for i in range(n_batches)]
-        _record(spark, progress_path, -1, plan)
-        done = set()
+    done = _progress(spark, progress_path)
+    if done is not None:
+        samples = samples.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(done["loaded_through"])))
+    bounds = samples.agg(
+        F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")
+    ).first()
+    if bounds["lo"] is None:
+        return 0
+    first, hi = int(bounds["lo"]), int(bounds["hi"])
+    before = first - 1 if done is None else done["loaded_through"]
+    if hi == before:
+        merge_samples(spark, samples, codes, target_path, rejects_path)
+        return 0
+    width = max(1, -(-(hi - before) // n_batches), done["width"] if done else 0)
     merged = 0
-    for i, (start, end) in enumerate(plan):
-        if i in done:
-            continue
+    for last in range(before + width, hi + width, width):
         if stop_after is not None and merged >= stop_after:
             break
-        arrived = F.col("loaded_at")
+        last = min(hi, last)
         batch = samples.where(
-            (arrived >= F.timestamp_micros(F.lit(start))) & (arrived < F.timestamp_micros(F.lit(end)))
+            F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         )
         merge_samples(spark, batch, codes, target_path, rejects_path)
-        _record(spark, progress_path, i, plan)
+        record = spark.createDataFrame([(last, width)], PROGRESS_SCHEMA)
+        record.coalesce(1).write.mode("append").json(progress_path)
+        first = last + 1
         merged += 1
     return merged

@@ -85,6 +85,7 @@ RUN_CONFIGS_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "samples": SAMPLES_SCHEMA,
+    "session_samples": SAMPLES_SCHEMA,
     "signal_lines": SIGNAL_LINES_SCHEMA,
     "meta_lines": META_LINES_SCHEMA,
     "scored_windows": SCORED_WINDOWS_SCHEMA,
@@ -108,6 +109,10 @@ class Tables:
     def samples(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "samples")
 
+    def session_samples(self) -> DataFrame:
+        """Samples of supervised sessions, whose windows are nearly all complete; models learn from them."""
+        return read_table(self.spark, self.data_dir, "session_samples")
+
     def signal_lines(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "signal_lines")
 

@@ -17,7 +17,7 @@ import pandas as pd
 
 ACTIVITIES = ["WALKING", "WALKING_UPSTAIRS", "WALKING_DOWNSTAIRS", "SITTING", "STANDING", "LAYING"]
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-TABLES = ["samples", "activity_codes", "signal_lines", "meta_lines", "scored_windows", "run_configs"]
+TABLES = ["samples", "session_samples", "activity_codes", "signal_lines", "meta_lines", "scored_windows", "run_configs"]
 
 
 def activity_codes() -> pd.DataFrame:
@@ -179,6 +179,7 @@ def save(df: pd.DataFrame, path: str) -> None:
 
 def write_built_tables(path: str) -> None:
     save(built_samples(), f"{path}/samples.parquet")
+    save(built_samples(), f"{path}/session_samples.parquet")
     save(activity_codes(), f"{path}/activity_codes.parquet")
     sig, met = built_lines()
     save(sig, f"{path}/signal_lines.parquet")

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same, built_samples, duck, save
+from support import activity_codes, assert_same, built_samples, duck, save
 
 from actspark.operators import explore as EX
 from actspark.plans import ingest
@@ -139,3 +139,34 @@ def test_stream_merge_restart_neither_loses_nor_repeats(spark, built_dir, landin
     ST.merge_stream(spark, _stream(spark, data), codes, *paths).awaitTermination()
     ST.merge_stream(spark, _stream(spark, data), codes, *paths).awaitTermination()
     assert_same(SM.read_merged(spark, paths[0]), duck(load("merged_samples"), built_dir))
+
+
+def test_load_resumes_with_rows_that_arrived_meanwhile(spark, built_dir, tmp_path):
+    samples, codes = Tables(spark, built_dir).samples(), Tables(spark, built_dir).activity_codes()
+    middle = samples.selectExpr("timestamp_micros(cast(percentile(unix_micros(loaded_at), 0.5) AS bigint)) AS t").first()["t"]
+    paths = [str(tmp_path / name) for name in ("target", "rejects", "progress")]
+    os.makedirs(paths[2] + "/_temporary")  # as left by a stop during the first progress write
+    early = samples.where(F.col("loaded_at") <= F.lit(middle))
+    SM.resume_sample_load(spark, early, codes, *paths, n_batches=3, stop_after=2)
+    SM.resume_sample_load(spark, early, codes, *paths, n_batches=3)
+    SM.resume_sample_load(spark, samples, codes, *paths, n_batches=3)
+    assert_same(SM.read_merged(spark, paths[0]), duck(load("merged_samples"), built_dir))
+
+
+def test_series_window_when_the_watermark_is_past_its_head(spark, tmp_path):
+    """A series goes on hours later, when the watermark has passed its full head but not yet closed it."""
+    pdf = built_samples().drop_duplicates("sample_id")
+    own = pdf[(pdf.subject == 10) & (pdf.activity == "WALKING")].sort_values("row_no").reset_index(drop=True)
+
+    def later(hours, **values):
+        moved = own.recorded_at.max() + pd.Timedelta(hours=hours)
+        return own.tail(1).assign(recorded_at=moved, loaded_at=moved, **values)
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for i, part in enumerate((own, later(3, sample_id=-5, subject=99), later(4, sample_id=-6, row_no=10**6))):
+        save(part, str(data / f"{i}.parquet"))
+        os.utime(data / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    codes = spark.createDataFrame(activity_codes())
+    got = _drain(spark, ST.series_windows(_stream(spark, str(data)), codes), str(tmp_path), "late_head").collect()
+    assert [r["accx"] for r in got if r["subject"] == 10] == [own.accx.iloc[100:600].tolist()]

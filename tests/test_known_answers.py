@@ -78,16 +78,17 @@ def by_class(df, col):
     return {r["class"]: r[col] for r in df.collect()}
 
 
-def test_symmetric_pairs(spark):
-    p = pairs(spark, [1, 2, 3, 1, 2, 3, 1, 2, 3], [1, 2, 3, 1, 1, 3, 2, 2, 3])
+def test_class_that_is_never_predicted(spark):
+    """Every miss lands in class 5, so 4 keeps its precision, 5 its recall and 6 nothing."""
+    p = pairs(spark, [4, 4, 4, 5, 5, 6], [4, 4, 5, 5, 5, 5])
     cells = {(r["label"], r["prediction"]): r["n"] for r in M.confusion_matrix(p).collect()}
-    assert [[cells[(a, b)] for b in (1, 2, 3)] for a in (1, 2, 3)] == [[2, 1, 0], [1, 2, 0], [0, 0, 3]]
-    assert M.accuracy(p).first()["accuracy"] == pytest.approx(7 / 9)
+    assert [[cells[(a, b)] for b in (4, 5, 6)] for a in (4, 5, 6)] == [[2, 1, 0], [0, 2, 0], [0, 1, 0]]
     s = M.per_class_scores(p)
-    assert by_class(s, "precision") == pytest.approx({1: 2 / 3, 2: 2 / 3, 3: 1.0})
-    for avg in ("macro", "weighted"):
-        r = M.averaged_scores(p, avg).first()
-        assert (r["precision"], r["recall"], r["f1"]) == pytest.approx((7 / 9, 7 / 9, 7 / 9))
+    assert by_class(s, "precision") == pytest.approx({4: 1.0, 5: 1 / 2, 6: 0.0})
+    assert by_class(s, "recall") == pytest.approx({4: 2 / 3, 5: 1.0, 6: 0.0})
+    macro, weighted = (M.averaged_scores(p, avg).first() for avg in ("macro", "weighted"))
+    assert (macro["precision"], macro["recall"], macro["f1"]) == pytest.approx((1 / 2, 5 / 9, 22 / 45))
+    assert (weighted["precision"], weighted["recall"], weighted["f1"]) == pytest.approx((2 / 3, 2 / 3, 28 / 45))
 
 
 def test_skewed_pairs(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from actspark import CHANNELS, SERIES_KEYS
 from actspark.functions.warp import coefficient_map, spline_matrix
 from actspark.operators import augment as AUG
-from actspark.operators.sampling import class_quotas, shuffle_rows, stratified_split
+from actspark.operators.sampling import SplitError, class_quotas, shuffle_rows, stratified_split
 from actspark.plans import windows
 
 
@@ -19,30 +19,26 @@ def keyed_rows(spark, labels):
     )
 
 
-def test_class_quotas():
-    quotas, n_test = class_quotas({1: 5, 2: 3, 3: 2}, 0.3)
-    assert n_test == 3 and sum(quotas.values()) == 7
-    assert quotas == {1: 4, 2: 2, 3: 1} or quotas == {1: 3, 2: 2, 3: 2}
-    assert class_quotas({1: 10, 2: 10}, 0.3)[1] == math.ceil(0.3 * 20)
-    with pytest.raises(ValueError):
-        class_quotas({1: 1, 2: 5}, 0.3)
-    with pytest.raises(ValueError):
-        class_quotas({1: 2, 2: 2, 3: 2}, 0.1)
-    with pytest.raises(ValueError):
-        class_quotas({1: 5, 2: 5}, 1.0)
+def quotas_of(spark, sizes, test_size=0.3):
+    counts = spark.createDataFrame(list(sizes.items()), "label int, n long")
+    return {r["label"]: r["quota"] for r in class_quotas(counts, test_size).collect()}
 
 
-def test_largest_remainder_ties_go_to_smaller_label():
-    quotas, n_test = class_quotas({1: 4, 2: 4, 3: 4, 4: 4}, 0.3)
-    assert n_test == 5 and quotas == {1: 3, 2: 3, 3: 3, 4: 2}
+def test_class_quotas(spark):
+    assert quotas_of(spark, {1: 8, 2: 5, 3: 2}) == {1: 6, 2: 3, 3: 1}
+    assert quotas_of(spark, {1: 5, 2: 3, 3: 2}) == {1: 4, 2: 2, 3: 1}
+    assert quotas_of(spark, {1: 4, 2: 4, 3: 4, 4: 4}) == {1: 3, 2: 3, 3: 3, 4: 2}
+    for sizes, test_size in (({1: 1, 2: 5}, 0.3), ({1: 2, 2: 2, 3: 2}, 0.1), ({1: 5, 2: 5}, 1.0), ({}, 0.3)):
+        with pytest.raises(SplitError):
+            quotas_of(spark, sizes, test_size)
 
 
 def test_stratified_split_exact_and_stable(spark):
     labels = [1] * 37 + [2] * 21 + [3] * 9 + [4] * 2
     rows = keyed_rows(spark, labels)
     out = stratified_split(rows, 0.3, 42).toPandas()
-    quotas, n_test = class_quotas({1: 37, 2: 21, 3: 9, 4: 2}, 0.3)
-    assert (out.role == "test").sum() == n_test
+    quotas = quotas_of(spark, {1: 37, 2: 21, 3: 9, 4: 2})
+    assert (out.role == "test").sum() == math.ceil(0.3 * len(labels))
     for lab, q in quotas.items():
         assert ((out.label == lab) & (out.role == "train")).sum() == q
     again = stratified_split(rows.repartition(7), 0.3, 42).toPandas()
