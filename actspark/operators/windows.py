@@ -188,3 +188,50 @@ def signal_magnitude(samples: DataFrame) -> DataFrame:
         .dropDuplicates(["sample_id"])
         .select("sample_id", "subject", "activity", mag.alias("magnitude"))
     )
+
+
+def windows_of_frames(series: DataFrame, codes: DataFrame, window_size: int = 500, offset: int = 100) -> DataFrame:
+    """Every full window of a combined series after its first ``offset`` readings, without overlap.
+
+    ``series`` numbers its readings from 0 as ``t``, so windows are found by division and
+    a long series spreads over tasks. Adds ``window_no`` (0, 1, ...) to the columns of
+    ``windowed_dataset``.
+    """
+    number = F.floor((F.col("t") - offset) / window_size).cast("int")
+    rows = with_labels(series, codes).where(F.col("t") >= offset).withColumn("window_no", number)
+    return _full_windows(rows, [*SERIES_KEYS, "label", "window_no"], "t", window_size)
+
+
+def windows_of_bouts(
+    samples: DataFrame, codes: DataFrame, window_size: int = 500, offset: int = 100, gap_seconds: float = 10.0
+) -> DataFrame:
+    """Every full window inside each recording bout, without overlap.
+
+    A bout ends where the next sample of the series comes more than ``gap_seconds``
+    later; the first ``offset`` samples of each are skipped. Windows with a missing or
+    infinite reading are left out and the others keep their number. Adds ``bout_no``
+    (from 1), ``window_no`` (from 0), ``started_at`` and ``ended_at``.
+    """
+    order = ["recorded_at", "row_no", "sample_id"]
+    rows = with_labels(samples, codes).dropDuplicates(["sample_id"])
+    series = Window.partitionBy(*SERIES_KEYS).orderBy(*order)
+    gap = F.unix_micros("recorded_at") - F.unix_micros(F.lag("recorded_at").over(series))
+    starts = F.when(gap.isNull() | (gap > int(gap_seconds * 1e6)), 1).otherwise(0)
+    rows = rows.withColumn("_start", starts).withColumn("bout_no", F.sum("_start").over(series).cast("int"))
+    place = F.row_number().over(Window.partitionBy(*SERIES_KEYS, "bout_no").orderBy(*order)) - 1 - offset
+    rows = rows.withColumn("_place", place).where(F.col("_place") >= 0)
+    rows = rows.withColumn("window_no", F.floor(F.col("_place") / window_size).cast("int"))
+    keys = [*SERIES_KEYS, "bout_no", "window_no", "label"]
+    times = [F.min("recorded_at").alias("started_at"), F.max("recorded_at").alias("ended_at")]
+    return _full_windows(rows, keys, "_place", window_size, times)
+
+
+def _full_windows(rows: DataFrame, keys: list[str], order: str, window_size: int, more=()) -> DataFrame:
+    bad = missing_reading(*CHANNELS)
+    for c in CHANNELS:
+        bad = bad | (F.abs(F.col(c)) == float("inf"))
+    found = rows.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(order, *CHANNELS))).alias("_w"), F.max(F.coalesce(bad, F.lit(True))).alias("_bad"), *more
+    )
+    kept = found.where((F.size("_w") == window_size) & ~F.col("_bad"))
+    return kept.select("*", *[F.transform("_w", _field(c)).alias(c) for c in CHANNELS]).drop("_w", "_bad")

@@ -54,10 +54,17 @@ def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_tree(spark: SparkSession, data_dir: str) -> TR.FittedTrees:
     fitted = TR.fit_trees(_train(spark, data_dir), TR.TreeParams("entropy", TREE_DEPTH, 2, None, SEED))
-    fitted.nodes.write.mode("overwrite").parquet(_model_path(spark, data_dir, "tree"))
+    saved = fitted.nodes.withColumn("n_features", F.lit(fitted.n_features))
+    saved.write.mode("overwrite").parquet(_model_path(spark, data_dir, "tree"))
     return fitted
 
 
+def saved_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Nodes of the tree that ``fitted_tree`` saved, and the length of the vectors it takes."""
+    saved = spark.read.parquet(_model_path(spark, data_dir, "tree"))
+    return saved.drop("n_features"), saved.first()["n_features"]
+
+
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 entropy tree on the Train windows, as its node table."""
     return fitted_tree(spark, data_dir).nodes.drop("tree_id")
