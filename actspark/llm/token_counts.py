@@ -7,6 +7,7 @@ token ids are produced. Characters outside the vocabulary count one token a byte
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -18,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a blank inside pieces
-KNOWN_WORDS = 600_000  # counted words a task keeps before it starts afresh
+KNOWN_WORDS = 1_000_000  # counted words that a Python worker keeps before it starts afresh
 
 
 def read_model(path: str) -> bytes:
@@ -88,13 +89,19 @@ class TokenCounter:
         return total
 
 
+@functools.lru_cache(maxsize=1)
+def worker_counter(model: bytes) -> TokenCounter:
+    """The counter that all tasks of a Python worker share, with the words it knows."""
+    return TokenCounter(model)
+
+
 def count_column(spark: SparkSession, text: Column | str, model: bytes) -> Column:
     """Number of tokens (``long``) of a text column; null and empty texts have none."""
     shared: Broadcast[bytes] = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value)
+        counter = worker_counter(shared.value)
         for batch in batches:
             yield pa.array([counter.count(value.as_py() or "") for value in batch], pa.int64())
 
