@@ -24,7 +24,7 @@ from actspark.session import checkpoint
 
 ORDER = 5  # letters in a group, word ends included
 DISCOUNT = 0.75
-ROWS_PER_CLASS = 12_000  # labelled documents of each class that the models learn from
+ROWS_PER_CLASS = 6_000  # labelled documents of each class that the models learn from
 FOLDS = 3  # parts of the sample that are described by models of the others
 TOP_WORDS = 3
 KNOWN_WORDS = 500_000  # scored words a task keeps before it starts afresh
