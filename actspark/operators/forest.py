@@ -1,8 +1,8 @@
 """Bagged forests: bootstrap weights, per-node feature subsets, hard voting.
 
 All trees of a forest grow together: every level of growth is one pass over the
-``(tree_id, node_id)``-keyed rows. Bootstrap repeats are carried as weights, not
-copies, so the fitting rows never multiply.
+``(tree_id, node_id)``-keyed rows. A window that a tree draws several times is one
+row with a weight; each tree still has its own row for every window it drew.
 """
 
 from __future__ import annotations
