@@ -22,8 +22,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CORPUS_CHARS = 2_000_000  # texts whose pieces are merged together
-KNOWN_PIECES = 1_000_000  # encoded pieces that a Python worker keeps before it starts afresh
+CORPUS_CHARS = 300_000  # texts whose pieces are merged together
+KNOWN_PIECES = 200_000  # encoded pieces that a Python worker keeps before it starts afresh
 
 
 def read_ranks(path: str) -> bytes:
@@ -177,23 +177,31 @@ def encode_column(spark: SparkSession, text: Column | str, ranks: bytes) -> Colu
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(shared.value)
         for batch in batches:
-            ids = [x for group in groups_of_texts(batch) for x in encoder.encode(group)]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            for group in groups_of_texts(batch):
+                ids = encoder.encode(group)
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
     return encode(text)
 
 
+@functools.lru_cache(maxsize=1)
+def token_table(data: bytes) -> dict[int, bytes]:
+    return {rank: piece for piece, rank in parse_ranks(data).items()}
+
+
 def decode_column(spark: SparkSession, ids: Column | str, ranks: bytes) -> Column:
-    """Bytes (``binary``) that an ``array<int>`` column of ids spells; null reads as empty."""
+    """Bytes (``binary``) that an ``array<int>`` column of ids spells; null reads as empty.
+
+    Takes single batches, as ``ids_digest`` does, so that one Python worker serves both.
+    """
     shared: Broadcast[bytes] = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: piece for piece, rank in parse_ranks(shared.value).items()}.__getitem__
-        for batch in batches:
-            rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
-            yield pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
+    def decode(batch: pa.Array) -> pa.Array:
+        token = token_table(shared.value).__getitem__
+        rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else () for row in batch)
+        return pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
 
     return decode(ids)
 
