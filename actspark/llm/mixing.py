@@ -98,7 +98,7 @@ def mix(documents: DataFrame, weights: Sequence[float], key: str = "doc_id") ->
     ]
     queue = checkpoint(queue.withColumn("_ticks", F.when(F.col("size") > 0, F.array(*ticks))).drop("_earlier"))
     due = queue.select("size", "order", F.explode("_ticks").alias("tick")).where(F.col("tick") < 1 << TICKS)
-    cut = _first_left_out(due, sum(r["source_size"] for r in targets.select("source_size").toLocalIterator()))
+    cut = _first_left_out(due, targets.agg(F.sum("source_size")).first()[0] or 0)
     tick, order = cut or (1 << TICKS, 0)
     early = F.filter("_ticks", lambda t: (t < tick) | ((t == tick) & (F.col("order") < order)))
     return queue.withColumn("copies", F.when(F.col("size") > 0, F.size(early)).otherwise(1)).drop("_ticks")
