@@ -4,7 +4,8 @@ Contexts are numbered. Their successors stand one context after the other, sorte
 within each, and a pointer tells where each context begins. Pointers never fall, and
 neither do successors once their context's number is put in front; such a sequence is
 stored as packed low bits and a bitmap of high bits, in about two bits more per value
-than the gaps need. Each successor has a probability in one byte.
+than the gaps need. Each successor has a probability in two bytes, in equal steps of its logarithm
+from the least one that can occur.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ import tempfile
 
 import numpy as np
 
-LEAST_LOG = -7.0  # probabilities below 10**-7 are stored as that
-LEVELS = 254  # steps between it and one; code 0 means absent
+LEVELS = 65534  # steps between the least probability and one; code 0 means absent
 
 
 def pack(values: np.ndarray) -> tuple[int, int, bytes, bytes]:
@@ -46,11 +46,15 @@ class TrieLevel:
 
     PAGE = 1 << 16  # successors that are packed together, so that a search reads few at a time
 
-    def __init__(self, contexts: np.ndarray, successors: np.ndarray, probabilities: np.ndarray, n_contexts: int):
-        """Rows are sorted by context, then successor; successors are unsigned 32-bit."""
+    def __init__(
+        self, contexts: np.ndarray, successors: np.ndarray, probabilities: np.ndarray, n_contexts: int, least: float
+    ):
+        """Rows are sorted by context, then successor; successors are unsigned 32-bit.
+
+        No probability is below ``least``, which is below one.
+        """
         pointers = np.searchsorted(contexts, np.arange(n_contexts + 1)).astype(np.uint64)
-        logs = np.log10(np.maximum(probabilities, 10**LEAST_LOG))
-        codes = 1 + np.rint((logs - LEAST_LOG) / -LEAST_LOG * LEVELS).astype(np.uint8)
+        codes = (1 + np.rint((1 - np.log(probabilities) / np.log(least)) * LEVELS)).astype("<u2")
         self.file = tempfile.TemporaryFile()
         self.parts: list[tuple[int, int, int, int, int]] = []
         self._add(pointers)
@@ -80,7 +84,7 @@ class TrieLevel:
         """
         pointers = self._read(0).astype(np.int64)
         low, high = pointers[contexts], pointers[contexts + 1]
-        found = np.zeros(len(contexts), np.uint8)
+        found = np.zeros(len(contexts), np.uint16)
         order = np.argsort(low, kind="stable")
         starts, ends = low[order], np.maximum.accumulate(high[order]) if len(order) else high
         for part in range(1, len(self.parts)):
@@ -94,10 +98,11 @@ class TrieLevel:
             wanted = ((contexts[here] - base).astype(np.uint64) << np.uint64(32)) | successors[here].astype(np.uint64)
             at = np.minimum(np.searchsorted(page, wanted), len(page) - 1)
             hit = page[at] == wanted
-            found[here[hit]] = self.map[self.codes_at + first + at[hit]]
+            codes_at = self.codes_at + 2 * first
+            found[here[hit]] = self.map[codes_at : codes_at + 2 * len(page)].view("<u2")[at[hit]]
         return found
 
 
-def probability(codes: np.ndarray) -> np.ndarray:
-    """Probability that a code stands for; code 0 stands for zero."""
-    return np.where(codes > 0, 10.0 ** (LEAST_LOG - (codes.astype(float) - 1) / LEVELS * LEAST_LOG), 0.0)
+def probability(codes: np.ndarray, least: float) -> np.ndarray:
+    """Probability that a code stands for in a level with this least one; code 0 stands for zero."""
+    return np.where(codes > 0, least ** (1 - (codes.astype(float) - 1) / LEVELS), 0.0)

@@ -85,6 +85,15 @@ def _discount(once: int, twice: int) -> float:
     return (once + 1) / (once + 2 * twice + 2)
 
 
+def least_probability(n_tokens: int) -> float:
+    """No pair seen in so many training tokens is less likely than this after its first word.
+
+    At worst every pair but one is seen once, which leaves 1 / (n_tokens + 2) of each
+    count after the discount, and the first word makes up all tokens.
+    """
+    return 1 / (max(n_tokens, 1) * (n_tokens + 2.0))
+
+
 def ask(texts: pa.Array, training: np.ndarray, shards: int) -> Iterator[tuple[int, list[np.ndarray]]]:
     """What a block sends to each shard.
 
@@ -112,7 +121,7 @@ def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def answer(asked: list[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.ndarray]]:
     """Build one shard's trie from all blocks' counts and answer each block.
 
     The answer gives each word's count and the weight of the second word's own
@@ -129,7 +138,8 @@ def answer(asked: list[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
     discount = _discount(np.count_nonzero(totals == 1), np.count_nonzero(totals == 2))
     after = np.bincount(context, totals, len(known))
     rest = np.where(after > 0, discount * np.bincount(context, minlength=len(known)) / np.maximum(after, 1), 1.0)
-    level = TrieLevel(context, keys.astype(np.uint32), (totals - discount) / after[context], len(known))
+    chances = (totals - discount) / after[context]
+    level = TrieLevel(context, keys.astype(np.uint32), chances, len(known), least_probability(n_tokens))
     codes = level.find(first, second)
     word_at = pair_at = 0
     for own_words, _, _, own_second, _ in asked:
@@ -151,7 +161,7 @@ def score_texts(
     unseen = discount * n_words / n_tokens if n_tokens else 1.0
     own = np.where(counts > 0, (counts - discount) / max(n_tokens, 1), unseen)
     before = np.roll(block.tokens, 1)
-    likely = probability(codes[place]) + rest[before] * own[block.tokens]
+    likely = probability(codes[place], least_probability(n_tokens)) + rest[before] * own[block.tokens]
     base = np.log10((counts + 1) / (n_tokens + n_words + 1))
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -180,7 +190,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64(key, "text"), F.lit(blocks)))
     columns = ["a", "b", "c", "d", "e"]
     kinds = [np.uint64, np.uint32, np.uint32, np.uint32, np.uint32]
-    answer_kinds = [np.uint64, np.float32, np.uint8]
+    answer_kinds = [np.uint64, np.float32, np.uint16]
 
     def ask_shards(table: pa.Table) -> pa.Table:
         training = table["training"].to_numpy()
@@ -190,7 +200,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
 
     def answer_blocks(frame: pd.DataFrame) -> pd.DataFrame:
         asked = [[np.frombuffer(v, k) for v, k in zip(r, kinds, strict=True)] for r in frame[columns].itertuples(index=False)]
-        answers = [[x.tobytes() for x in parts] for parts in answer(asked)]
+        answers = [[x.tobytes() for x in parts] for parts in answer(asked, totals[0])]
         return frame[["shard", "block"]].assign(**{c: [p[i] for p in answers] for i, c in enumerate(columns[:3])})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:

@@ -23,12 +23,25 @@ def test_level_finds_successors(monkeypatch):
     draw = np.random.default_rng(2)
     keys = np.unique(draw.integers(0, 40, 900).astype(np.uint64) ** 2 << np.uint64(32) | draw.integers(0, 2**32, 900).astype(np.uint64))
     contexts, successors = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
-    chances = draw.random(len(keys))
-    level = TrieLevel(contexts, successors, chances, 1600)
-    found = probability(level.find(contexts, successors))
-    assert np.allclose(np.log10(found), np.log10(np.maximum(chances, 1e-7)), atol=0.02)
+    chances = 10 ** draw.uniform(-15, 0, len(keys))
+    level = TrieLevel(contexts, successors, chances, 1600, 1e-20)
+    found = probability(level.find(contexts, successors), 1e-20)
+    assert np.allclose(np.log10(found), np.log10(chances), atol=0.001)
     assert not level.find(contexts, successors + np.uint32(1)).any()
-    assert not TrieLevel(contexts[:0], successors[:0], chances[:0], 3).find(np.array([0, 2]), np.array([1, 1], np.uint32)).any()
+    assert not TrieLevel(contexts[:0], successors[:0], chances[:0], 3, 0.1).find(np.array([0, 2]), np.array([1, 1], np.uint32)).any()
+
+
+def test_rare_pairs_after_a_frequent_word():
+    """Made-up counts: one word four billion times, nearly always before itself."""
+    n = 4_000_000_000
+    second = np.arange(1000, dtype=np.uint32)
+    pair_counts = np.array([n - 999 - 499, *[1, 2] * 499, 1], np.uint32)
+    asked = [np.array([7], np.uint64), np.array([n], np.uint32), np.array([1000], np.uint32), second, pair_counts]
+    ((_, rest, codes),) = language_model.answer([asked], n)
+    found = probability(codes, language_model.least_probability(n))
+    discount = 501 / 1500
+    assert np.allclose(found[1:], (pair_counts[1:] - discount) / n, rtol=1e-3)
+    assert isclose(rest[0], discount * 1000 / n, rel_tol=1e-3)
 
 
 def _tokens(text):
