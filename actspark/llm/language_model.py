@@ -1,6 +1,7 @@
 """Word-pair language model over all documents, and the documents' scores under it.
 
-The model is spread over shards by the hash of a pair's first word. Documents are
+The model is spread over shards by the hash of a pair's first word; the pairs that a
+common word begins are spread over several, by the hash of the second word. Documents are
 taken in blocks. Each block asks every shard once for its distinct words and pairs
 and says how often it has them in training documents; the shard adds up what all
 blocks say, builds its part of the trie, and answers each block. So neither the model
@@ -28,6 +29,7 @@ from actspark.llm.elias_fano import TrieLevel, probability
 
 BLOCK_BYTES = 12_000_000  # of text that asks together
 SHARD_BYTES = 12_000_000  # of text for each shard of the model
+TOKEN_BYTES = 6  # of text for each token, about; a word with more tokens than a shard's text is common
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds a line feed
 
 
@@ -65,19 +67,30 @@ def read_block(texts: pa.Array) -> Block:
     return Block(sorted_words, np.insert(tokens, ends, place[0]), np.insert(text, ends, np.arange(len(sizes))))
 
 
-def count_words(documents: DataFrame) -> tuple[int, int, int, int]:
-    """Tokens, distinct words, and words seen once and twice in the training documents."""
+def count_words(documents: DataFrame) -> tuple[tuple[int, int, int, int], dict[int, int]]:
+    """Tokens, distinct words, and words seen once and twice in the training documents; and common words.
+
+    These are the words of all documents that begin more pairs than one shard should
+    hold, by hash, with the number of shards that they need. There are at most a few
+    for each shard.
+    """
+    most = max(1, SHARD_BYTES // TOKEN_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = read_block(batch.column(0))
+            learn = batch.column(1).to_numpy(zero_copy_only=False)[block.text]
             seen = np.bincount(block.tokens, minlength=len(block.words))
-            yield pa.RecordBatch.from_arrays([pa.array(block.words.view(np.int64)), pa.array(seen)], ["word", "n"])
+            taught = np.bincount(block.tokens[learn], minlength=len(block.words))
+            columns = [pa.array(block.words.view(np.int64)), pa.array(taught), pa.array(seen)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "seen"])
 
-    words = documents.where("training").select("text").mapInArrow(count, "word long, n long")
-    words = words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
-    once, twice = (F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)) for k in (1, 2))
-    return tuple(words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), once, twice).first())
+    words = documents.select("text", "training").mapInArrow(count, "word long, n long, seen long")
+    words = words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    known, once, twice = (F.coalesce(F.sum(c.cast("long")), F.lit(0)) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))
+    common = F.collect_list(F.when(F.col("seen") > most, F.struct("word", F.ceil(F.col("seen") / most))))
+    *totals, common = words.agg(F.coalesce(F.sum("n"), F.lit(0)), known, once, twice, common).first()
+    return tuple(totals), {word % 2**64: parts for word, parts in common}
 
 
 def _discount(once: int, twice: int) -> float:
@@ -94,26 +107,58 @@ def least_probability(n_tokens: int) -> float:
     return 1 / (max(n_tokens, 1) * (n_tokens + 2.0))
 
 
-def ask(texts: pa.Array, training: np.ndarray, shards: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+@dataclass
+class Shards:
+    """Which shards hold a word's pairs: one, or for a common word as many as it needs."""
+
+    number: int
+    common: dict[int, int]  # hash of a word, and number of its shards
+
+    def deal(self, block: Block, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Order in which a block's words and pairs go to the shards.
+
+        Returns words and their shards, a common word once for each of its own, then
+        pairs and their shards. Both rise by shard, then by (first) word.
+        """
+        spread = np.ones(len(block.words), np.int64)
+        for word, parts in self.common.items():
+            at = np.searchsorted(block.words, np.uint64(word))
+            if at < len(spread) and block.words[at] == word:
+                spread[at] = min(parts, self.number)
+        home = shard_of(block.words, self.number).astype(np.int64)
+        words = np.repeat(np.arange(len(spread)), spread)
+        part = np.arange(len(words)) - np.repeat(np.cumsum(spread) - spread, spread)
+        word_shards = (home[words] + part) % self.number
+        first = (pairs >> np.uint64(32)).astype(np.int64)
+        second = block.words[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)
+        pair_shards = (home[first] + ((second.astype(np.int64) * spread[first]) >> 32)) % self.number
+        w, p = np.argsort(word_shards, kind="stable"), np.argsort(pair_shards, kind="stable")
+        return words[w], word_shards[w], p, pair_shards[p]
+
+
+def ask(texts: pa.Array, training: np.ndarray, shards: Shards) -> Iterator[tuple[int, list[np.ndarray]]]:
     """What a block sends to each shard.
 
-    Distinct words, how often training texts have each, how many pairs each begins, the
-    second words of these pairs (half of their hash), and how often training texts have the pair.
+    Distinct words, how often training texts have each, how many of the shard's pairs each
+    begins, the second words of these pairs (half of their hash), and how often training
+    texts have the pair. A common word goes to all its shards, also without a pair there.
     """
     block = read_block(texts)
     pairs, place = block.pairs()
+    words, word_shards, order, pair_shards = shards.deal(block, pairs)
     learn = training[block.text]
     word_counts = np.bincount(block.tokens[learn], minlength=len(block.words)).astype(np.uint32)
     pair_counts = np.bincount(place[learn], minlength=len(pairs)).astype(np.uint32)
-    first = (pairs >> np.uint64(32)).astype(np.int64)
-    second = block.words[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)
-    begun = np.bincount(first, minlength=len(block.words)).astype(np.uint32)
-    edges = np.searchsorted(shard_of(block.words, shards), np.arange(shards + 1))
-    pair_edges = np.searchsorted(first, edges)
-    for shard in range(shards):
+    first = (pairs >> np.uint64(32)).astype(np.int64)[order]
+    second = block.words[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)[order]
+    pair_counts = pair_counts[order]
+    asked_words, asked_pairs = (s * len(block.words) + w for s, w in ((word_shards, words), (pair_shards, first)))
+    begun = np.diff(np.searchsorted(asked_pairs, asked_words), append=len(pairs)).astype(np.uint32)
+    edges, pair_edges = (np.searchsorted(s, np.arange(shards.number + 1)) for s in (word_shards, pair_shards))
+    for shard in range(shards.number):
         w, p = slice(edges[shard], edges[shard + 1]), slice(pair_edges[shard], pair_edges[shard + 1])
         if w.stop > w.start:
-            yield shard, [block.words[w], word_counts[w], begun[w], second[p], pair_counts[p]]
+            yield shard, [block.words[words[w]], word_counts[words[w]], begun[w], second[p], pair_counts[p]]
 
 
 def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
@@ -125,7 +170,9 @@ def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.nda
     """Build one shard's trie from all blocks' counts and answer each block.
 
     The answer gives each word's count and the weight of the second word's own
-    probability after it, and each pair's code in the trie.
+    probability after it, and each pair's code in the trie. Of a common word's weight it
+    gives what this shard's pairs leave; the weights of all its shards add up. A word
+    begins as many pairs as it has tokens, so every shard knows that total.
     """
     words, word_counts, begun, second, pair_counts = (np.concatenate(x) for x in zip(*asked, strict=True))
     known, place = np.unique(words, return_inverse=True)
@@ -136,9 +183,8 @@ def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.nda
     totals = np.bincount(where, pair_counts[taught], len(keys))
     context = (keys >> np.uint64(32)).astype(np.int64)
     discount = _discount(np.count_nonzero(totals == 1), np.count_nonzero(totals == 2))
-    after = np.bincount(context, totals, len(known))
-    rest = np.where(after > 0, discount * np.bincount(context, minlength=len(known)) / np.maximum(after, 1), 1.0)
-    chances = (totals - discount) / after[context]
+    rest = discount * np.bincount(context, minlength=len(known)) / np.maximum(counts, 1)
+    chances = (totals - discount) / counts[context]
     level = TrieLevel(context, keys.astype(np.uint32), chances, len(known), least_probability(n_tokens))
     codes = level.find(first, second)
     word_at = pair_at = 0
@@ -149,14 +195,17 @@ def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.nda
 
 
 def score_texts(
-    texts: pa.Array, answers: list[list[np.ndarray]], totals: tuple[int, int, int, int]
+    texts: pa.Array, answers: list[list[np.ndarray]], totals: tuple[int, int, int, int], shards: Shards
 ) -> dict[str, np.ndarray]:
     """Scores of a block's texts from the shards' answers, which come in the order of the shards."""
     n_tokens, n_words, once, twice = totals
     block = read_block(texts)
-    _, place = block.pairs()
-    counts, rest, codes = (np.concatenate(x) for x in zip(*answers, strict=True))
-    counts = counts.astype(float)
+    pairs, place = block.pairs()
+    words, _, order, _ = shards.deal(block, pairs)
+    told_counts, told_rest, told_codes = (np.concatenate(x) for x in zip(*answers, strict=True))
+    counts, codes = np.empty(len(block.words)), np.empty(len(pairs), np.uint16)
+    counts[words], codes[order] = told_counts, told_codes
+    rest = np.where(counts > 0, np.bincount(words, told_rest, len(counts)), 1.0)
     discount = _discount(once, twice)
     unseen = discount * n_words / n_tokens if n_tokens else 1.0
     own = np.where(counts > 0, (counts - discount) / max(n_tokens, 1), unseen)
@@ -184,9 +233,9 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     empty texts hold only the end. Repeated rows count and are scored each.
     """
     rows = documents.select(F.col(key), "text", F.coalesce(~held_out, F.lit(True)).alias("training"))
-    totals = count_words(rows)
+    totals, common = count_words(rows)
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_BYTES
+    blocks, shards = 1 + size // BLOCK_BYTES, Shards(1 + size // SHARD_BYTES, common)
     rows = rows.withColumn("block", F.pmod(F.xxhash64(key, "text"), F.lit(blocks)))
     columns = ["a", "b", "c", "d", "e"]
     kinds = [np.uint64, np.uint32, np.uint32, np.uint32, np.uint32]
@@ -206,7 +255,7 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard").select(columns[:3]).to_pylist()
         parts = [[np.frombuffer(v, k) for v, k in zip(a.values(), answer_kinds, strict=True)] for a in answers]
-        scores = score_texts(table["text"].combine_chunks(), parts, totals)
+        scores = score_texts(table["text"].combine_chunks(), parts, totals, shards)
         return pa.table({key: table[key], "held_out": pc.invert(table["training"])} | scores)
 
     key_type = documents.schema[key].dataType.simpleString()

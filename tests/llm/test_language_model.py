@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
 from actspark.llm import language_model
@@ -110,6 +112,23 @@ def test_several_blocks_and_shards_agree(make_documents, monkeypatch):
         assert abs(r["score"] - one[r["doc_id"]]["score"]) < 0.1 * r["n_tokens"]  # shards estimate their own discounts
 
 
+def test_common_word_is_spread_over_shards(make_documents, monkeypatch):
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"the w{x}" for x in draw.integers(0, 900, 50)) for _ in range(60)]
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 6000)
+    totals, common = language_model.count_words(make_documents(texts).withColumn("training", F.lit(True)))
+    the = xxhash.xxh64_intdigest("the")
+    assert totals[0] == 6060 and common == {the: 3}
+    shards, held, total = language_model.Shards(8, common), [], 0.0
+    for _, asked in language_model.ask(pa.array(texts), np.ones(60, bool), shards):
+        ((_, rest, codes),) = language_model.answer([asked], totals[0])
+        begins = np.repeat(asked[0], asked[2]) == the
+        held.append(begins.sum())
+        total += rest[asked[0] == the].sum() + probability(codes[begins], language_model.least_probability(totals[0])).sum()
+    assert max(held) < 0.4 * sum(held)
+    assert isclose(total, 1, rel_tol=1e-3)
+
+
 def test_nothing_to_learn_from(make_documents, no_documents):
     rows = language_model.score_documents(make_documents(["a b", None]), F.lit(True)).collect()
     assert all(r["train_tokens"] == 0 and r["n_known"] == 0 and np.isfinite(r["score"]) for r in rows)
