@@ -1,10 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a text are its pairs of neighbouring words, weighted by how often they
-occur. For each sample every term draws two gamma variates and a uniform one from its
-own hash; they place the term's weight on a grid of its own and give it a value, and
-the term of least value is the sample. Two texts take the same sample with a
-probability equal to the generalised Jaccard similarity of their weights.
+occur. For each sample every occurrence of a term, first, second and so on, draws a
+value from its own hash, and the least value is the sample. Two texts take the same
+sample with a probability equal to the generalised Jaccard similarity of their weights,
+so the share of equal samples has a standard error of at most 0.045.
 """
 
 from __future__ import annotations
@@ -14,11 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 128
 BLANKS = " \t\n\x0b\f\r"
-UNIT = 1 << 21  # steps of a uniform draw
-POINT = 1 << 30  # steps per unit of a term's value
-NAME_BITS = 26  # of a sample that tell its term and grid point
+NAME_BITS = 31  # of a sample's value that the fingerprint keeps
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -47,34 +45,18 @@ def weighted_terms(text: Column) -> Column:
     return _let(_let(words, pairs), runs)
 
 
-def _uniform(bits: Column, place: int) -> Column:
-    """One of three uniform draws in (0, 1) that a 64-bit hash holds."""
-    return (F.shiftrightunsigned(bits, 21 * place).bitwiseAND(UNIT - 1) + 0.5) / UNIT
-
-
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
-    """Order and name of a term in one sample, as a long whose minimum is the text's sample."""
-    bits = F.xxhash64(term, F.lit(number))
-    more = F.xxhash64(bits)
-    step = -F.ln(_uniform(bits, 0) * _uniform(bits, 1))
-    spread = F.ln(-F.ln(_uniform(more, 0) * _uniform(more, 1)))
-    shift = _uniform(bits, 2)
-    point = F.floor(log_weight / step + shift)
-    value = spread - step * (point - shift + 1)
-    name = more.bitwiseXOR(point).bitwiseAND((1 << NAME_BITS) - 1)
-    return F.shiftleft(F.floor((value + 64) * POINT), NAME_BITS).bitwiseOR(name)
-
-
 def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
-    """One row per distinct ``keys`` with ``fingerprint``: ``SAMPLES`` integers, the samples' names.
+    """One row per distinct ``keys`` with ``fingerprint``: ``SAMPLES`` integers, one for each sample.
 
     Rows that share their keys are fingerprinted as one. Null, empty and blank texts
     have the same fingerprint. Case and punctuation count.
     """
     terms = texts.select(*keys, F.explode(weighted_terms(F.col(text))).alias("_t"))
-    weighted = terms.select(*keys, F.col("_t.term").alias("_term"), F.ln(F.col("_t.count")).alias("_weight"))
-    least = [F.min(_sample(F.col("_term"), F.col("_weight"), k)).alias(f"_s{k}") for k in range(SAMPLES)]
-    sampled = weighted.groupBy(*keys).agg(*least)
+    times = F.explode(F.sequence(F.lit(1), F.col("_t.count"))).alias("_time")
+    single = terms.select(*keys, F.col("_t.term").alias("_term"), times)
+    drawn = single.select(*keys, F.xxhash64("_term", "_time").alias("_draw"))
+    least = [F.min(F.xxhash64(F.col("_draw").bitwiseXOR(F.lit(k)))).alias(f"_s{k}") for k in range(SAMPLES)]
+    sampled = drawn.groupBy(*keys).agg(*least)
     names = [F.col(f"_s{k}").bitwiseAND((1 << NAME_BITS) - 1).cast("int") for k in range(SAMPLES)]
     return sampled.select(*keys, F.array(*names).alias("fingerprint"))
 

@@ -77,8 +77,11 @@ def test_fingerprints_estimate_similarity(spark, odd_documents):
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "key long, text string")
     prints = weighted_fingerprints.fingerprints(rows, "key")
     left, right = prints.where("key % 2 = 0"), prints.select((F.col("key") - 1).alias("key"), F.col("fingerprint").alias("other"))
-    near = left.join(right, "key").select(weighted_fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near"))
-    assert abs(np.mean([r["near"] for r in near.collect()]) - np.mean(true)) < 0.03
+    near = left.join(right, "key").select("key", weighted_fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near"))
+    found = dict(near.select("key", "near").collect())
+    errors = np.array([found[2 * i] - t for i, t in enumerate(true)])
+    assert abs(errors.mean()) < 0.03
+    assert np.sqrt(np.mean(errors**2)) < 0.05 and np.abs(errors).max() < 0.2
     odd = weighted_fingerprints.fingerprints(odd_documents, "doc_id").collect()
     by_text = {r["doc_id"]: tuple(r["fingerprint"]) for r in odd}
     assert len(by_text) == odd_documents.count()
