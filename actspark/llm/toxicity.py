@@ -24,7 +24,7 @@ from actspark.session import checkpoint
 
 ORDER = 5  # letters in a group, word ends included
 DISCOUNT = 0.75
-ROWS_PER_CLASS = 6_000  # labelled documents of each class that the models learn from
+ROWS_PER_CLASS = 12_000  # labelled documents of each class that the models learn from
 FOLDS = 3  # parts of the sample that are described by models of the others
 TOP_WORDS = 3
 KNOWN_WORDS = 500_000  # scored words a task keeps before it starts afresh
@@ -39,7 +39,7 @@ def letter_groups(word: str) -> list[str]:
     return [padded[i : i + ORDER] for i in range(len(word) + 1)]
 
 
-def count_groups(texts: DataFrame) -> pd.DataFrame:
+def count_groups(texts: DataFrame) -> DataFrame:
     """In how many documents' words each letter group stands, by fold and class: ``gram``, ``fold``, ``n0``, ``n1``."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,7 +58,11 @@ def count_groups(texts: DataFrame) -> pd.DataFrame:
                 yield pd.DataFrame({"gram": grams, "fold": fold} | counts)
 
     parts = texts.select("text", "label", "fold").mapInPandas(count, "gram string, fold int, n0 long, n1 long")
-    return parts.groupBy("gram", "fold").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
+    return checkpoint(_added(parts, "gram", "fold"))
+
+
+def _added(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
 def shared_probability(grams: pd.Series) -> np.ndarray:
@@ -186,12 +190,13 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = count_groups(texts)
     rows = []
     for fold in range(FOLDS):
-        others = counts[counts["fold"] != fold].groupby("gram", as_index=False)[["n0", "n1"]].sum()
-        rows.append(_described(texts.where(F.col("fold") == fold), likelihood_ratios(others)))
+        ratios = likelihood_ratios(_added(counts.where(F.col("fold") != fold), "gram").toPandas())
+        rows.append(_described(texts.where(F.col("fold") == fold), ratios))
+        del ratios  # before the next fold's come
     rows = pd.concat(rows, ignore_index=True)
     if rows["label"].nunique() < 2:
         return ToxicityModel({}, np.array([0.0] * (TOP_WORDS + 2) + [-30.0]))
     share = rows["rows"] / rows.groupby("label")["label"].transform("size")
     weights = (share / share.mean()).to_numpy()
     curve = fit_curve(np.stack(rows["row"].to_numpy()), rows["label"].to_numpy(), weights)
-    return ToxicityModel(likelihood_ratios(counts.groupby("gram", as_index=False)[["n0", "n1"]].sum()), curve)
+    return ToxicityModel(likelihood_ratios(_added(counts, "gram").toPandas()), curve)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from actspark.llm import quality, toxicity, weighted_fingerprints
-from actspark.llm.labels import held_out
+from actspark.llm.labels import held_out, training_texts
 
 # Made up for the tests: harmless filler, and nonsense stems that stand for insults.
 SYLLABLES = ["ta", "ri", "mo", "len", "su", "ka", "ver", "no", "pi", "dal"]
@@ -66,6 +66,12 @@ def test_classifiers_without_labels(spark, odd_documents, labelled):
     assert all(r["quality"] == 0.5 and r["toxicity"] < 1e-6 for r in rows)
 
 
+def test_toxicity_learns_from_twelve_thousand_of_each_class(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), (F.col("id") % 2).alias("toxic"))
+    sample = training_texts(rows.drop("toxic"), rows.drop("text"), "toxic", toxicity.ROWS_PER_CLASS)
+    assert dict(sample.groupBy("label").count().collect()) == {0: 12_000, 1: 12_000}
+
+
 def test_fingerprints_estimate_similarity(spark, odd_documents):
     draw = random.Random(1)
     texts = []
