@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actspark.llm import byte_pairs, language_model, mixing, quality, rendezvous, simhash, token_counts, toxicity
+from actspark.llm import byte_pairs, divergence, fill_middle, filter_audit, language_model, mixing, quality, rendezvous
 from actspark.llm import embedding_links as links
+from actspark.llm import simhash, token_counts, toxicity
+from actspark.llm.columns import bind, words_of
 from actspark.llm.labels import held_out, remainder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -26,6 +28,7 @@ MAX_BITS = 3
 MIN_COSINE = 0.93
 MIN_QUALITY = 0.5
 MIN_TOXICITY = 0.7
+FILL_SEED = 7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,3 +109,58 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a language model of six sevenths of them."""
     return language_model.score_documents(_table(spark, data_dir, "documents"), remainder("doc_id", 7) == 2)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit five filters in every order, for each language.
+
+    A document fails A with under 100 words, B with under 80% distinct words, C with over
+    10% capital letters, D with any of the signs ``#$%&*|``, and E as a copy of a document
+    with a smaller id.
+    """
+    docs = _table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    counts = bind(words_of(text), lambda w: F.struct(F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct")))
+    rows = docs.select("doc_id", text.alias("text"), F.coalesce("lang", F.lit("")).alias("part"), counts.alias("words"))
+    rows = rows.select(
+        "doc_id",
+        "text",
+        "part",
+        filter_audit.failed_filters(
+            {
+                "A": F.col("words.all") < 100,
+                "B": 100 * F.col("words.distinct") < 80 * F.col("words.all"),
+                "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 10 * F.char_length("text"),
+                "D": F.col("text").rlike("[#$%&*|]"),
+            }
+        ).alias("failed"),
+    )
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good_lost"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic_lost")
+    )
+    marked = filter_audit.with_copies(rows).join(labels, "doc_id", "left")
+    marked = marked.withColumn("failed", F.concat("failed", F.when(F.col("copy"), "E").otherwise("")))
+    audit = filter_audit.audit_orders(marked, "ABCDE", "part", "failed", ["good_lost", "toxic_lost"])
+    return audit.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every text for infilling, rebuild it, and return digests of both."""
+    docs = _table(spark, data_dir, "documents")
+    moved = docs.select("doc_id", fill_middle.rearrange(F.col("text"), F.col("doc_id"), FILL_SEED).alias("m"))
+    return moved.select(
+        "doc_id",
+        "m.n",
+        "m.form",
+        "m.prefix_chars",
+        "m.middle_chars",
+        F.sha2("m.output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("m.output"), F.col("m.form")), 256).alias("restored_sha256"),
+    )
+
+
+def divergent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep documents that read like the rest of their language."""
+    return divergence.judge(_table(spark, data_dir, "documents"))
