@@ -45,6 +45,8 @@ VALUE_RANGES = 32
 MAX_WINDOW_ROWS = 2_000_000
 # Node tables up to this many rows are broadcast while routing rows.
 MAX_BROADCAST_NODES = 1_000_000
+# Trees up to this many nodes are compiled into one expression (a full tree of depth 7).
+MAX_COMPILED_NODES = 255
 # Gains are compared after rounding to this many decimals, so the order of
 # floating-point summation cannot pick the split.
 GAIN_DECIMALS = 12
@@ -484,10 +486,37 @@ def check_vector_length(rows: DataFrame, n_features: int, features: str = "featu
     )
 
 
+def compiled_tree(nodes: list, features: str = "features") -> Column:
+    """One tree's rows of the node table as a single expression that gives the prediction.
+
+    Values up to a node's threshold go left; null and NaN go right. Scoring needs no
+    join and no further Spark job, so the expression also works on streams.
+    """
+    by_id = {r["node_id"]: r for r in nodes}
+    if 1 not in by_id:
+        raise RuntimeError("the tree has not been fitted")
+    built: dict[int, Column] = {}
+    for i in sorted(by_id, reverse=True):  # children have larger numbers than their parent
+        r = by_id[i]
+        if r["is_leaf"]:
+            built[i] = F.lit(r["prediction"]).cast("int")
+        else:
+            left = F.element_at(features, r["feature"] + 1) <= F.lit(r["threshold"])
+            built[i] = F.when(left, built.pop(2 * i)).otherwise(built.pop(2 * i + 1))
+    return built[1]
+
+
 def predict_tree(rows: DataFrame, nodes: DataFrame, n_features: int, features: str = "features") -> DataFrame:
-    """Route every row through tree 0 and add ``prediction``."""
-    checked = check_vector_length(rows, n_features, features).withColumn("tree_id", F.lit(0))
-    return route(checked, nodes, features).drop("tree_id", "node_id")
+    """Route every row through tree 0 and add ``prediction``.
+
+    A tree of up to ``MAX_COMPILED_NODES`` nodes becomes one expression; rows go down a
+    larger one by a join per level.
+    """
+    checked = check_vector_length(rows, n_features, features)
+    small = nodes.limit(MAX_COMPILED_NODES + 1).collect()
+    if len(small) <= MAX_COMPILED_NODES:
+        return checked.withColumn("prediction", compiled_tree(small, features))
+    return route(checked.withColumn("tree_id", F.lit(0)), nodes, features).drop("tree_id", "node_id")
 
 
 def tree_importances(nodes: DataFrame, n_features: int) -> DataFrame:

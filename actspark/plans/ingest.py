@@ -8,6 +8,7 @@ from actspark.operators import explore as EX
 from actspark.session import source_tag, table_path
 from actspark.sources import frames as FR
 from actspark.sources import samples as SM
+from actspark.sources import series_files as SF
 from actspark.sources.tables import Tables
 
 
@@ -51,12 +52,25 @@ def combine_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw frame files to the series table partitioned by split and activity."""
     t = Tables(spark, data_dir)
     series_path = _out(spark, data_dir, "combined_series")
-    FR.combine_signals(
-        t.signal_lines(), t.meta_lines(), t.activity_codes(), series_path, _out(spark, data_dir, "frame_rejects")
-    )
+    aligned = FR.align_frames(t.signal_lines(), t.meta_lines())
+    FR.write_combined(aligned, t.activity_codes(), series_path, _out(spark, data_dir, "frame_rejects"))
+    return FR.read_series(spark, series_path)
+
+
+def combine_raw_files(spark: SparkSession, folder: str, codes: DataFrame) -> DataFrame:
+    """Raw frame text files (see ``align_frame_files``) to the series table partitioned by split and activity."""
+    series_path = _out(spark, folder, "series_of_files")
+    FR.write_combined(FR.align_frame_files(spark, folder), codes, series_path, _out(spark, folder, "rejects_of_files"))
     return FR.read_series(spark, series_path)
 
 
+def windows_from_series_files(spark: SparkSession, folder: str, codes: DataFrame) -> DataFrame:
+    """Windows of per-person CSV series, with skipped files and their reasons written beside."""
+    cut, rejects = SF.windows_of_files(spark, folder, codes)
+    rejects.write.mode("overwrite").parquet(_out(spark, folder, "skipped_files"))
+    return cut
+
+
 def merge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered samples upserted by sample_id into the merged table."""
     t = Tables(spark, data_dir)

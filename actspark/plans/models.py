@@ -16,7 +16,7 @@ from actspark.operators import forest as FO
 from actspark.operators import tree as TR
 from actspark.operators.sampling import bootstrap_weights
 from actspark.plans.windows import SEED, load_windows
-from actspark.session import checkpoint, source_tag, table_path
+from actspark.session import checkpoint, path_exists, source_tag, table_path
 
 N_TREES = 100
 TREE_DEPTH = 5
@@ -53,16 +53,26 @@ def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_tree(spark: SparkSession, data_dir: str) -> TR.FittedTrees:
+    """Fit the tree on the Train windows and save its nodes with the names of the features in order."""
     fitted = TR.fit_trees(_train(spark, data_dir), TR.TreeParams("entropy", TREE_DEPTH, 2, None, SEED))
-    saved = fitted.nodes.withColumn("n_features", F.lit(fitted.n_features))
-    saved.write.mode("overwrite").parquet(_model_path(spark, data_dir, "tree"))
+    names = F.array(*[F.lit(n) for n in FE.feature_names("all")])
+    fitted.nodes.withColumn("feature_names", names).write.mode("overwrite").parquet(_model_path(spark, data_dir, "tree"))
     return fitted
 
 
 def saved_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Nodes of the tree that ``fitted_tree`` saved, and the length of the vectors it takes."""
-    saved = spark.read.parquet(_model_path(spark, data_dir, "tree"))
-    return saved.drop("n_features"), saved.first()["n_features"]
+    """Nodes of the saved tree and the number of features it takes.
+
+    The tree is fitted only if none was saved for this folder; ``tree_fit`` replaces it.
+    """
+    path = _model_path(spark, data_dir, "tree")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        fitted_tree(spark, data_dir)
+    saved = spark.read.parquet(path)
+    names = saved.first()["feature_names"]
+    if names != FE.feature_names("all"):
+        raise ValueError(f"the saved tree takes other features: {', '.join(names)}")
+    return saved.drop("feature_names"), len(names)
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,21 +81,19 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted activity of every Test window."""
-    fitted = fitted_tree(spark, data_dir)
+    """Activity of every Test window as the saved tree predicts it."""
     test = _features(spark, data_dir, "Test")
-    return TR.predict_tree(test, fitted.nodes, fitted.n_features).select(*SERIES_KEYS, "label", "prediction")
+    return TR.predict_tree(test, *saved_tree(spark, data_dir)).select(*SERIES_KEYS, "label", "prediction")
 
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised gain-weighted importance of each feature."""
-    fitted = fitted_tree(spark, data_dir)
-    return TR.tree_importances(fitted.nodes, fitted.n_features).select("feature", "importance")
+    """Normalised gain-weighted importance of each feature in the saved tree."""
+    return TR.tree_importances(*saved_tree(spark, data_dir)).select("feature", "importance")
 
 
 def tree_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depth, leaf count and node count of the fitted tree."""
-    return TR.tree_shape(fitted_tree(spark, data_dir).nodes).select("depth", "n_leaves", "n_nodes")
+    """Depth, leaf count and node count of the saved tree."""
+    return TR.tree_shape(saved_tree(spark, data_dir)[0]).select("depth", "n_leaves", "n_nodes")
 
 
 def fitted_forest(spark: SparkSession, data_dir: str) -> TR.FittedTrees:

@@ -100,7 +100,6 @@ def activity_diary(spark: SparkSession, data_dir: str) -> DataFrame:
     An episode goes on while the predicted activity stays the same and windows follow
     each other with at most one missing between them.
     """
-    models.fitted_tree(spark, data_dir)
     nodes, n_features = models.saved_tree(spark, data_dir)
     windows = _bout_windows(spark, data_dir).where(F.col("split") == "Test")
     scored = checkpoint(TR.predict_tree(windows, nodes, n_features).select("subject", "started_at", "ended_at", "prediction"))
