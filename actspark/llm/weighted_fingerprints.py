@@ -1,72 +1,112 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a text are its pairs of neighbouring words, weighted by how often they
-occur. For each sample every occurrence of a term, first, second and so on, draws a
-value from its own hash, and the least value is the sample. Two texts take the same
-sample with a probability equal to the generalised Jaccard similarity of their weights,
-so the share of equal samples has a standard error of at most 0.045.
+occur. For each sample a term draws two gamma variates and a uniform one from its hash
+and turns them, with its weight, into a value; the term with the least value is the
+sample. Two texts take the same sample with a probability equal to the generalised
+Jaccard similarity of their weights, so the share of equal samples has a standard
+error of at most 0.045.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SAMPLES = 128
-BLANKS = " \t\n\x0b\f\r"
-NAME_BITS = 31  # of a sample's value that the fingerprint keeps
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def weighted_terms(text: Column) -> Column:
-    """``array<struct<term: long, count: int>>`` of a text's word pairs; a lone word, or none, is one term."""
-    words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), f"[{BLANKS}]+")
-
-    def pairs(w: Column) -> Column:
-        size = F.size(w)
-        both = F.zip_with(F.slice(w, 1, size - 1), F.slice(w, 2, size - 1), lambda a, b: F.xxhash64(a, b))
-        return F.sort_array(F.when(size > 1, both).otherwise(F.transform(w, lambda word: F.xxhash64(word))))
-
-    def runs(terms: Column) -> Column:
-        # In sorted order a term's count is the distance between its first place and the next term's.
-        first = F.filter(F.transform(terms, lambda t, i: F.when((i == 0) | (t != F.get(terms, i - 1)), i)), lambda i: i.isNotNull())
-        return _let(first, lambda places: counts(terms, places))
-
-    def counts(terms: Column, places: Column) -> Column:
-        ends = F.concat(F.slice(places, 2, F.size(places)), F.array(F.size(terms)))
-        return F.zip_with(places, ends, lambda a, b: F.struct(F.get(terms, a).alias("term"), (b - a).alias("count")))
-
-    return _let(_let(words, pairs), runs)
-
+LEVELS = 1 << 12  # of a gamma variate; small tables stay in a processor's cache
+CELLS = 1 << 17  # draws that are held at once, so that a very long text takes no more memory than its words
+KEPT_WORDS = 500_000  # whose hashes a worker keeps
+MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)
+NAME = np.uint64((1 << 16) - 1)
+SALTS = np.arange(1, SAMPLES + 1, dtype=np.uint64) * MIX[2]
+
+
+def gamma_levels() -> np.ndarray:
+    """Quantiles of the gamma distribution of shape 2, at the middles of ``LEVELS`` equal parts."""
+    share = (np.arange(LEVELS) + 0.5) / LEVELS
+    low, high = np.zeros(LEVELS), np.full(LEVELS, 64.0)
+    for _ in range(60):
+        middle = (low + high) / 2
+        below = 1 - (1 + middle) * np.exp(-middle) < share
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return low
+
+
+GAMMA = gamma_levels().astype(np.float32)
+LOG_GAMMA = np.log(gamma_levels()).astype(np.float32)
+_words: dict[bytes, int] = {}  # lives as long as the Python worker
+
+
+def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's distinct word pairs and their counts; a lone word, or none, is one term."""
+    words = text.encode().split() or [b""]
+    if len(_words) > KEPT_WORDS:
+        _words.clear()
+    for word in set(words).difference(_words):
+        _words[word] = xxhash.xxh64_intdigest(word)
+    hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    if len(hashes) > 1:
+        hashes = (hashes[:-1] * MIX[0] + hashes[1:]) * MIX[1]
+    return np.unique(hashes, return_counts=True)
+
+
+def sample(texts: Sequence[str]) -> np.ndarray:
+    """``SAMPLES`` sample names of 16 bits for each text. Terms that texts share are drawn once."""
+    terms = [weighted_terms(text) for text in texts]
+    hashes, place = np.unique(np.concatenate([t[0] ^ (t[1].astype(np.uint64) - 1) * MIX[2] for t in terms]), return_inverse=True)
+    counts = np.empty(len(hashes), np.int64)
+    counts[place] = np.concatenate([t[1] for t in terms])
+    hashes ^= (counts - 1).astype(np.uint64) * MIX[2]
+    members = np.split(place, np.cumsum([len(t[0]) for t in terms])[:-1])
+    heavy = np.flatnonzero(counts > 1)
+    weights = np.log(counts[heavy]).astype(np.float32)
+    names = np.empty((len(texts), SAMPLES), np.uint16)
+    height = min(SAMPLES, max(1, CELLS // len(hashes)))
+    for start in range(0, SAMPLES, height):
+        drawn = hashes ^ SALTS[start : start + height, None]
+        drawn *= MIX[0]
+        drawn ^= drawn >> np.uint64(32)
+        drawn *= MIX[1]
+        drawn ^= drawn >> np.uint64(29)
+        scale = GAMMA.take((drawn & np.uint64(LEVELS - 1)).view(np.int64), mode="clip")
+        level = LOG_GAMMA.take((drawn >> np.uint64(52)).view(np.int64), mode="clip")
+        offset = (drawn >> np.uint64(12) & NAME).astype(np.float32) * np.float32(1 / (1 << 16))
+        value = level - scale * (1 - offset)
+        # A weight of one has step 0.
+        step = np.floor(weights / scale[:, heavy] + offset[:, heavy])
+        value[:, heavy] -= scale[:, heavy] * step
+        drawn[:, heavy] += step.astype(np.uint64) * MIX[2]
+        for i, rows in enumerate(members):
+            least = rows[value[:, rows].argmin(1)]
+            names[i, start : start + height] = drawn[np.arange(len(drawn)), least] >> np.uint64(32) & NAME
+    return names
+
+
+def fingerprints(*texts: Column) -> Column:
+    """Fingerprints of a row's texts as ``array<binary>``, two bytes per sample.
+
+    Null, empty and blank texts have the same fingerprint. Case and punctuation count.
+    """
 
-def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
-    """One row per distinct ``keys`` with ``fingerprint``: ``SAMPLES`` integers, one for each sample.
+    @F.pandas_udf("array<binary>")
+    def drawn(*columns: pd.Series) -> pd.Series:
+        return pd.Series([[row.tobytes() for row in sample(several)] for several in zip(*columns, strict=True)], dtype=object)
 
-    Rows that share their keys are fingerprinted as one. Null, empty and blank texts
-    have the same fingerprint. Case and punctuation count.
-    """
-    terms = texts.select(*keys, F.explode(weighted_terms(F.col(text))).alias("_t"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_t.count"))).alias("_time")
-    single = terms.select(*keys, F.col("_t.term").alias("_term"), times)
-    drawn = single.select(*keys, F.xxhash64("_term", "_time").alias("_draw"))
-    least = [F.min(F.xxhash64(F.col("_draw").bitwiseXOR(F.lit(k)))).alias(f"_s{k}") for k in range(SAMPLES)]
-    sampled = drawn.groupBy(*keys).agg(*least)
-    names = [F.col(f"_s{k}").bitwiseAND((1 << NAME_BITS) - 1).cast("int") for k in range(SAMPLES)]
-    return sampled.select(*keys, F.array(*names).alias("fingerprint"))
+    return drawn(*[F.coalesce(t, F.lit("")) for t in texts])
 
 
-def likeness(left: Column, right: Column) -> Column:
+def likeness(left: Column | str, right: Column | str) -> Column:
     """Share of equal samples of two fingerprints, an estimate of the texts' similarity."""
-    same = F.zip_with(left, right, lambda a, b: (a == b).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda total, x: total + x) / F.lit(float(SAMPLES))
 
+    @F.pandas_udf("double")
+    def equal(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint16).reshape(-1, SAMPLES) for side in (left, right))
+        return pd.Series((a == b).mean(1))
 
-def fingerprint_text(fingerprint: Column) -> Column:
-    """A fingerprint as eight hex digits per sample."""
-    return F.array_join(F.transform(fingerprint, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")
+    return equal(left, right)

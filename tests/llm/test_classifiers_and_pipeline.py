@@ -75,25 +75,30 @@ def test_toxicity_learns_from_twelve_thousand_of_each_class(spark):
 def test_fingerprints_estimate_similarity(spark, odd_documents):
     draw = random.Random(1)
     texts = []
-    for _ in range(150):
-        text = draw.choices("abcdefgh", k=200)
-        texts += [text, text[:100] + draw.choices("abcdefgh", k=100)]
+    for pair in range(200):
+        words = [f"{letter}{pair}" for letter in "abcdefgh"]
+        text = draw.choices(words, k=200)
+        texts += [text, text[:100] + draw.choices(words, k=100)]
     pairs = [Counter(zip(t, t[1:])) for t in texts]
     true = [(a & b).total() / (a | b).total() for a, b in zip(pairs[::2], pairs[1::2])]
-    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "key long, text string")
-    prints = weighted_fingerprints.fingerprints(rows, "key")
-    left, right = prints.where("key % 2 = 0"), prints.select((F.col("key") - 1).alias("key"), F.col("fingerprint").alias("other"))
-    near = left.join(right, "key").select("key", weighted_fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near"))
-    found = dict(near.select("key", "near").collect())
-    errors = np.array([found[2 * i] - t for i, t in enumerate(true)])
-    assert abs(errors.mean()) < 0.03
+    rows = [(i, " ".join(a), " ".join(b)) for i, (a, b) in enumerate(zip(texts[::2], texts[1::2]))]
+    both = spark.createDataFrame(rows, "key long, a string, b string").select("key", weighted_fingerprints.fingerprints(F.col("a"), F.col("b")).alias("f"))
+    near = dict(both.select("key", weighted_fingerprints.likeness(F.col("f")[0], F.col("f")[1])).collect())
+    errors = np.array([near[i] - t for i, t in enumerate(true)])
+    assert abs(errors.mean()) < 0.01
     assert np.sqrt(np.mean(errors**2)) < 0.05 and np.abs(errors).max() < 0.2
-    odd = weighted_fingerprints.fingerprints(odd_documents, "doc_id").collect()
-    by_text = {r["doc_id"]: tuple(r["fingerprint"]) for r in odd}
+    odd = odd_documents.select("doc_id", weighted_fingerprints.fingerprints(F.col("text"))[0].alias("f")).collect()
+    by_text = {r["doc_id"]: bytes(r["f"]) for r in odd}
     assert len(by_text) == odd_documents.count()
     assert by_text[0] == by_text[1] == by_text[2] != by_text[3] and by_text[5] == by_text[6]
 
 
+def test_fingerprints_are_the_same_alone_and_together():
+    texts = ["a b a b a b c", "a b c d e", "", "a b " * 90_000]
+    together = weighted_fingerprints.sample(texts)
+    assert all((weighted_fingerprints.sample([t])[0] == row).all() for t, row in zip(texts, together, strict=True))
+
+
 def test_pipeline(spark, labelled, make_documents, tmp_path):
     docs, labels = labelled
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
