@@ -6,24 +6,24 @@ children of node i are 2i (``value <= threshold``) and 2i + 1. Every node stores
 its majority label (smallest label on a tie), so a shallower tree is a
 truncation of a deeper one.
 
-One driver loop iteration grows every open node of every tree at one depth:
+One driver loop iteration searches every open node of every tree at one depth:
 
-1. class counts per node (one aggregate, returned to the driver: one row per node);
-2. feature values of rows in splittable nodes exploded and counted per
-   (tree, node, feature, value) with map-side combining;
+1. rows walk down the trees grown so far, which are sent to every task as one small
+   table. A row stands in one node per tree that drew it, so the rows themselves are
+   stored once, whatever the number of trees;
+2. the values of each node's tried features are counted per (tree, node, feature,
+   value) with map-side combining;
 3. running class counts along each feature's sorted distinct values. For nodes
    too large for one task, values are cut into quantile ranges of each (tree,
    node, feature) so ranges are ranked in separate tasks, and range totals give
    each range its offset: exact counts without sending a whole feature column to
    one task;
 4. gain of each midpoint between consecutive distinct values, and the best
-   split per node (largest gain rounded to 12 places, then first feature tried,
-   then lowest threshold);
-5. rows routed to the children; rows in finished leaves drop out.
+   split per node (largest gain rounded to 12 places, then first feature, then
+   lowest threshold). The running counts of the chosen split are the children's
+   class counts.
 
-The live rows are checkpointed after each level so lineage stays short and a
-lost executor only recomputes one level. Only the chosen splits and per-node
-counts reach the driver; rows are never collected.
+Only the chosen splits with their class counts reach the driver; rows are never collected.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ VALUE_RANGES = 32
 MAX_WINDOW_ROWS = 2_000_000
 # Node tables up to this many rows are broadcast while routing rows.
 MAX_BROADCAST_NODES = 1_000_000
+# Nodes of all trees that grow together; their splits (about 40 bytes each) go to every task.
+MAX_GROWN_NODES = 2_000_000
 # Trees up to this many nodes are compiled into one expression (a full tree of depth 7).
 MAX_COMPILED_NODES = 255
 # Gains are compared after rounding to this many decimals, so the order of
@@ -141,52 +143,20 @@ def impurity_sql(counts: list[str], total: str, criterion: str) -> str:
     return f"(CASE WHEN {total} > 0 THEN {body} + 0D ELSE 0D END)"
 
 
-def _majority_sql(labels: list[int], cols: list[str]) -> str:
-    options = ", ".join(f"named_struct('n', {c}, 'neg', {-lab})" for c, lab in zip(cols, labels))
-    best = f"greatest({options})" if len(labels) > 1 else options
-    return f"CAST(-({best}).neg AS INT)"
+def _drawn_features(n_features: int, max_features: int, seed: int) -> Column:
+    """``max_features`` distinct features of a row's ``tree_id`` and ``node_id``, in the order drawn."""
+    every = F.sequence(F.lit(0), F.lit(n_features - 1))
+    drawn = F.transform(every, lambda f: F.struct(uniform(seed, "features", F.col("tree_id"), F.col("node_id"), f).alias("u"), f.alias("f")))
+    return F.transform(F.slice(F.array_sort(drawn), 1, max_features), lambda d: d["f"])
 
 
-def _node_stats(live: DataFrame, labels: list[int], criterion: str) -> DataFrame:
-    """Per node: weighted size, class counts, majority label and impurity."""
-    cols = _count_cols(labels)
-    stats = live.groupBy("tree_id", "node_id").agg(F.expr("sum(weight) AS n_samples"), *_class_sums(labels))
-    nonzero = " + ".join(f"CAST({c} > 0 AS INT)" for c in cols)
-    return stats.selectExpr(
-        "tree_id",
-        "node_id",
-        "n_samples",
-        *cols,
-        f"{_majority_sql(labels, cols)} AS prediction",
-        f"{impurity_sql(cols, 'n_samples', criterion)} AS impurity",
-        f"({nonzero}) AS _classes",
-    )
-
-
-def _feature_subsample(open_nodes: DataFrame, n_features: int, max_features: int, seed: int) -> DataFrame:
-    """``tree_id, node_id, draw, feature``: ``max_features`` distinct features per node."""
-    per = open_nodes.select(
-        "tree_id", "node_id", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))).alias("feature")
-    ).withColumn("_u", uniform(seed, "features", F.col("tree_id"), F.col("node_id"), F.col("feature")))
-    w = Window.partitionBy("tree_id", "node_id").orderBy("_u", "feature")
-    return (
-        per.withColumn("draw", F.row_number().over(w).cast("int"))
-        .where(F.col("draw") <= max_features)
-        .select("tree_id", "node_id", "draw", F.col("feature").cast("int"))
-    )
-
-
-def _value_counts(live: DataFrame, open_nodes: DataFrame, subsample: DataFrame | None, labels: list[int]) -> DataFrame:
-    """Weighted class counts per (tree, node, feature, draw, distinct value)."""
-    rows = live.join(open_nodes.select("tree_id", "node_id"), ["tree_id", "node_id"], "left_semi")
-    exploded = rows.selectExpr(
-        "tree_id", "node_id", "label", "weight", "posexplode(features) AS (feature, value)"
-    ).withColumn("feature", F.col("feature").cast("int"))
-    if subsample is not None:
-        exploded = exploded.join(subsample, ["tree_id", "node_id", "feature"])
-    else:
-        exploded = exploded.withColumn("draw", F.col("feature") + 1)
-    return exploded.groupBy("tree_id", "node_id", "feature", "draw", "value").agg(*_class_sums(labels))
+def _value_counts(live: DataFrame, open_nodes: DataFrame, labels: list[int]) -> DataFrame:
+    """Weighted class counts per (tree, node, tried feature, distinct value)."""
+    rows = live.join(open_nodes.select("tree_id", "node_id", "drawn"), ["tree_id", "node_id"])
+    tried = F.coalesce("drawn", F.sequence(F.lit(0), F.size("features") - 1))
+    values = F.transform(tried, lambda f: F.struct(f.alias("feature"), F.get("features", f).alias("value")))
+    exploded = rows.select("tree_id", "node_id", "label", "weight", F.inline(values))
+    return exploded.groupBy("tree_id", "node_id", "feature", "value").agg(*_class_sums(labels))
 
 
 def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame:
@@ -201,7 +171,7 @@ def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame
     if not ranged:
         over = f"PARTITION BY {g} ORDER BY value"
         return vc.selectExpr(
-            "tree_id", "node_id", "feature", "draw", "value",
+            "tree_id", "node_id", "feature", "value",
             f"lead(value) OVER ({over}) AS next_value",
             *[f"sum({c}) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _left{c}" for c in cols],
         )
@@ -214,7 +184,7 @@ def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame
     ).drop("_bounds")
     inside = f"PARTITION BY {g}, _r ORDER BY value"
     local = ranged_vc.selectExpr(
-        "tree_id", "node_id", "feature", "draw", "value", "_r",
+        "tree_id", "node_id", "feature", "value", "_r",
         f"lead(value) OVER ({inside}) AS _next",
         *[f"sum({c}) OVER ({inside} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _l{c}" for c in cols],
     )
@@ -228,7 +198,7 @@ def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame
         f"lead(_min) OVER ({over}) AS _next_range",
     )
     return local.join(offsets, ["tree_id", "node_id", "feature", "_r"]).selectExpr(
-        "tree_id", "node_id", "feature", "draw", "value",
+        "tree_id", "node_id", "feature", "value",
         "coalesce(_next, _next_range) AS next_value",
         *[f"_l{c} + _o{c} AS _left{c}" for c in cols],
     )
@@ -237,18 +207,18 @@ def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame
 def _scored_candidates(
     live: DataFrame,
     open_nodes: DataFrame,
-    subsample: DataFrame | None,
     labels: list[int],
     criterion: str,
     ranged: bool,
 ) -> DataFrame:
-    """``tree_id, node_id, feature, draw, threshold, n_left, n_right, gain`` for every
-    midpoint between consecutive distinct values of the open nodes.
+    """``tree_id, node_id, feature, threshold, n_left, n_right, gain`` and the left side's
+    class counts for every midpoint between consecutive distinct values of the open nodes.
 
-    ``open_nodes`` holds ``tree_id, node_id, _n, _parent`` and the node's class counts.
+    ``open_nodes`` holds ``tree_id, node_id, _n, _parent``, the node's class counts and
+    the features to try (``drawn``; null for all).
     """
     cols = _count_cols(labels)
-    vc = _value_counts(live, open_nodes, subsample, labels)
+    vc = _value_counts(live, open_nodes, labels)
     run = _running_counts(vc, labels, ranged).where(F.col("next_value").isNotNull())
     c = run.join(open_nodes, ["tree_id", "node_id"])
     n_left = " + ".join(f"_left{k}" for k in cols)
@@ -264,24 +234,23 @@ def _scored_candidates(
         "tree_id",
         "node_id",
         "feature",
-        "draw",
         f"CASE WHEN {mid} >= next_value THEN value ELSE {mid} END AS threshold",
         "CAST(n_left AS BIGINT) AS n_left",
         "CAST(n_right AS BIGINT) AS n_right",
         f"{gain} AS gain",
+        *[f"_left{k}" for k in cols],
     )
 
 
 def _best_splits(scored: DataFrame) -> DataFrame:
-    """Per node: largest gain rounded to 12 places, then first feature tried, then lowest threshold."""
+    """Per node: largest gain rounded to 12 places, then first feature, then lowest threshold."""
+    counts = [c for c in scored.columns if c.startswith("_left")]
     best = (
         scored.where(F.expr(f"round(gain, {GAIN_DECIMALS}) > 0"))
         .groupBy("tree_id", "node_id")
-        .agg(F.expr(f"min(struct(-round(gain, {GAIN_DECIMALS}), draw, threshold, feature, gain)) AS _b"))
-    )
-    return best.selectExpr(
-        "tree_id", "node_id", "_b.feature AS feature", "_b.threshold AS threshold", "_b.gain AS gain"
+        .agg(F.expr(f"min(struct(-round(gain, {GAIN_DECIMALS}), feature, threshold, gain, {', '.join(counts)})) AS _b"))
     )
+    return best.select("tree_id", "node_id", *[f"_b.{c}" for c in ("feature", "threshold", "gain", *counts)])
 
 
 def _single_tree_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
@@ -294,25 +263,89 @@ def _single_tree_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
     )
 
 
-def _open_node_table(spark, stats_rows, labels: list[int]) -> DataFrame:
-    cols = _count_cols(labels)
-    schema = "tree_id int, node_id bigint, _n bigint, _parent double, " + ", ".join(f"{c} bigint" for c in cols)
-    data = [
-        (int(r["tree_id"]), int(r["node_id"]), int(r["n_samples"]), float(r["impurity"]), *[int(r[c]) for c in cols])
-        for r in stats_rows
-    ]
-    return spark.createDataFrame(data, schema)
+@dataclass
+class Node:
+    """A node while its tree grows; ``counts`` are the weighted rows of each class."""
+
+    tree_id: int
+    node_id: int
+    counts: tuple[int, ...]
+    feature: int | None = None
+    threshold: float | None = None
+    gain: float = 0.0
+
+    @property
+    def depth(self) -> int:
+        return self.node_id.bit_length() - 1
+
+    @property
+    def n(self) -> int:
+        return sum(self.counts)
+
+    def impurity(self, criterion: str) -> float:
+        shares = [c / self.n for c in self.counts if c]
+        if criterion == "entropy":
+            return 0.0 - sum(p * math.log2(p) for p in shares)
+        return 1.0 - sum(p * p for p in shares)
+
+    def row(self, labels: list[int], criterion: str) -> tuple:
+        """The node as a row of the node table."""
+        majority = min(zip((-c for c in self.counts), labels))[1]
+        leaf = self.feature is None
+        return (
+            self.tree_id, self.node_id, self.depth, leaf, self.feature, self.threshold, majority, self.n,
+            self.impurity(criterion), self.gain,
+        )
+
+
+def _open_node_table(spark, nodes: list[Node], labels: list[int], criterion: str, drawn: Column | None = None) -> DataFrame:
+    schema = "tree_id int, node_id bigint, _n bigint, _parent double, " + ", ".join(f"{c} bigint" for c in _count_cols(labels))
+    table = spark.createDataFrame([(n.tree_id, n.node_id, n.n, n.impurity(criterion), *n.counts) for n in nodes], schema)
+    table = table.withColumn("drawn", F.lit(None).cast("array<int>") if drawn is None else drawn)
+    return bounded_broadcast(table, MAX_BROADCAST_NODES, len(nodes))
+
 
+def _needs_ranges(nodes: list[Node]) -> bool:
+    return max((n.n for n in nodes), default=0) > MAX_WINDOW_ROWS
 
-def _needs_ranges(stats_rows) -> bool:
-    return max((int(r["n_samples"]) for r in stats_rows), default=0) > MAX_WINDOW_ROWS
+
+def _roots(live: DataFrame, labels: list[int]) -> list[Node]:
+    """The root of every tree of ``live`` with its class counts."""
+    counts = live.groupBy("tree_id").agg(*_class_sums(labels)).orderBy("tree_id").collect()
+    return [Node(r["tree_id"], 1, tuple(int(r[c]) for c in _count_cols(labels))) for r in counts]
+
+
+def _placed(rows: DataFrame, grown: dict[int, list[Node]]) -> DataFrame:
+    """One row per row and tree that drew it: ``tree_id, node_id, label, weight, features``.
+
+    ``grown`` has each tree's nodes so far. Their splits are one row that every task
+    gets, and a row walks down from split to split by position.
+    """
+    trees, depth = [], 0
+    for nodes in (grown.get(t, []) for t in range(max(grown) + 1)):
+        place = {n.node_id: i for i, n in enumerate(nodes)}
+        trees.append([(n.node_id, n.feature, n.threshold, place.get(2 * n.node_id), place.get(2 * n.node_id + 1)) for n in nodes])
+        depth = max([depth, *[n.depth for n in nodes]])
+    if sum(map(len, trees)) > MAX_GROWN_NODES:
+        raise ValueError(f"the trees have over {MAX_GROWN_NODES} nodes, too many to send to every task; limit their depth")
+    split = "array<array<struct<node_id: bigint, feature: int, threshold: double, left: int, right: int>>>"
+    table = rows.sparkSession.createDataFrame([(1, trees)], f"_one int, _trees {split}")
+    drawn = rows.withColumn("_one", F.lit(1)).join(F.broadcast(table), "_one").select("label", "features", "_trees", F.inline("drawn_by"))
+    nodes = F.get("_trees", F.col("tree_id"))
+
+    def step(at: Column, _: Column) -> Column:
+        node = F.get(nodes, at)
+        goes_left = F.get("features", node["feature"]) <= node["threshold"]
+        return F.when(node["feature"].isNull(), at).when(goes_left, node["left"]).otherwise(node["right"])
+
+    at = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step) if depth else F.lit(0)
+    return drawn.select("tree_id", F.get(nodes, at)["node_id"].alias("node_id"), "label", "weight", "features")
 
 
 def _root_candidates(rows: DataFrame, labels: list[int], criterion: str, features: str, label: str) -> DataFrame:
     live = _single_tree_rows(rows, features, label)
-    stats = _node_stats(live, labels, criterion).collect()
-    open_nodes = F.broadcast(_open_node_table(rows.sparkSession, stats, labels))
-    return _scored_candidates(live, open_nodes, None, labels, criterion, _needs_ranges(stats))
+    roots = _roots(live, labels)
+    return _scored_candidates(live, _open_node_table(rows.sparkSession, roots, labels, criterion), labels, criterion, _needs_ranges(roots))
 
 
 CANDIDATE_SCHEMA = "feature int, threshold double, n_left bigint, n_right bigint, gain double"
@@ -369,9 +402,8 @@ def fit_trees(
     given, holds ``tree_id, *keys, weight`` (bootstrap counts); repeats count
     towards node sizes. Without it a single tree 0 with unit weights is grown.
 
-    Per level the driver receives the class counts of the open nodes and the
-    chosen split of each (both bounded by the number of nodes, not by the data);
-    the node table is assembled from them.
+    Per level the driver receives the chosen split of each open node with its class
+    counts, which is bounded by the number of nodes, not by the data.
     """
     params.validate()
     n_features = validate_features(rows, features, label)
@@ -379,75 +411,42 @@ def fit_trees(
     spark = rows.sparkSession
     base = rows.select(*(keys or []), F.col(label).cast("int").alias("label"), F.col(features).alias("features"))
     if weights is None:
-        live = _single_tree_rows(base, "features", "label")
+        once = F.array(F.struct(F.lit(0).alias("tree_id"), F.lit(1).cast("long").alias("weight")))
+        base = base.select("label", "features", once.alias("drawn_by"))
     else:
-        live = weights.join(base, keys).select(
-            F.col("tree_id").cast("int"), F.lit(1).cast("long").alias("node_id"), "label",
-            F.col("weight").cast("long"), "features",
-        )
-    live = checkpoint(live)
-    node_rows = []
-    subsamples = []
-    for depth in range(params.max_depth + 1):
-        stats = _node_stats(live, labels, params.criterion).collect()
-        if not stats:
+        # At most one entry per tree, however large the data.
+        entry = F.struct(F.col("tree_id").cast("int").alias("tree_id"), F.col("weight").cast("long").alias("weight"))
+        base = base.join(weights.groupBy(*keys).agg(F.collect_list(entry).alias("drawn_by")), keys).drop(*keys)
+    base = checkpoint(base)
+    level = _roots(base.select("label", F.inline("drawn_by")), labels)
+    grown = {n.tree_id: [n] for n in level}
+    drawn = None
+    if params.max_features is not None:
+        drawn = _drawn_features(n_features, min(params.max_features, n_features), params.seed)
+    searched = []
+    for _ in range(params.max_depth):
+        level = [n for n in level if n.n >= params.min_samples_split and sum(map(bool, n.counts)) > 1]
+        if not level:
             break
-        splittable = [
-            r for r in stats
-            if depth < params.max_depth and r["n_samples"] >= params.min_samples_split and r["_classes"] > 1
-        ]
-        chosen = {}
-        if splittable:
-            open_nodes = bounded_broadcast(
-                _open_node_table(spark, splittable, labels), MAX_BROADCAST_NODES, len(splittable)
-            )
-            subsample = None
-            if params.max_features is not None:
-                subsample = checkpoint(
-                    _feature_subsample(
-                        open_nodes.select("tree_id", "node_id"), n_features,
-                        min(params.max_features, n_features), params.seed,
-                    )
-                )
-                subsamples.append(subsample)
-            scored = _scored_candidates(
-                live, open_nodes, subsample, labels, params.criterion, _needs_ranges(splittable)
-            )
-            for r in _best_splits(scored).collect():
-                chosen[(int(r["tree_id"]), int(r["node_id"]))] = r
-        for r in stats:
-            b = chosen.get((int(r["tree_id"]), int(r["node_id"])))
-            node_rows.append(
-                (
-                    int(r["tree_id"]), int(r["node_id"]), depth, b is None,
-                    None if b is None else int(b["feature"]), None if b is None else float(b["threshold"]),
-                    int(r["prediction"]), int(r["n_samples"]), float(r["impurity"]),
-                    0.0 if b is None else float(b["gain"]),
-                )
-            )
-        if not chosen:
-            break
-        splits = bounded_broadcast(
-            spark.createDataFrame(
-                [(k[0], k[1], int(b["feature"]), float(b["threshold"])) for k, b in chosen.items()],
-                "tree_id int, node_id bigint, feature int, threshold double",
-            ),
-            MAX_BROADCAST_NODES,
-            len(chosen),
-        )
-        child = "2 * node_id + CASE WHEN element_at(features, feature + 1) <= threshold THEN 0 ELSE 1 END"
-        live = checkpoint(
-            live.join(splits, ["tree_id", "node_id"]).selectExpr(
-                "tree_id", f"CAST({child} AS BIGINT) AS node_id", "label", "weight", "features"
-            )
-        )
-    nodes = spark.createDataFrame(node_rows, NODE_SCHEMA)
-    sub = None
-    if subsamples:
-        sub = subsamples[0]
-        for part in subsamples[1:]:
-            sub = sub.unionByName(part)
-    return FittedTrees(nodes, sub, n_features, labels)
+        searched += [(n.tree_id, n.node_id) for n in level]
+        open_nodes = _open_node_table(spark, level, labels, params.criterion, drawn)
+        scored = _scored_candidates(_placed(base, grown), open_nodes, labels, params.criterion, _needs_ranges(level))
+        parents = {(n.tree_id, n.node_id): n for n in level}
+        level = []
+        for best in sorted(_best_splits(scored).collect()):
+            node = parents[best["tree_id"], best["node_id"]]
+            node.feature, node.threshold, node.gain = best["feature"], best["threshold"], best["gain"]
+            left = tuple(int(best[f"_left{c}"]) for c in _count_cols(labels))
+            right = tuple(n - k for n, k in zip(node.counts, left, strict=True))
+            level += [Node(node.tree_id, 2 * node.node_id + i, counts) for i, counts in enumerate((left, right))]
+        for node in level:
+            grown[node.tree_id].append(node)
+    nodes = spark.createDataFrame([n.row(labels, params.criterion) for t in grown.values() for n in t], NODE_SCHEMA)
+    subsample = None
+    if drawn is not None:
+        tried = spark.createDataFrame(searched, "tree_id int, node_id bigint").select("tree_id", "node_id", F.posexplode(drawn).alias("draw", "feature"))
+        subsample = tried.withColumn("draw", F.col("draw") + 1)
+    return FittedTrees(nodes, subsample, n_features, labels)
 
 
 def route(rows: DataFrame, nodes: DataFrame, features: str = "features") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from actspark import CHANNELS, SERIES_KEYS
 from actspark.operators.labels import code_names, with_labels
+from actspark.session import checkpoint
 
 
 def missing_reading(*cols: str):
@@ -59,6 +60,16 @@ class WindowCut:
     window_size: int
     offset: int
 
+    def rejects(self) -> DataFrame:
+        """Known series without a window: ``reason``, samples counted (up to the window's end) and missing readings in the window."""
+        short = F.col("_n_head") < self.offset + self.window_size
+        return self.status.where(short | (F.col("_n_missing") > 0)).select(
+            *SERIES_KEYS,
+            F.when(short, "too_short").otherwise("missing_reading").alias("reason"),
+            F.col("_n_head").alias("n_samples"),
+            F.col("_n_missing").alias("n_missing"),
+        )
+
 
 def cut_windows(
     samples: DataFrame,
@@ -67,7 +78,9 @@ def cut_windows(
     offset: int = 100,
     splits=None,
     activities=None,
+    materialise: bool = False,
 ) -> WindowCut:
+    """Cut each series once; with ``materialise``, windows and rejects then read the samples only once."""
     if window_size < 1 or offset < 0:
         raise ValueError("window_size must be positive and offset non-negative")
     need = offset + window_size
@@ -78,10 +91,12 @@ def cut_windows(
     in_window = F.col("_rk") > offset
     status = head.groupBy(*SERIES_KEYS, "label").agg(
         F.max("_rk").alias("_n_head"),
-        F.max(F.when(in_window & missing_reading(*CHANNELS), 1).otherwise(0)).alias("_bad"),
+        F.count_if(in_window & missing_reading(*CHANNELS)).alias("_n_missing"),
         F.array_sort(F.collect_list(F.when(in_window, F.struct("_rk", *CHANNELS)))).alias("_w"),
     )
-    windows = status.where((F.col("_n_head") == need) & (F.col("_bad") == 0)).select(
+    if materialise:
+        status = checkpoint(status)
+    windows = status.where((F.col("_n_head") == need) & (F.col("_n_missing") == 0)).select(
         *SERIES_KEYS,
         "label",
         *[F.transform("_w", _field(c)).alias(c) for c in CHANNELS],
@@ -110,12 +125,12 @@ def window_rejects(
     )
     known = code_names(codes).select("activity").withColumn("_known", F.lit(True))
     joined = counts.join(known, "activity", "left").join(
-        cut.status.select(*SERIES_KEYS, "_bad"), SERIES_KEYS, "left"
+        cut.status.select(*SERIES_KEYS, "_n_missing"), SERIES_KEYS, "left"
     )
     reason = (
         F.when(F.col("_known").isNull(), "unknown_activity")
         .when(F.col("n_samples") < need, "too_short")
-        .when(F.col("_bad") == 1, "missing_reading")
+        .when(F.col("_n_missing") > 0, "missing_reading")
     )
     return (
         joined.withColumn("reason", reason)

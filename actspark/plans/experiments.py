@@ -342,6 +342,50 @@ def depth_sweep(spark: SparkSession, data_dir: str, depths=range(2, 16)) -> Data
     return parts[0].unionByName(parts[1]).where(F.col("max_depth").isin(depths))
 
 
+RESULT_MODELS = ("tree", "tree_augmented", "forest")
+
+
+def results_table(spark: SparkSession, data_dir: str, n_trees: int = 100, seed: int = 42) -> DataFrame:
+    """Tree, tree with augmentation and forest, fitted on split Train and scored on split Test.
+
+    All models score the same unaugmented windows. Features are scaled by the rows a
+    model is fitted on. Writes a report and a confusion table per model.
+    """
+    t = Tables(spark, data_dir)
+    codes = t.activity_codes()
+    windows = labelled_windows(t.session_samples(), codes, 500, 100)
+    s = RunSettings(seed=seed)
+    copies = AUG.augment_dataset(
+        windows.where(F.col("split") == "Train"), s.n_copies, s.jitter_sigma, s.scaling_sigma, s.warp_sigma, seed, s.window_size
+    )
+    augmented = checkpoint(_features(copies, "all"))
+    originals = augmented.where(F.col("copy") == 0)
+    test = checkpoint(_features(windows.where(F.col("split") == "Test").withColumn("copy", F.lit(0)), "all"))
+    scored, sizes = [], []
+    for name in RESULT_MODELS:
+        rows = augmented if name == "tree_augmented" else originals
+        scaler = checkpoint(SC.fit_scaler(rows))
+        train = checkpoint(SC.apply_scaler(rows, scaler, "features", "features"))
+        held = SC.apply_scaler(test, scaler, "features", "features")
+        if name == "forest":
+            fitted = FO.fit_forest(train, ROW_KEYS, n_trees, s.criterion, s.max_depth, s.min_samples_split, "sqrt", True, seed)
+            votes = FO.forest_votes(held, fitted.nodes, n_trees, fitted.n_features, ROW_KEYS)
+            predicted = test.select(*ROW_KEYS, "label").join(votes, ROW_KEYS)
+        else:
+            fitted = TR.fit_trees(train, TR.TreeParams(s.criterion, s.max_depth, s.min_samples_split, None, seed))
+            predicted = TR.predict_tree(held, fitted.nodes, fitted.n_features)
+        scored.append(predicted.select(F.lit(name).alias("model"), "label", "prediction"))
+        sizes.append((name, train.count()))
+    pairs = checkpoint(scored[0].unionByName(scored[1]).unionByName(scored[2]))
+    key = ("model",)
+    tables = {"report": M.classification_report(pairs, codes, key), "confusion": M.confusion_matrix(pairs, keys=key)}
+    for table, rows in tables.items():
+        rows.write.mode("overwrite").partitionBy("model").parquet(f"{_runs_dir(spark, data_dir)}/results_table/{table}")
+    scores = M.accuracy(pairs, key).withColumnRenamed("n", "n_test").join(M.averaged_scores(pairs, "macro", key), "model")
+    fitted_on = spark.createDataFrame(sizes, "model string, n_train bigint")
+    return fitted_on.join(scores, "model").select("model", "n_train", "n_test", "accuracy", "precision", "recall", "f1")
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own entropy tree against MLlib's Gini tree on scaled statistical features."""
     roles = _pooled_roles(spark, data_dir)

@@ -31,8 +31,18 @@ def load_windows(spark: SparkSession, data_dir: str, splits=None, sessions: bool
 
 
 def windowed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One labelled 500-reading window (after skipping 100) per complete series."""
-    return load_windows(spark, data_dir).select(*WINDOW_COLUMNS)
+    """One labelled 500-reading window (after skipping 100) per complete series.
+
+    Series too short or with a missing reading go to the table ``rejects_path`` names.
+    """
+    t = Tables(spark, data_dir)
+    cut = WIN.cut_windows(t.samples(), t.activity_codes(), WINDOW_SIZE, WINDOW_OFFSET, materialise=True)
+    cut.rejects().write.mode("overwrite").parquet(rejects_path(spark, data_dir))
+    return cut.windows.select(*WINDOW_COLUMNS)
+
+
+def rejects_path(spark: SparkSession, data_dir: str) -> str:
+    return table_path(spark, "windows", source_tag(data_dir), "rejects")
 
 
 def window_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,6 @@ def windows_of_files(
     ``missing_channel``, ``too_short`` or ``missing_reading``. Files of unknown activities are ignored."""
     samples, lacking = read_series_files(spark, folder)
     head = samples.where(F.col("row_no") <= offset + window_size).withColumn("sample_id", F.col("row_no"))
-    cut = cut_windows(head, codes, window_size, offset)
-    short = F.col("_n_head") < offset + window_size
-    skipped = cut.status.where(short | (F.col("_bad") == 1)).select(
-        *SERIES_KEYS, F.when(short, "too_short").otherwise("missing_reading").alias("reason")
-    )
+    cut = cut_windows(head, codes, window_size, offset, materialise=True)
     known = lacking.join(codes.select(F.col("name").alias("activity")), "activity", "left_semi")
-    return cut.windows, skipped.unionByName(known.withColumn("reason", F.lit("missing_channel")))
+    return cut.windows, cut.rejects().select(*SERIES_KEYS, "reason").unionByName(known.withColumn("reason", F.lit("missing_channel")))

@@ -80,3 +80,33 @@ def test_compare_models_rows(spark, built_dir):
     assert len(own) == 1 and len(library) == 1
     assert own[0]["n_test"] == library[0]["n_test"] > 0
     assert 1 <= own[0]["depth"] <= 5 and own[0]["n_leaves"] >= 2
+
+
+def test_results_table_laws(spark, built_dir):
+    table = experiments.results_table(spark, built_dir, n_trees=5).toPandas().set_index("model")
+    split = windows.load_windows(spark, built_dir, sessions=True).groupBy("split").count().collect()
+    sizes = {r["split"]: r["count"] for r in split}
+    assert (table.n_test == sizes["Test"]).all()
+    assert table.n_train.to_dict() == {"tree": sizes["Train"], "tree_augmented": 3 * sizes["Train"], "forest": sizes["Train"]}
+    assert table[["accuracy", "precision", "recall", "f1"]].stack().between(0, 1).all()
+    assert table.accuracy["tree"] > 1 / 3
+    confusion = spark.read.parquet(f"{experiments._runs_dir(spark, built_dir)}/results_table/confusion")
+    assert {r["s"] for r in confusion.groupBy("model").agg({"n": "sum"}).toDF("model", "s").collect()} == {sizes["Test"]}
+
+
+def test_configured_runs_and_their_rerun(spark, built_dir, monkeypatch):
+    first = {r["run_id"]: r for r in experiments.train_from_configs(spark, built_dir).collect()}
+    faults = {r["run_id"] for r in experiments.validate_run_configs(spark, built_dir).where("not valid").collect()}
+    assert len(first) == 10 and faults == {k for k, r in first.items() if r["status"] == "rejected"}
+    assert {k for k, r in first.items() if r["status"] == "ok"} == {1, 2}
+    assert all(r["n_test"] > 0 and 1 / 6 < r["accuracy"] <= 1 for r in first.values() if r["status"] == "ok")
+    monkeypatch.setattr(experiments, "run_training", None)  # a finished run must not be trained again
+    assert {r["run_id"]: r for r in experiments.train_from_configs(spark, built_dir).collect()} == first
+
+
+def test_windowed_dataset_writes_its_rejects(spark, built_dir):
+    assert windows.windowed_dataset(spark, built_dir).count() == 20
+    written = {r["subject"]: r for r in spark.read.parquet(windows.rejects_path(spark, built_dir)).collect()}
+    assert (written[41]["reason"], written[41]["n_samples"]) == ("too_short", 599)
+    assert (written[42]["reason"], written[42]["n_missing"]) == ("missing_reading", 1)
+    assert set(written) == {41, 42}

@@ -2,12 +2,13 @@
 
 import numpy as np
 import pandas as pd
-from support import activity_codes, built_samples
+import pytest
+from support import ACTIVITIES, _series, activity_codes, built_samples, save
 
 from actspark import CHANNELS, SERIES_KEYS
 from actspark.operators import scaling
 from actspark.operators.windows import windows_of_bouts, windows_of_frames, windowed_dataset
-from actspark.plans import windows
+from actspark.plans import sessions, windows
 from actspark.sources.tables import Tables
 
 
@@ -64,3 +65,34 @@ def test_noisy_replicates_stay_near_their_exemplar(spark, built_dir):
         spread = 0.05 / np.sqrt(500)
         assert np.abs(means - exemplar.loc[activity].to_numpy()).max() < 6 * spread
         assert means.std(0).min() > spread / 3
+
+
+@pytest.fixture(scope="module")
+def session_dir(tmp_path_factory):
+    """Made-up sessions of three activities, each with two bouts long enough for two windows."""
+    rng, parts = np.random.default_rng(9), []
+    for number in range(18):
+        label = (1, 2, 4)[number % 3]
+        split = "Test" if number >= 12 else "Train"
+        parts.append(_series(rng, 1 + 2500 * number, split, ACTIVITIES[label - 1], 50 + number // 3, label, 2400, 7200.0 * number))
+    path = str(tmp_path_factory.mktemp("sessions"))
+    save(pd.concat(parts), f"{path}/session_samples.parquet")
+    save(activity_codes(), f"{path}/activity_codes.parquet")
+    return path
+
+
+def test_subjects_are_held_out_whole(spark, session_dir):
+    folds = sessions.cross_subject_validation(spark, session_dir).toPandas().sort_values("fold")
+    assert list(folds.fold) == [1, 2, 3, 4, 5] and list(folds.n_subjects) == [2, 1, 1, 1, 1]
+    assert folds.n_test.sum() == 18 * 4 and (folds.n_train + folds.n_test == 18 * 4).all()
+    assert folds.accuracy.mean() > 0.6 and folds.macro_f1.between(0, 1).all()
+
+
+def test_diary_covers_all_test_windows(spark, session_dir):
+    diary = sessions.activity_diary(spark, session_dir).toPandas()
+    assert diary.n_windows.sum() == 6 * 4
+    assert (diary.started_at < diary.ended_at).all()
+    assert diary.activity.eq(diary.label.map(dict(activity_codes().itertuples(index=False, name=None)))).all()
+    again = sessions.activity_diary(spark, session_dir).toPandas()
+    order = ["subject", "started_at"]
+    assert diary.sort_values(order).reset_index(drop=True).equals(again.sort_values(order).reset_index(drop=True))

@@ -51,8 +51,11 @@ def _impurity(counts, criterion):
     return -sum(p * math.log2(p) for p in ps) if criterion == "entropy" else 1 - sum(p * p for p in ps)
 
 
-def brute_tree(X, y, max_depth, min_split, criterion):
-    """Reference grower: every midpoint of every feature, rescanning the node each time."""
+def brute_tree(X, y, max_depth, min_split, criterion, tried=None):
+    """Reference grower: every midpoint of every feature, rescanning the node each time.
+
+    ``tried`` maps nodes to the features to look at; without it, all are.
+    """
     labels = sorted(set(y))
     out = {}
 
@@ -63,7 +66,7 @@ def brute_tree(X, y, max_depth, min_split, criterion):
         parent = _impurity(counts, criterion)
         best = None
         if depth < max_depth and len(idx) >= min_split and len(set(ys)) > 1:
-            for f in range(len(X[0])):
+            for f in sorted(tried[node]) if tried else range(len(X[0])):
                 vals = sorted({X[i][f] for i in idx})
                 for a, b in zip(vals, vals[1:]):
                     thr = (a + b) / 2
@@ -190,6 +193,29 @@ def test_bootstrap_and_subsample_laws(spark, random_set):
             assert nodes[(t, 2 * n)] + nodes[(t, 2 * n + 1)] == size
 
 
+def test_forest_matches_brute_force(spark, random_set):
+    X, y = random_set
+    rows = keyed(spark, X, y)
+    fitted = FO.fit_forest(rows, SERIES_KEYS, 5, "entropy", 4, 2, "sqrt", True, 3)
+    drawn = fitted.subsample.collect()
+    weights = bootstrap_weights(rows.select(*SERIES_KEYS), 5, 3, SERIES_KEYS).collect()
+    nodes = fitted.nodes.collect()
+    for tree in range(5):
+        picked = [r["subject"] for r in weights if r["tree_id"] == tree for _ in range(r["weight"])]
+        tried = {r["node_id"]: {d["feature"] for d in drawn if (d["tree_id"], d["node_id"]) == (tree, r["node_id"])} for r in drawn}
+        expected = brute_tree([X[i] for i in picked], [y[i] for i in picked], 4, 2, "entropy", tried)
+        got = {r["node_id"]: (r["is_leaf"], r["feature"], r["threshold"], r["prediction"], r["n_samples"]) for r in nodes if r["tree_id"] == tree}
+        assert got == expected
+
+
+def test_equal_features_give_way_to_the_first_drawn_by_position(spark, random_set):
+    X, y = random_set
+    fitted = FO.fit_forest(keyed(spark, [[x[0]] * 6 for x in X], y), SERIES_KEYS, 12, "entropy", 1, 2, 3, True, 3)
+    first = {r["tree_id"]: r["f"] for r in fitted.subsample.groupBy("tree_id").agg(F.min("feature").alias("f")).collect()}
+    roots = fitted.nodes.where("node_id = 1 and not is_leaf").collect()
+    assert len(roots) == 12 and all(r["feature"] == first[r["tree_id"]] for r in roots)
+
+
 def test_hard_vote_smallest_label_wins_ties(spark):
     leaves = spark.createDataFrame(
         [(t, 1, 0, True, None, None, p, 1, 0.0, 0.0) for t, p in enumerate([3, 3, 1, 1, 2])], TR.NODE_SCHEMA
