@@ -21,8 +21,9 @@ from actspark.llm.components import connected_components
 from actspark.session import checkpoint
 
 SAMPLE_ROWS = 20_000  # vectors that the rotations are fitted on
-KEY_BITS = 12  # bits of a table's key
-TABLES = 24  # at a cosine of 0.93 two vectors share a key in one of them with probability 0.997
+KEY_BITS = 12  # bits of a table's key, at most
+TABLES = 24
+MISSED = 0.005  # greatest chance that two vectors at the threshold share no key
 STEPS = 20  # of the alternation between codes and rotation
 BLOCK = 1024  # vectors of a bucket that are compared at once
 
@@ -54,14 +55,32 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _keys(vectors: np.ndarray, mean: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-    """Key of each vector in each table."""
-    bits = (vectors - mean) @ rotations >= 0
-    return bits.reshape(len(vectors), -1, KEY_BITS) @ (1 << np.arange(KEY_BITS))
+class Coder:
+    """Keys for vectors of one length.
+
+    The more a sample leans one way, the further apart two close vectors lie once the
+    mean is taken off, so the less bits a key may have to be shared often enough.
+    """
+
+    def __init__(self, sample: np.ndarray, threshold: float):
+        self.mean, rotations = fit_rotations(sample, KEY_BITS * TABLES)
+        spread = max(np.quantile(np.square(sample - self.mean).sum(1), 0.1), 1e-9)
+        same_bit = 1 - np.arccos(np.clip(1 - (1 - threshold) / spread, -1, 1)) / np.pi
+        wanted = 1 - MISSED ** (1 / TABLES)  # chance of a shared key in one table
+        self.bits = int(np.clip(np.log(wanted) / np.log(np.clip(same_bit, 1e-9, 1 - 1e-9)), 1, KEY_BITS))
+        self.rotations = rotations[:, : self.bits * TABLES]
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """Key of each vector in each table."""
+        bits = (vectors - self.mean) @ self.rotations >= 0
+        return bits.reshape(len(vectors), TABLES, self.bits) @ (1 << np.arange(self.bits))
 
 
 def _directions(column: pd.Series) -> np.ndarray:
-    vectors = np.stack(column.to_numpy()).astype(np.float64)
+    """Vectors of length 1, one row each; shorter ones end in zeros."""
+    lengths = column.map(len).to_numpy()
+    vectors = np.zeros((len(column), lengths.max()))
+    vectors[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(column.to_numpy())
     vectors /= np.abs(vectors).max(1, keepdims=True)  # keeps squares of extreme components in range
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -114,13 +133,10 @@ def _link_blocks(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[p
         yield _linked(rest, threshold)
 
 
-def _fit(distinct: DataFrame) -> tuple[int, np.ndarray, np.ndarray] | None:
-    sample = distinct.orderBy(F.xxhash64("embedding"), "node").limit(SAMPLE_ROWS).select("embedding").toPandas()
-    if sample.empty:
-        return None
-    sizes = sample["embedding"].map(len)
-    size = int(sizes.mode()[0])
-    return size, *fit_rotations(_directions(sample["embedding"][sizes == size]), KEY_BITS * TABLES)
+def _fit(distinct: DataFrame, threshold: float) -> dict[int, Coder]:
+    """A coder for each length of vectors in a bounded sample."""
+    sample = distinct.orderBy(F.xxhash64("embedding"), "node").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    return {size: Coder(_directions(part), threshold) for size, part in sample.groupby(sample.map(len))}
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float) -> DataFrame:
@@ -129,26 +145,27 @@ def link_embeddings(embeddings: DataFrame, threshold: float) -> DataFrame:
     ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Returns per row
     ``vec_id``, ``n_links`` (other vectors linked to it), ``component_id`` (smallest
     ``vec_id`` it can reach, itself included) and ``kept`` (whether that is its own).
-    Vectors without a label or a direction, and those that differ in length from most,
-    link with nothing. Equal vectors are compared once and counted as often as they occur.
+    Vectors without a label or a direction link with nothing, and no vector links with
+    one of another length. Equal vectors are compared once and counted as often as they occur.
     """
     vectors = embeddings.select("vec_id", "embedding", "label")
     distinct = vectors.where(F.col("label").isNotNull() & usable(F.col("embedding")))
     distinct = checkpoint(distinct.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    fitted = _fit(distinct)
-    if fitted is None:
-        alone = F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-        return vectors.select("vec_id", *alone)
-    size, mean, rotations = fitted
+    coders = distinct.sparkSession.sparkContext.broadcast(_fit(distinct, threshold))
 
     @F.pandas_udf("array<int>")
     def table_keys(column: pd.Series) -> pd.Series:
-        return pd.Series([*_keys(_directions(column), mean, rotations).astype(np.int32)])
-
-    distinct = distinct.where(F.size("embedding") == size)
-    coded = checkpoint(distinct.withColumn("keys", table_keys("embedding")))
-    bucket = ["label", "table", "key"]
-    filled = coded.select("label", F.posexplode("keys").alias("table", "key")).groupBy(*bucket).count().where("count > 1")
+        keys = pd.Series([None] * len(column), column.index, dtype=object)
+        for size, part in column.groupby(column.map(len)):
+            vectors = _directions(part)
+            # A length so rare that the sample missed it gets one key per table for all its vectors.
+            found = coders.value[size].keys(vectors) if size in coders.value else np.zeros((len(part), TABLES))
+            keys[part.index] = [*found.astype(np.int32)]
+        return keys
+
+    coded = checkpoint(distinct.withColumn("keys", table_keys("embedding")).withColumn("size", F.size("embedding")))
+    bucket = ["label", "size", "table", "key"]
+    filled = coded.select("label", "size", F.posexplode("keys").alias("table", "key")).groupBy(*bucket).count().where("count > 1")
     rows = coded.select("*", F.posexplode("keys").alias("table", "key")).join(filled, bucket)
     # A bucket of several blocks compares every block with itself and with each other one.
     rows = rows.withColumn("parts", F.ceil(F.col("count") / BLOCK).cast("int"))

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source offers its documents in a shuffled order, up to ``MAX_REPEATS`` times
-over. A document is due at its virtual finish time: the words its source has given
-by then, divided by the source's target. Taking documents in order of that time
+over. A document is due when its middle word is: at the words its source has given by
+then, divided by the source's target. Taking documents in order of that time
 until the budget is spent gives every source its share at any moment.
 """
 
@@ -109,7 +109,8 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float], key: str = "
 
     Rows that repeat key and text all enter as often as they do on average.
     """
-    copies = mix(documents, weights, key).groupBy("order").agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
-    keyed = documents.withColumn("_order", F.xxhash64(key, "text"))
-    taken = keyed.join(copies.withColumnRenamed("order", "_order"), "_order").where(F.col("_copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    copies = mix(documents, weights, key).groupBy("order").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+    # The row travels as one column, so its own columns may have any names.
+    rows = documents.select(F.xxhash64(key, "text").alias("order"), F.struct("*").alias("row"))
+    taken = rows.join(copies, "order").where(F.col("copies") > 0)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -41,16 +41,16 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], new_we
     neighbouring slots. Null keys are records like any other; columns named like
     those added are replaced. Columns must be comparable, so keep long payloads out.
     """
-    columns = [c for c in records.columns if c not in ("shard", "slot", "grown_shard")]
-    counted = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    placed = counted.withColumn("shard", shard_of(F.col(key), weights))
+    # The row travels as one column, so its own columns may have any names.
+    row = F.struct(*[F.col(c) for c in records.columns if c not in ("shard", "slot", "grown_shard")])
+    counted = records.select(row.alias("row")).groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    added = [shard_of(F.col("row")[key], weights).alias("shard"), F.xxhash64("row").alias("order")]
     if new_weight is not None:
-        placed = placed.withColumn("grown_shard", shard_of(F.col(key), [*weights, new_weight]))
-    placed = placed.withColumn("_order", F.xxhash64(*columns))
-    numbered = exclusive_prefix(
-        placed, ["shard"], ["_order", *columns], F.shiftright("_order", 64 - RANGES), "_first", F.col("_copies")
-    )
-    runs = numbered.withColumn("_run", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {RUN})")))
-    last = F.least(F.col("_copies"), (F.col("_run") + 1) * RUN) - 1
-    slots = runs.withColumn("_copy", F.explode(F.sequence(F.col("_run") * RUN, last)))
-    return slots.withColumn("slot", F.col("_first") + F.col("_copy")).drop("_copies", "_order", "_first", "_run", "_copy")
+        added.append(shard_of(F.col("row")[key], [*weights, new_weight]).alias("grown_shard"))
+    placed = counted.select("*", *added)
+    numbered = exclusive_prefix(placed, ["shard"], ["order", "row"], F.shiftright("order", 64 - RANGES), "first", F.col("copies"))
+    runs = numbered.withColumn("run", F.explode(F.expr(f"sequence(0L, (copies - 1) div {RUN})")))
+    last = F.least(F.col("copies"), (F.col("run") + 1) * RUN) - 1
+    slots = runs.withColumn("copy", F.explode(F.sequence(F.col("run") * RUN, last)))
+    grown = [] if new_weight is None else ["grown_shard"]
+    return slots.select("row.*", "shard", *grown, (F.col("first") + F.col("copy")).alias("slot"))

@@ -118,3 +118,10 @@ def test_pipeline(spark, labelled, make_documents, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*columns, "ids"]
     assert {r["doc_id"] for r in result.collect()} == seen["mix"]
+
+
+def test_repeated_rows_keep_the_training_bound(make_documents, spark):
+    docs = make_documents([f"text {i % 7}" for i in range(3000)]).withColumn("doc_id", F.when(F.col("doc_id") < 2000, 3).otherwise(F.col("doc_id")))
+    labels = spark.range(3000).selectExpr("id doc_id", "int(id % 2) quality")
+    taken = training_texts(docs, labels.union(labels), "quality", 200).groupBy("label").count().collect()
+    assert taken and all(r["count"] <= 200 for r in taken)

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from actspark.llm import mixing, rendezvous
 
 
@@ -65,3 +67,14 @@ def test_mix_of_odd_rows_keeps_columns(odd_documents, no_documents):
     taken = Counter(r["doc_id"] for r in mixed.collect())
     assert taken == Counter({r["doc_id"]: r["copies"] for r in rows if r["copies"]})
     assert mixing.mixed_documents(no_documents, (1, 2, 3)).count() == 0
+
+
+def test_columns_with_any_names(spark, odd_documents):
+    """Extra columns named like the operators' own come through unchanged."""
+    names = ["order", "copies", "copy", "first", "run", "row", "_pb", "tick", "size"]
+    docs = odd_documents.select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    placed = rendezvous.assign_shards(docs, "doc_id", [1.0, 2.0], 1.0)
+    mixed = mixing.mixed_documents(docs, (1, 2, 3))
+    assert placed.count() == docs.count() and mixed.columns == docs.columns
+    for rows in (placed, mixed):
+        assert all(r[n] == f"own {n}" for r in rows.collect() for n in names)
