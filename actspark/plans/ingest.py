@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from actspark.operators import explore as EX
+from actspark.operators import recordings
 from actspark.session import source_tag, table_path
 from actspark.sources import frames as FR
 from actspark.sources import samples as SM
@@ -123,3 +124,8 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_subject_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct-count estimates and the heaviest subject per activity."""
     return EX.approx_subject_activity_counts(Tables(spark, data_dir).samples())
+
+
+def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight exact statistics of every whole series and channel."""
+    return recordings.series_statistics(Tables(spark, data_dir).samples())

@@ -38,6 +38,7 @@ CASES = [
     (ingest.sample_quality, "sample_quality"),
     (ingest.class_counts, "class_counts"),
     (ingest.bout_sessions, "bout_sessions"),
+    (ingest.series_statistics, "series_statistics"),
     (evaluation.accuracy, "run_accuracy"),
     (evaluation.confusion_matrix, "run_confusion"),
     (evaluation.precision, "run_precision"),
