@@ -62,10 +62,11 @@ class TrieLevel:
             page = slice(start, start + self.PAGE)
             above = (contexts[page] - contexts[start]).astype(np.uint64)
             self._add((above << np.uint64(32)) | successors[page].astype(np.uint64))
-        self.codes_at = self.file.tell()
+        codes_at = self.file.tell()
         self.file.write(codes.tobytes() + b"\0")
         self.file.flush()
         self.map = np.memmap(self.file, np.uint8, "r")
+        self.codes = self.map[codes_at : codes_at + codes.nbytes].view("<u2")
 
     def _add(self, values: np.ndarray) -> None:
         n, low_bits, low, high = pack(values)
@@ -77,14 +78,23 @@ class TrieLevel:
         return unpack(n, low_bits, self.map[at : at + low], self.map[at + low : at + low + high])
 
     def find(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """Code of each successor after its context, 0 if absent.
+        """Code of each successor after its context, 0 if absent."""
+        return self.codes_at(self.locate(contexts, successors))
+
+    def codes_at(self, places: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(places), np.uint16)
+        found[places >= 0] = self.codes[places[places >= 0]]
+        return found
+
+    def locate(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """Place of each successor after its context, -1 if absent; it is the successor's number as a context of the next level.
 
         A search is confined to the stretch between its context's pointers; the page
         by page reading serves all searches that end there together.
         """
         pointers = self._read(0).astype(np.int64)
         low, high = pointers[contexts], pointers[contexts + 1]
-        found = np.zeros(len(contexts), np.uint16)
+        found = np.full(len(contexts), -1)
         order = np.argsort(low, kind="stable")
         starts, ends = low[order], np.maximum.accumulate(high[order]) if len(order) else high
         for part in range(1, len(self.parts)):
@@ -98,8 +108,7 @@ class TrieLevel:
             wanted = ((contexts[here] - base).astype(np.uint64) << np.uint64(32)) | successors[here].astype(np.uint64)
             at = np.minimum(np.searchsorted(page, wanted), len(page) - 1)
             hit = page[at] == wanted
-            codes_at = self.codes_at + 2 * first
-            found[here[hit]] = self.map[codes_at : codes_at + 2 * len(page)].view("<u2")[at[hit]]
+            found[here[hit]] = first + at[hit]
         return found
 
 

@@ -1,4 +1,4 @@
-"""Word-pair language model over all documents, and the documents' scores under it.
+"""Language model of words, pairs and triples over all documents, and the documents' scores under it.
 
 The model is spread over shards by the hash of a pair's first word; the pairs that a
 common word begins are spread over several, by the hash of the second word. Documents are
@@ -6,10 +6,13 @@ taken in blocks. Each block asks every shard once for its distinct words and pai
 and says how often it has them in training documents; the shard adds up what all
 blocks say, builds its part of the trie, and answers each block. So neither the model
 nor a common word ever has to fit one machine, and repeated words travel once a block.
+Triples are kept with the pair that begins them: the pair's place in its trie level is
+the context under which the next level lists third words.
 
-A pair's probability is its discounted frequency after the first word plus the
-discounted rest times the second word's own probability, which is discounted too in
-favour of words not seen in training.
+A word's probability after two others is its discounted frequency there plus the
+discounted rest times its probability after the nearer one alone. That is made up alike
+from the word's own probability, which is discounted too in favour of words not seen in
+training. A text's first word has only the text's start before it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,16 @@ class Block:
         before = np.roll(self.tokens, 1).astype(np.uint64)
         return np.unique((before << np.uint64(32)) | self.tokens.astype(np.uint64), return_inverse=True)
 
+    def triples(self, pair_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct triples (pair times 2**32 plus third word), each one's place among them, and the tokens that end one.
+
+        ``pair_of`` is each token's pair. All tokens but a text's first end a triple.
+        """
+        inner = self.text == np.roll(self.text, 1)
+        inner[:1] = False
+        before = np.roll(pair_of, 1)[inner].astype(np.uint64)
+        return *np.unique((before << np.uint64(32)) | self.tokens[inner].astype(np.uint64), return_inverse=True), inner
+
 
 def read_block(texts: pa.Array) -> Block:
     """Lower-case A to Z and split at ASCII white space; null reads as empty."""
@@ -93,6 +107,15 @@ def count_words(documents: DataFrame) -> tuple[tuple[int, int, int, int], dict[i
     return tuple(totals), {word % 2**64: parts for word, parts in common}
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Counts and codes repeat a lot, so they travel compressed."""
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
+
+
 def _discount(once: int, twice: int) -> float:
     """What is taken off every count, by how many counts are one and two; between 0 and 1."""
     return (once + 1) / (once + 2 * twice + 2)
@@ -136,12 +159,22 @@ class Shards:
         return words[w], word_shards[w], p, pair_shards[p]
 
 
+def by_pair(triples: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order in which triples follow their pairs, and how many each pair, in ``order``, begins."""
+    pair = (triples >> np.uint64(32)).astype(np.int64)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return np.argsort(rank[pair], kind="stable"), np.bincount(pair, minlength=len(order))[order].astype(np.uint32)
+
+
 def ask(texts: pa.Array, training: np.ndarray, shards: Shards) -> Iterator[tuple[int, list[np.ndarray]]]:
     """What a block sends to each shard.
 
     Distinct words, how often training texts have each, how many of the shard's pairs each
     begins, the second words of these pairs (half of their hash), and how often training
-    texts have the pair. A common word goes to all its shards, also without a pair there.
+    texts have the pair; then how many triples each pair begins, their third words and
+    how often training texts have the triple. A common word goes to all its shards, also
+    without a pair there.
     """
     block = read_block(texts)
     pairs, place = block.pairs()
@@ -152,13 +185,20 @@ def ask(texts: pa.Array, training: np.ndarray, shards: Shards) -> Iterator[tuple
     first = (pairs >> np.uint64(32)).astype(np.int64)[order]
     second = block.words[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)[order]
     pair_counts = pair_counts[order]
+    triples, triple_place, inner = block.triples(place)
+    triple_order, continued = by_pair(triples, order)
+    third = block.words[(triples & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)[triple_order]
+    triple_counts = np.bincount(triple_place[learn[inner]], minlength=len(triples)).astype(np.uint32)[triple_order]
+    triple_edges = np.concatenate([[0], np.cumsum(continued, dtype=np.int64)])
     asked_words, asked_pairs = (s * len(block.words) + w for s, w in ((word_shards, words), (pair_shards, first)))
     begun = np.diff(np.searchsorted(asked_pairs, asked_words), append=len(pairs)).astype(np.uint32)
     edges, pair_edges = (np.searchsorted(s, np.arange(shards.number + 1)) for s in (word_shards, pair_shards))
     for shard in range(shards.number):
         w, p = slice(edges[shard], edges[shard + 1]), slice(pair_edges[shard], pair_edges[shard + 1])
+        t = slice(triple_edges[p.start], triple_edges[p.stop])
         if w.stop > w.start:
-            yield shard, [block.words[words[w]], word_counts[words[w]], begun[w], second[p], pair_counts[p]]
+            of_words = [block.words[words[w]], word_counts[words[w]], begun[w]]
+            yield shard, [*of_words, second[p], pair_counts[p], continued[p], third[t], triple_counts[t]]
 
 
 def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
@@ -170,11 +210,13 @@ def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.nda
     """Build one shard's trie from all blocks' counts and answer each block.
 
     The answer gives each word's count and the weight of the second word's own
-    probability after it, and each pair's code in the trie. Of a common word's weight it
+    probability after it, each pair's code in the trie and the weight it leaves to shorter
+    contexts, and each triple's code. Of a common word's weight it
     gives what this shard's pairs leave; the weights of all its shards add up. A word
-    begins as many pairs as it has tokens, so every shard knows that total.
+    begins as many pairs as it has tokens, so every shard knows that total; a pair begins
+    as many triples as it occurs, unless it ends a text.
     """
-    words, word_counts, begun, second, pair_counts = (np.concatenate(x) for x in zip(*asked, strict=True))
+    words, word_counts, begun, second, pair_counts, continued, third, triple_counts = (np.concatenate(x) for x in zip(*asked, strict=True))
     known, place = np.unique(words, return_inverse=True)
     counts = np.bincount(place, word_counts, len(known))
     first = np.repeat(place, begun)
@@ -186,12 +228,37 @@ def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.nda
     rest = discount * np.bincount(context, minlength=len(known)) / np.maximum(counts, 1)
     chances = (totals - discount) / counts[context]
     level = TrieLevel(context, keys.astype(np.uint32), chances, len(known), least_probability(n_tokens))
-    codes = level.find(first, second)
-    word_at = pair_at = 0
-    for own_words, _, _, own_second, _ in asked:
+    pair_place = level.locate(first, second)
+    codes = level.codes_at(pair_place)
+    pair_rest, triple_codes = _answer_triples(np.repeat(pair_place, continued), third, triple_counts, totals, n_tokens)
+    pair_rest = np.where(pair_place >= 0, np.append(pair_rest, 1)[pair_place], 1).astype(np.float32)
+    word_at = pair_at = triple_at = 0
+    for own_words, _, _, own_second, _, _, own_third, _ in asked:
         w, p = slice(word_at, word_at + len(own_words)), slice(pair_at, pair_at + len(own_second))
-        yield [counts[place[w]].astype(np.uint64), rest[place[w]].astype(np.float32), codes[p]]
-        word_at, pair_at = w.stop, p.stop
+        t = slice(triple_at, triple_at + len(own_third))
+        of_words = [counts[place[w]].astype(np.uint64), rest[place[w]].astype(np.float32)]
+        yield [*of_words, codes[p], pair_rest[p], triple_codes[t]]
+        word_at, pair_at, triple_at = w.stop, p.stop, t.stop
+
+
+def _answer_triples(
+    pairs: np.ndarray, third: np.ndarray, triple_counts: np.ndarray, pair_totals: np.ndarray, n_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weight that each known pair leaves to shorter contexts, and the code of each asked triple.
+
+    ``pairs`` are the places of the triples' pairs in their trie level, -1 if training texts lack them.
+    """
+    taught = triple_counts > 0
+    keys, where = np.unique((pairs[taught].astype(np.uint64) << np.uint64(32)) | third[taught], return_inverse=True)
+    totals = np.bincount(where, triple_counts[taught], len(keys))
+    context = (keys >> np.uint64(32)).astype(np.int64)
+    discount = _discount(np.count_nonzero(totals == 1), np.count_nonzero(totals == 2))
+    rest = discount * np.bincount(context, minlength=len(pair_totals)) / pair_totals
+    chances = (totals - discount) / pair_totals[context]
+    level = TrieLevel(context, keys.astype(np.uint32), chances, len(pair_totals), least_probability(n_tokens))
+    codes, known = np.zeros(len(pairs), np.uint16), pairs >= 0
+    codes[known] = level.find(pairs[known], third[known])
+    return rest, codes
 
 
 def score_texts(
@@ -202,15 +269,21 @@ def score_texts(
     block = read_block(texts)
     pairs, place = block.pairs()
     words, _, order, _ = shards.deal(block, pairs)
-    told_counts, told_rest, told_codes = (np.concatenate(x) for x in zip(*answers, strict=True))
+    triples, triple_place, inner = block.triples(place)
+    triple_order, _ = by_pair(triples, order)
+    told_counts, told_rest, told_codes, told_pair_rest, told_triples = (np.concatenate(x) for x in zip(*answers, strict=True))
     counts, codes = np.empty(len(block.words)), np.empty(len(pairs), np.uint16)
     counts[words], codes[order] = told_counts, told_codes
+    pair_rest, triple_codes = np.empty(len(pairs)), np.empty(len(triples), np.uint16)
+    pair_rest[order], triple_codes[triple_order] = told_pair_rest, told_triples
     rest = np.where(counts > 0, np.bincount(words, told_rest, len(counts)), 1.0)
     discount = _discount(once, twice)
     unseen = discount * n_words / n_tokens if n_tokens else 1.0
     own = np.where(counts > 0, (counts - discount) / max(n_tokens, 1), unseen)
     before = np.roll(block.tokens, 1)
-    likely = probability(codes[place], least_probability(n_tokens)) + rest[before] * own[block.tokens]
+    least = least_probability(n_tokens)
+    likely = probability(codes[place], least) + rest[before] * own[block.tokens]
+    likely[inner] = probability(triple_codes[triple_place], least) + pair_rest[np.roll(place, 1)[inner]] * likely[inner]
     base = np.log10((counts + 1) / (n_tokens + n_words + 1))
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -237,31 +310,32 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks, shards = 1 + size // BLOCK_BYTES, Shards(1 + size // SHARD_BYTES, common)
     rows = rows.withColumn("block", F.pmod(F.xxhash64(key, "text"), F.lit(blocks)))
-    columns = ["a", "b", "c", "d", "e"]
-    kinds = [np.uint64, np.uint32, np.uint32, np.uint32, np.uint32]
-    answer_kinds = [np.uint64, np.float32, np.uint16]
+    columns = ["a", "b", "c", "d", "e", "f", "g", "h"]
+    kinds = [np.uint64, *[np.uint32] * 7]
+    answer_kinds = [np.uint64, np.float32, np.uint16, np.float32, np.uint16]
+    answer_columns = columns[: len(answer_kinds)]
 
     def ask_shards(table: pa.Table) -> pa.Table:
         training = table["training"].to_numpy()
         parts = list(ask(table["text"].combine_chunks(), training, shards))
         data = {"shard": [s for s, _ in parts], "block": [table["block"][0].as_py()] * len(parts)}
-        return pa.table(data | {c: [p[i].tobytes() for _, p in parts] for i, c in enumerate(columns)})
+        return pa.table(data | {c: [pack_numbers(p[i]) for _, p in parts] for i, c in enumerate(columns)})
 
     def answer_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-        asked = [[np.frombuffer(v, k) for v, k in zip(r, kinds, strict=True)] for r in frame[columns].itertuples(index=False)]
-        answers = [[x.tobytes() for x in parts] for parts in answer(asked, totals[0])]
-        return frame[["shard", "block"]].assign(**{c: [p[i] for p in answers] for i, c in enumerate(columns[:3])})
+        asked = [[unpack_numbers(v, k) for v, k in zip(r, kinds, strict=True)] for r in frame[columns].itertuples(index=False)]
+        answers = [[pack_numbers(x) for x in parts] for parts in answer(asked, totals[0])]
+        return frame[["shard", "block"]].assign(**{c: [p[i] for p in answers] for i, c in enumerate(answer_columns)})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard").select(columns[:3]).to_pylist()
-        parts = [[np.frombuffer(v, k) for v, k in zip(a.values(), answer_kinds, strict=True)] for a in answers]
+        answers = answers.sort_by("shard").select(answer_columns).to_pylist()
+        parts = [[unpack_numbers(v, k) for v, k in zip(a.values(), answer_kinds, strict=True)] for a in answers]
         scores = score_texts(table["text"].combine_chunks(), parts, totals, shards)
         return pa.table({key: table[key], "held_out": pc.invert(table["training"])} | scores)
 
     key_type = documents.schema[key].dataType.simpleString()
-    payload = ", ".join(f"{c} binary" for c in columns)
+    payload, answer_payload = (", ".join(f"{c} binary" for c in names) for names in (columns, answer_columns))
     asked = rows.groupBy("block").applyInArrow(ask_shards, f"shard long, block long, {payload}")
-    answers = asked.groupBy("shard").applyInPandas(answer_blocks, "shard long, block long, a binary, b binary, c binary")
+    answers = asked.groupBy("shard").applyInPandas(answer_blocks, f"shard long, block long, {answer_payload}")
     schema = f"`{key}` {key_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
     return scored.withColumn("train_tokens", F.lit(totals[0]).cast("long"))

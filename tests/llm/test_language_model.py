@@ -39,7 +39,8 @@ def test_rare_pairs_after_a_frequent_word():
     second = np.arange(1000, dtype=np.uint32)
     pair_counts = np.array([n - 999 - 499, *[1, 2] * 499, 1], np.uint32)
     asked = [np.array([7], np.uint64), np.array([n], np.uint32), np.array([1000], np.uint32), second, pair_counts]
-    ((_, rest, codes),) = language_model.answer([asked], n)
+    asked += [np.zeros(1000, np.uint32), second[:0], second[:0]]
+    ((_, rest, codes, _, _),) = language_model.answer([asked], n)
     found = probability(codes, language_model.least_probability(n))
     discount = 501 / 1500
     assert np.allclose(found[1:], (pair_counts[1:] - discount) / n, rtol=1e-3)
@@ -53,6 +54,7 @@ def _tokens(text):
 
 def _plain_scores(texts, held):
     words, pairs, after = Counter(), Counter(), defaultdict(set)
+    triples, after_pair = Counter(), defaultdict(set)
     for k, text in texts.items():
         if k not in held:
             own = _tokens(text)
@@ -60,13 +62,16 @@ def _plain_scores(texts, held):
             for pair in zip([None, *own], own):
                 pairs[pair] += 1
                 after[pair[0]].add(pair[1])
+            for triple in zip([None, *own], own, own[1:]):
+                triples[triple] += 1
+                after_pair[triple[:2]].add(triple[2])
     total, kinds = sum(words.values()), len(words)
 
     def discount(counts):
         seen = Counter(counts.values())
         return (seen[1] + 1) / (seen[1] + 2 * seen[2] + 2)
 
-    d1, d2 = discount(words), discount(pairs)
+    d1, d2, d3 = discount(words), discount(pairs), discount(triples)
     begun = Counter()
     for (first, _), n in pairs.items():
         begun[first] += n
@@ -75,11 +80,16 @@ def _plain_scores(texts, held):
         own = _tokens(text)
         base = sum(log10((words[w] + 1) / (total + kinds + 1)) for w in own)
         score = 0.0
-        for first, w in zip([None, *own], own):
+        for i, (first, w) in enumerate(zip([None, *own], own)):
             single = (words[w] - d1) / total if words[w] else d1 * kinds / total
             rest = d2 * len(after[first]) / begun[first] if begun[first] else 1.0
             pair = (pairs[first, w] - d2) / begun[first] if pairs[first, w] else 0.0
-            score += log10(pair + rest * single)
+            likely = pair + rest * single
+            context = ([None, *own][i - 1], first)
+            if i and pairs[context]:
+                triple = max(triples[*context, w] - d3, 0) if triples[*context, w] else 0
+                likely = (triple + d3 * len(after_pair[context]) * likely) / pairs[context]
+            score += log10(likely)
         out[k] = (len(own), sum(words[w] > 0 for w in own), total, base, score)
     return out
 
@@ -121,7 +131,7 @@ def test_common_word_is_spread_over_shards(make_documents, monkeypatch):
     assert totals[0] == 6060 and common == {the: 3}
     shards, held, total = language_model.Shards(8, common), [], 0.0
     for _, asked in language_model.ask(pa.array(texts), np.ones(60, bool), shards):
-        ((_, rest, codes),) = language_model.answer([asked], totals[0])
+        ((_, rest, codes, _, _),) = language_model.answer([asked], totals[0])
         begins = np.repeat(asked[0], asked[2]) == the
         held.append(begins.sum())
         total += rest[asked[0] == the].sum() + probability(codes[begins], language_model.least_probability(totals[0])).sum()
@@ -133,3 +143,11 @@ def test_nothing_to_learn_from(make_documents, no_documents):
     rows = language_model.score_documents(make_documents(["a b", None]), F.lit(True)).collect()
     assert all(r["train_tokens"] == 0 and r["n_known"] == 0 and np.isfinite(r["score"]) for r in rows)
     assert language_model.score_documents(no_documents, F.lit(True)).count() == 0
+
+
+def test_longer_contexts_tell_orders_apart(make_documents):
+    """Both made-up texts hold the same word pairs; only one order occurs in training."""
+    seen, other = "a b a c a b d", "a c a b a b d"
+    rows = language_model.score_documents(make_documents([seen] * 30 + [seen, other, "a b a c", "b a b a"]), F.col("doc_id") >= 30)
+    scores = {r["doc_id"]: r["score"] for r in rows.collect()}
+    assert scores[30] > scores[31] + 0.3
