@@ -227,18 +227,56 @@ def windows_of_bouts(
     infinite reading are left out and the others keep their number. Adds ``bout_no``
     (from 1), ``window_no`` (from 0), ``started_at`` and ``ended_at``.
     """
+    rows = _place_in_bouts(with_labels(samples, codes).dropDuplicates(["sample_id"]), gap_seconds)
+    return _full_windows(*_number_windows(rows, ["label"], window_size, offset))
+
+
+def filled_windows_of_bouts(
+    samples: DataFrame, window_size: int = 500, offset: int = 100, gap_seconds: float = 10.0
+) -> DataFrame:
+    """Windows as in ``windows_of_bouts``, of recordings with any activity text and with broken readings filled.
+
+    A null, NaN or infinite reading takes the value on the line between the nearest sound
+    ones of its bout, by position, or that of the nearest where one side has none. A bout
+    with a channel that has no sound reading gives no window. Adds ``n_filled``.
+    """
+    rows = _place_in_bouts(samples.dropDuplicates(["sample_id"]), gap_seconds)
+    bout = Window.partitionBy(*SERIES_KEYS, "bout_no").orderBy("_place")
+    before = bout.rowsBetween(Window.unboundedPreceding, 0)
+    after = bout.rowsBetween(0, Window.unboundedFollowing)
+    filled, broken = {}, F.lit(0)
+    for c in CHANNELS:
+        is_sound = F.coalesce(F.abs(c) < float("inf"), F.lit(False))
+        sound = F.when(is_sound, F.struct("_place", F.col(c).alias("v")))
+        filled[f"_before_{c}"], filled[f"_after_{c}"] = F.last(sound, True).over(before), F.first(sound, True).over(after)
+        broken = broken + F.when(is_sound, 0).otherwise(1)
+    rows = rows.withColumns({**filled, "_broken": broken})
+    for c in CHANNELS:
+        a, b = F.col(f"_before_{c}"), F.col(f"_after_{c}")
+        share = (F.col("_place") - a["_place"]) / F.nullif(b["_place"] - a["_place"], F.lit(0))
+        on_line = a["v"] * (1 - share) + b["v"] * share
+        rows = rows.withColumn(c, F.coalesce(on_line, a["v"], b["v"]))
+    return _full_windows(*_number_windows(rows, [], window_size, offset, [F.sum("_broken").alias("n_filled")]))
+
+
+def _place_in_bouts(rows: DataFrame, gap_seconds: float) -> DataFrame:
+    """Add ``bout_no`` (from 1) and the sample's ``_place`` in its bout (from 0)."""
     order = ["recorded_at", "row_no", "sample_id"]
-    rows = with_labels(samples, codes).dropDuplicates(["sample_id"])
     series = Window.partitionBy(*SERIES_KEYS).orderBy(*order)
     gap = F.unix_micros("recorded_at") - F.unix_micros(F.lag("recorded_at").over(series))
     starts = F.when(gap.isNull() | (gap > int(gap_seconds * 1e6)), 1).otherwise(0)
     rows = rows.withColumn("_start", starts).withColumn("bout_no", F.sum("_start").over(series).cast("int"))
-    place = F.row_number().over(Window.partitionBy(*SERIES_KEYS, "bout_no").orderBy(*order)) - 1 - offset
-    rows = rows.withColumn("_place", place).where(F.col("_place") >= 0)
-    rows = rows.withColumn("window_no", F.floor(F.col("_place") / window_size).cast("int"))
-    keys = [*SERIES_KEYS, "bout_no", "window_no", "label"]
+    place = F.row_number().over(Window.partitionBy(*SERIES_KEYS, "bout_no").orderBy(*order)) - 1
+    return rows.withColumn("_place", place)
+
+
+def _number_windows(rows: DataFrame, more_keys: list[str], window_size: int, offset: int, more=()) -> tuple:
+    """Arguments for ``_full_windows``: each bout's windows are numbered from 0 after its first ``offset`` samples."""
+    rows = rows.where(F.col("_place") >= offset)
+    rows = rows.withColumn("window_no", F.floor((F.col("_place") - offset) / window_size).cast("int"))
+    keys = [*SERIES_KEYS, "bout_no", "window_no", *more_keys]
     times = [F.min("recorded_at").alias("started_at"), F.max("recorded_at").alias("ended_at")]
-    return _full_windows(rows, keys, "_place", window_size, times)
+    return rows, keys, "_place", window_size, [*times, *more]
 
 
 def _full_windows(rows: DataFrame, keys: list[str], order: str, window_size: int, more=()) -> DataFrame:

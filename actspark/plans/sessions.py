@@ -12,7 +12,7 @@ from actspark.operators import metrics as M
 from actspark.operators import scaling as SC
 from actspark.operators import tree as TR
 from actspark.operators.sampling import stratified_split
-from actspark.operators.windows import windows_of_bouts, windows_of_frames
+from actspark.operators.windows import filled_windows_of_bouts, windows_of_bouts, windows_of_frames
 from actspark.plans import ingest, models
 from actspark.plans.windows import SEED, TEST_SIZE
 from actspark.session import checkpoint, source_tag, table_path
@@ -94,6 +94,21 @@ def cross_subject_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_new_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity of every window of the delivered samples by the saved tree, with broken readings filled.
+
+    The recorded activity may be unknown; it only keeps recordings apart. The predictions
+    replace those of an earlier run over the same folder.
+    """
+    nodes, n_features = models.saved_tree(spark, data_dir)
+    windows = FE.with_features(filled_windows_of_bouts(Tables(spark, data_dir).samples()), "all")
+    columns = [*SERIES_KEYS, "bout_no", "window_no", "started_at", "n_filled"]
+    scored = TR.predict_tree(checkpoint(windows.select(*columns, "features")), nodes, n_features)
+    path = table_path(spark, "new_recordings", source_tag(data_dir))
+    scored.select(*columns, "prediction").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def activity_diary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each person did from when to when, by a saved tree on the Test recordings.
 
