@@ -241,14 +241,14 @@ def filled_windows_of_bouts(
     with a channel that has no sound reading gives no window. Adds ``n_filled``.
     """
     rows = _place_in_bouts(samples.dropDuplicates(["sample_id"]), gap_seconds)
-    bout = Window.partitionBy(*SERIES_KEYS, "bout_no").orderBy("_place")
-    before = bout.rowsBetween(Window.unboundedPreceding, 0)
-    after = bout.rowsBetween(0, Window.unboundedFollowing)
+    # Both frames begin at the first row, so each sample is looked at once, however long the bout.
+    bout = Window.partitionBy(*SERIES_KEYS, "bout_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, after = bout.orderBy("_place"), bout.orderBy(F.desc("_place"))
     filled, broken = {}, F.lit(0)
     for c in CHANNELS:
         is_sound = F.coalesce(F.abs(c) < float("inf"), F.lit(False))
         sound = F.when(is_sound, F.struct("_place", F.col(c).alias("v")))
-        filled[f"_before_{c}"], filled[f"_after_{c}"] = F.last(sound, True).over(before), F.first(sound, True).over(after)
+        filled[f"_before_{c}"], filled[f"_after_{c}"] = F.last(sound, True).over(before), F.last(sound, True).over(after)
         broken = broken + F.when(is_sound, 0).otherwise(1)
     rows = rows.withColumns({**filled, "_broken": broken})
     for c in CHANNELS:

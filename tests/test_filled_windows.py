@@ -41,6 +41,25 @@ def test_filled_readings(spark):
         assert np.allclose([r["accx"], r["accy"], r["accz"]], readings)
 
 
+def test_no_sample_looks_through_the_rest_of_its_bout(spark, capsys):
+    """A frame open towards the end is summed up anew for every row, which takes hours on a long recording."""
+    n = 50_000
+    number = F.col("id")
+    sound = F.when(number % 1000 == 0, number.cast("double"))  # made up: one sound reading in a thousand, on a line
+    samples = spark.range(n).select(
+        number.alias("sample_id"), F.lit("New").alias("split"), F.lit("any").alias("activity"), F.lit(1).cast("long").alias("subject"),
+        number.alias("row_no"), F.timestamp_millis(number * 20).alias("recorded_at"), *[sound.alias(c) for c in ("accx", "accy", "accz")],
+    )
+    found = filled_windows_of_bouts(samples)
+    found.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+    rows = found.select("window_no", "accx").collect()
+    assert len(rows) == (n - 100) // 500
+    for r in rows:
+        first = 100 + 500 * r["window_no"]
+        assert np.allclose(r["accx"], np.minimum(np.arange(first, first + 500), n - 1000))
+
+
 def test_scoring_again_gives_the_same_rows(spark, tmp_path):
     """The built recordings without their pause, so that each is one bout with a full window."""
     folder, samples = str(tmp_path), built_samples()
