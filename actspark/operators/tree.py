@@ -11,13 +11,13 @@ One driver loop iteration searches every open node of every tree at one depth:
 1. rows walk down the trees grown so far, which are sent to every task as one small
    table. A row stands in one node per tree that drew it, so the rows themselves are
    stored once, whatever the number of trees;
-2. the values of each node's tried features are counted per (tree, node, feature,
-   value) with map-side combining;
-3. running class counts along each feature's sorted distinct values. For nodes
-   too large for one task, values are cut into quantile ranges of each (tree,
-   node, feature) so ranges are ranked in separate tasks, and range totals give
-   each range its offset: exact counts without sending a whole feature column to
-   one task;
+2. running class counts along each feature's sorted distinct values. A tree's rows
+   are dealt out by blocks of features, and each block is sorted as arrays and keeps
+   only the splits whose gain is within rounding of a node's best;
+3. for trees too large for that, values are counted per (tree, node, feature, value)
+   with map-side combining, and cut into quantile ranges so that ranges are ranked in
+   separate tasks. Range totals give each range its offset: exact counts without
+   sending a whole feature column to one task;
 4. gain of each midpoint between consecutive distinct values, and the best
    split per node (largest gain rounded to 12 places, then first feature, then
    lowest threshold). The running counts of the chosen split are the children's
@@ -29,8 +29,12 @@ Only the chosen splits with their class counts reach the driver; rows are never
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +47,10 @@ VALUE_RANGES = 32
 # Nodes with at most this many rows rank each feature's values in one window task;
 # larger nodes cut the values into quantile ranges first.
 MAX_WINDOW_ROWS = 2_000_000
+# Values that a block of features holds at most, and its features at most. A block has
+# at least one feature, so a tree's open nodes may have ``MAX_WINDOW_ROWS`` rows.
+BLOCK_VALUES = 4_000_000
+BLOCK_FEATURES = 16
 # Node tables up to this many rows are broadcast while routing rows.
 MAX_BROADCAST_NODES = 1_000_000
 # Nodes of all trees that grow together; their splits (about 40 bytes each) go to every task.
@@ -52,6 +60,8 @@ MAX_COMPILED_NODES = 255
 # Gains are compared after rounding to this many decimals, so the order of
 # floating-point summation cannot pick the split.
 GAIN_DECIMALS = 12
+# Splits whose gain is this close to a node's best are scored again in full.
+NEAR_BEST = 1e-11
 
 NODE_COLUMNS = [
     "tree_id",
@@ -204,6 +214,84 @@ def _running_counts(vc: DataFrame, labels: list[int], ranged: bool) -> DataFrame
     )
 
 
+def _child_impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
+    """Impurity of each row of class counts, times its total."""
+    total = counts.sum(axis=1)
+    if criterion == "entropy":
+        return total * np.log2(total) - (counts * np.log2(np.maximum(counts, 1))).sum(axis=1)
+    return total - (counts * counts).sum(axis=1) / total
+
+
+def _best_in_block(
+    nodes: np.ndarray, classes: np.ndarray, values: np.ndarray, criterion: str
+) -> tuple[np.ndarray, ...]:
+    """Splits of largest gain of each node over a block of features.
+
+    ``nodes`` has each row's node, ``classes`` its weight in the column of its class and
+    ``values`` a column per feature. Returns each split's node, column, value, next value and
+    the class counts on its left.
+    """
+    known, place = np.unique(nodes, return_inverse=True)
+    by_node = np.argsort(place, kind="stable")
+    place, classes, values = place[by_node], classes[by_node], values[by_node] + 0.0  # -0.0 equals 0.0
+    edges = np.searchsorted(place, np.arange(len(known)))
+    totals = np.add.reduceat(classes, edges, axis=0)
+    earlier = np.cumsum(totals, axis=0) - totals
+    sizes = totals.sum(axis=1)
+    best, found = np.full(len(known), np.inf), []
+    for column in range(values.shape[1]):
+        order = np.lexsort((values[:, column], place))
+        x = values[order, column]
+        cut = np.flatnonzero((x[1:] != x[:-1]) & (place[1:] == place[:-1]))
+        node = place[cut]
+        left = np.cumsum(classes[order], axis=0)[cut] - earlier[node]
+        mixed = (_child_impurity(left, criterion) + _child_impurity(totals[node] - left, criterion)) / sizes[node]
+        np.minimum.at(best, node, mixed)
+        near = mixed <= best[node] + NEAR_BEST
+        found.append((mixed[near], node[near], np.full(near.sum(), column), x[cut[near]], x[cut[near] + 1], left[near]))
+    mixed, node, column, value, after, left = (np.concatenate(x) for x in zip(*found, strict=True))
+    near = mixed <= best[node] + NEAR_BEST
+    return known[node[near]], column[near], value[near], after[near], left[near]
+
+
+def _near_best_counts(live: DataFrame, open_nodes: DataFrame, labels: list[int], criterion: str, n_rows: int) -> DataFrame:
+    """Rows of ``_running_counts`` for the splits that may be a node's best.
+
+    ``n_rows`` is the most rows that one tree's open nodes have. Of splits with equal
+    counts in a block only the first feature's lowest stays.
+    """
+    width = max(1, min(BLOCK_FEATURES, BLOCK_VALUES // max(n_rows, 1)))
+    cols = _count_cols(labels)
+    tried = F.array_sort("drawn")
+    n_tried = F.when(F.col("drawn").isNull(), F.size("features")).otherwise(F.size("drawn"))
+    start = F.col("_block") * width + 1
+    drawn_values = F.transform(F.slice(tried, start, F.lit(width)), lambda f: F.get("features", f))
+    rows = live.join(open_nodes.select("tree_id", "node_id", "drawn"), ["tree_id", "node_id"])
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.floor((n_tried - 1) / width).cast("int"))).alias("_block")).select(
+        "tree_id", "_block", "node_id", "label", "weight",
+        F.when(F.col("drawn").isNull(), F.slice("features", start, F.lit(width))).otherwise(drawn_values).alias("_values"),
+    )
+
+    def search(table: pa.Table) -> pa.Table:
+        weights = table["weight"].to_numpy()
+        classes = np.zeros((len(weights), len(labels)), np.int64)
+        classes[np.arange(len(weights)), np.searchsorted(labels, table["label"].to_numpy())] = weights
+        values = table["_values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(weights), -1)
+        node, column, value, after, left = _best_in_block(table["node_id"].to_numpy(), classes, values, criterion)
+        place = (table["_block"][0].as_py() * width + column).astype(np.int32)
+        splits = pd.DataFrame({"node_id": node, "_place": place, "value": value, "next_value": after})
+        splits = splits.assign(**{f"_left{c}": left[:, k] for k, c in enumerate(cols)})
+        splits = splits.drop_duplicates(["node_id", *(f"_left{c}" for c in cols)])
+        splits.insert(0, "tree_id", np.int32(table["tree_id"][0].as_py()))
+        return pa.Table.from_pandas(splits, preserve_index=False)
+
+    schema = "tree_id int, node_id long, _place int, value double, next_value double, " + ", ".join(f"_left{c} long" for c in cols)
+    found = rows.groupBy("tree_id", "_block").applyInArrow(search, schema)
+    feature = F.coalesce(F.get(tried, F.col("_place")), "_place").alias("feature")
+    found = found.join(open_nodes.select("tree_id", "node_id", "drawn"), ["tree_id", "node_id"])
+    return found.select("tree_id", "node_id", feature, "value", "next_value", *[f"_left{c}" for c in cols])
+
+
 def _scored_candidates(
     live: DataFrame,
     open_nodes: DataFrame,
@@ -217,9 +305,14 @@ def _scored_candidates(
     ``open_nodes`` holds ``tree_id, node_id, _n, _parent``, the node's class counts and
     the features to try (``drawn``; null for all).
     """
-    cols = _count_cols(labels)
     vc = _value_counts(live, open_nodes, labels)
     run = _running_counts(vc, labels, ranged).where(F.col("next_value").isNotNull())
+    return _scored(run, open_nodes, labels, criterion)
+
+
+def _scored(run: DataFrame, open_nodes: DataFrame, labels: list[int], criterion: str) -> DataFrame:
+    """Threshold, side counts and gain for rows of running class counts."""
+    cols = _count_cols(labels)
     c = run.join(open_nodes, ["tree_id", "node_id"])
     n_left = " + ".join(f"_left{k}" for k in cols)
     c = c.selectExpr("*", f"({n_left}) AS n_left").selectExpr("*", "_n - n_left AS n_right")
@@ -309,6 +402,14 @@ def _needs_ranges(nodes: list[Node]) -> bool:
     return max((n.n for n in nodes), default=0) > MAX_WINDOW_ROWS
 
 
+def _largest_tree(nodes: list[Node]) -> int:
+    """The most rows that the nodes of one tree have together."""
+    rows = Counter()
+    for n in nodes:
+        rows[n.tree_id] += n.n
+    return max(rows.values(), default=0)
+
+
 def _roots(live: DataFrame, labels: list[int]) -> list[Node]:
     """The root of every tree of ``live`` with its class counts."""
     counts = live.groupBy("tree_id").agg(*_class_sums(labels)).orderBy("tree_id").collect()
@@ -430,7 +531,12 @@ def fit_trees(
             break
         searched += [(n.tree_id, n.node_id) for n in level]
         open_nodes = _open_node_table(spark, level, labels, params.criterion, drawn)
-        scored = _scored_candidates(_placed(base, grown), open_nodes, labels, params.criterion, _needs_ranges(level))
+        placed, n_rows = _placed(base, grown), _largest_tree(level)
+        if n_rows <= MAX_WINDOW_ROWS:
+            run = _near_best_counts(placed, open_nodes, labels, params.criterion, n_rows)
+            scored = _scored(run, open_nodes, labels, params.criterion)
+        else:
+            scored = _scored_candidates(placed, open_nodes, labels, params.criterion, _needs_ranges(level))
         parents = {(n.tree_id, n.node_id): n for n in level}
         level = []
         for best in sorted(_best_splits(scored).collect()):

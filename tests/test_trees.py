@@ -124,6 +124,18 @@ def test_quantile_ranges_give_the_same_tree(spark, random_set, monkeypatch):
     assert scores_plain.count() > 0
 
 
+@pytest.mark.parametrize("tried", [None, 2])
+def test_blocks_of_features_give_the_same_tree(spark, random_set, monkeypatch, tried):
+    """Rows travel once per block of features; blocks of 3 and 1 cut the four features, or two drawn ones, apart."""
+    X, y = random_set
+    params = TR.TreeParams("entropy", 3, 2, tried)
+    monkeypatch.setattr(TR, "BLOCK_FEATURES", 1 if tried else 3)
+    blocks = TR.fit_trees(frame(spark, X, y), params).nodes.orderBy("node_id").collect()
+    monkeypatch.setattr(TR, "MAX_WINDOW_ROWS", 0)
+    ranged = TR.fit_trees(frame(spark, X, y), params).nodes.orderBy("node_id").collect()
+    assert [tuple(r) for r in blocks] == [tuple(r) for r in ranged]
+
+
 def test_truncation_equals_shallower_growth(spark, random_set):
     X, y = random_set
     deep = TR.fit_trees(frame(spark, X, y), TR.TreeParams("gini", 4)).nodes
