@@ -11,6 +11,8 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import itertools
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -22,8 +24,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for ASCII texts, in terms of the standard library, which is twice as fast.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 CORPUS_CHARS = 300_000  # texts whose pieces are merged together
-KNOWN_PIECES = 200_000  # encoded pieces that a Python worker keeps before it starts afresh
+KNOWN_PIECES = 200_000  # encoded pieces after which a Python worker drops those not met since as many before
 
 
 def read_ranks(path: str) -> bytes:
@@ -135,19 +139,29 @@ class Encoder:
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
+        self.split_ascii = re.compile(ASCII_PATTERN).findall if pattern == SPLIT_PATTERN else self.split
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Return the ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self.split(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known = {}
-            new = list(set().union(*cut))
-        ids = replay_merges([p.encode() for p in new], self.ranks)
-        self.known.update((p, np.array(x, "<u4").tobytes()) for p, x in zip(new, ids, strict=True))
+        cut = [self.split_ascii(t) if t.isascii() else self.split(t) for t in texts]
+        self._learn(set().union(*cut))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Make all pieces known; those met again since the last change of dictionaries aren't merged anew."""
+        missing = pieces.difference(self.known)
+        if len(self.known) + len(missing) > KNOWN_PIECES:
+            self.older, self.known, missing = self.known, {}, pieces
+        older = self.older
+        self.known.update((p, older[p]) for p in missing if p in older)
+        new = [p for p in missing if p not in older]
+        ids = replay_merges([p.encode() for p in new], self.ranks)
+        packed = np.fromiter(itertools.chain.from_iterable(ids), "<u4").tobytes()
+        ends = itertools.accumulate((4 * len(x) for x in ids), initial=0)
+        self.known.update((p, packed[a:b]) for p, (a, b) in zip(new, itertools.pairwise(ends), strict=True))
+
 
 @functools.lru_cache(maxsize=1)
 def worker_encoder(ranks: bytes) -> Encoder:

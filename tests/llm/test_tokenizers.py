@@ -43,6 +43,25 @@ def test_encoder_matches_library(ranks, library):
     assert encoder.encode(texts) == [np.array(library.encode_ordinary(t), "<u4").tobytes() for t in texts]
 
 
+def test_ascii_texts_match_library(ranks, library):
+    draw = random.Random(6)
+    parts = [*map(chr, range(128)), *"   \n\n\t", "'s", "'ll", "'re", "the", "12"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(2000)]
+    assert byte_pairs.Encoder(ranks).encode(texts) == [np.array(library.encode_ordinary(t), "<u4").tobytes() for t in texts]
+
+
+def test_pieces_in_use_are_merged_once(ranks, monkeypatch):
+    merged = []
+    replay = byte_pairs.replay_merges
+    monkeypatch.setattr(byte_pairs, "KNOWN_PIECES", 10)
+    monkeypatch.setattr(byte_pairs, "replay_merges", lambda pieces, data: merged.extend(pieces) or replay(pieces, data))
+    encoder = byte_pairs.Encoder(ranks)
+    found = [encoder.encode([f"everywhere x{i} y{i} z{i}"])[0] for i in range(20)]
+    assert merged.count(b"everywhere") == 1
+    assert len(encoder.known) <= 10 and len(encoder.older) <= 10
+    assert found == [byte_pairs.Encoder(ranks).encode([f"everywhere x{i} y{i} z{i}"])[0] for i in range(20)]
+
+
 def test_lower_rank_opened_by_a_merge_goes_first():
     tokens = [b"a", b"b", b"c", b"abc", b"bc"]  # joining b and c opens a + bc, which ranks before it
     single = [bytes((i,)) for i in range(256) if bytes((i,)) not in tokens]
