@@ -14,6 +14,7 @@ import tempfile
 
 import numpy as np
 
+STEP = 1 << 16  # values whose bits are spread out at once, a byte each; a multiple of 8
 LEVELS = 65534  # steps between the least probability and one; code 0 means absent
 
 
@@ -24,21 +25,26 @@ def pack(values: np.ndarray) -> tuple[int, int, bytes, bytes]:
         return 0, 0, b"", b""
     low_bits = max(0, int(values[-1]) // n).bit_length()
     octets = (values & np.uint64((1 << low_bits) - 1)).astype("<u8").view(np.uint8).reshape(n, 8)
-    low = np.packbits(np.unpackbits(octets, axis=1, bitorder="little")[:, :low_bits], bitorder="little")
+    parts = (np.unpackbits(octets[i : i + STEP], axis=1, bitorder="little")[:, :low_bits] for i in range(0, n, STEP))
+    low = b"".join(np.packbits(part, bitorder="little").tobytes() for part in parts)
     places = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
     high = np.zeros(int(places[-1]) + 1, np.uint8)
     high[places] = 1
-    return n, low_bits, low.tobytes(), np.packbits(high, bitorder="little").tobytes()
+    return n, low_bits, low, np.packbits(high, bitorder="little").tobytes()
 
 
 def unpack(n: int, low_bits: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     if not n:
         return np.empty(0, np.uint64)
-    bits = np.zeros((n, 64), np.uint8)
-    bits[:, :low_bits] = np.unpackbits(low, count=n * low_bits, bitorder="little").reshape(n, low_bits)
     places = np.flatnonzero(np.unpackbits(high, bitorder="little"))
-    upper = (places - np.arange(n)).astype(np.uint64) << np.uint64(low_bits)
-    return upper | np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
+    values = (places - np.arange(n)).astype(np.uint64) << np.uint64(low_bits)
+    for start in range(0, n, STEP):
+        size = min(STEP, n - start)
+        bits = np.zeros((size, 64), np.uint8)
+        part = low[start * low_bits // 8 :]
+        bits[:, :low_bits] = np.unpackbits(part, count=size * low_bits, bitorder="little").reshape(size, low_bits)
+        values[start : start + size] |= np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
+    return values
 
 
 class TrieLevel:

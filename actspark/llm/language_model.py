@@ -17,6 +17,7 @@ training. A text's first word has only the text's start before it.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,7 +52,7 @@ class Block:
         The first word of a text follows an end.
         """
         before = np.roll(self.tokens, 1).astype(np.uint64)
-        return np.unique((before << np.uint64(32)) | self.tokens.astype(np.uint64), return_inverse=True)
+        return _distinct((before << np.uint64(32)) | self.tokens.astype(np.uint64))
 
     def triples(self, pair_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct triples (pair times 2**32 plus third word), each one's place among them, and the tokens that end one.
@@ -61,20 +62,28 @@ class Block:
         inner = self.text == np.roll(self.text, 1)
         inner[:1] = False
         before = np.roll(pair_of, 1)[inner].astype(np.uint64)
-        return *np.unique((before << np.uint64(32)) | self.tokens[inner].astype(np.uint64), return_inverse=True), inner
+        return *_distinct((before << np.uint64(32)) | self.tokens[inner].astype(np.uint64)), inner
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, sorted, and each value's place among them; a block has far fewer than 2**31."""
+    found, place = np.unique(values, return_inverse=True)
+    return found, place.astype(np.int32)
 
 
 def read_block(texts: pa.Array) -> Block:
     """Lower-case A to Z and split at ASCII white space; null reads as empty."""
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     split = pc.ascii_split_whitespace(texts)
+    sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     words = split.flatten().dictionary_encode()
-    sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+    del texts, split
     names = words.dictionary.to_pylist()
-    hashes = np.array([END, *(xxhash.xxh64_intdigest(w) if w else END for w in names)], np.uint64)
-    sorted_words, place = np.unique(hashes, return_inverse=True)
+    hashes = np.fromiter(itertools.chain([END], (xxhash.xxh64_intdigest(w) if w else END for w in names)), np.uint64)
+    sorted_words, place = _distinct(hashes)
     tokens = place[words.indices.to_numpy(zero_copy_only=False) + 1]
-    text = np.repeat(np.arange(len(sizes)), sizes)
+    del words, names
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     blank = tokens == place[0]  # a text without words splits into one empty string
     tokens, text = tokens[~blank], text[~blank]
     ends = np.searchsorted(text, np.arange(len(sizes)), "right")
@@ -216,49 +225,47 @@ def answer(asked: list[list[np.ndarray]], n_tokens: int) -> Iterator[list[np.nda
     begins as many pairs as it has tokens, so every shard knows that total; a pair begins
     as many triples as it occurs, unless it ends a text.
     """
+    sizes = [(len(block[0]), len(block[3]), len(block[6])) for block in asked]  # words, pairs and triples
     words, word_counts, begun, second, pair_counts, continued, third, triple_counts = (np.concatenate(x) for x in zip(*asked, strict=True))
-    known, place = np.unique(words, return_inverse=True)
+    del asked
+    known, place = _distinct(words)
     counts = np.bincount(place, word_counts, len(known))
     first = np.repeat(place, begun)
-    taught = pair_counts > 0
-    keys, where = np.unique((first[taught].astype(np.uint64) << np.uint64(32)) | second[taught], return_inverse=True)
-    totals = np.bincount(where, pair_counts[taught], len(keys))
-    context = (keys >> np.uint64(32)).astype(np.int64)
-    discount = _discount(np.count_nonzero(totals == 1), np.count_nonzero(totals == 2))
-    rest = discount * np.bincount(context, minlength=len(known)) / np.maximum(counts, 1)
-    chances = (totals - discount) / counts[context]
-    level = TrieLevel(context, keys.astype(np.uint32), chances, len(known), least_probability(n_tokens))
-    pair_place = level.locate(first, second)
+    level, totals, rest = _build_level(first, second, pair_counts, counts, n_tokens)
+    pair_place = level.locate(first, second).astype(np.int32)
     codes = level.codes_at(pair_place)
-    pair_rest, triple_codes = _answer_triples(np.repeat(pair_place, continued), third, triple_counts, totals, n_tokens)
+    del words, word_counts, begun, first, second, pair_counts, level
+    pairs = np.repeat(pair_place, continued)
+    level, _, pair_rest = _build_level(pairs, third, triple_counts, totals, n_tokens)
+    triple_codes, seen = np.zeros(len(pairs), np.uint16), pairs >= 0
+    triple_codes[seen] = level.find(pairs[seen], third[seen])
     pair_rest = np.where(pair_place >= 0, np.append(pair_rest, 1)[pair_place], 1).astype(np.float32)
     word_at = pair_at = triple_at = 0
-    for own_words, _, _, own_second, _, _, own_third, _ in asked:
-        w, p = slice(word_at, word_at + len(own_words)), slice(pair_at, pair_at + len(own_second))
-        t = slice(triple_at, triple_at + len(own_third))
+    for n_words, n_pairs, n_triples in sizes:
+        w, p = slice(word_at, word_at + n_words), slice(pair_at, pair_at + n_pairs)
+        t = slice(triple_at, triple_at + n_triples)
         of_words = [counts[place[w]].astype(np.uint64), rest[place[w]].astype(np.float32)]
         yield [*of_words, codes[p], pair_rest[p], triple_codes[t]]
         word_at, pair_at, triple_at = w.stop, p.stop, t.stop
 
 
-def _answer_triples(
-    pairs: np.ndarray, third: np.ndarray, triple_counts: np.ndarray, pair_totals: np.ndarray, n_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weight that each known pair leaves to shorter contexts, and the code of each asked triple.
+def _build_level(
+    contexts: np.ndarray, successors: np.ndarray, times: np.ndarray, context_totals: np.ndarray, n_tokens: int
+) -> tuple[TrieLevel, np.ndarray, np.ndarray]:
+    """The trie level of successors that training texts have, by how many ``times`` each block has them.
 
-    ``pairs`` are the places of the triples' pairs in their trie level, -1 if training texts lack them.
+    Returns the level, how often training texts have each of its successors, and the
+    weight that each context leaves to shorter ones.
     """
-    taught = triple_counts > 0
-    keys, where = np.unique((pairs[taught].astype(np.uint64) << np.uint64(32)) | third[taught], return_inverse=True)
-    totals = np.bincount(where, triple_counts[taught], len(keys))
-    context = (keys >> np.uint64(32)).astype(np.int64)
+    taught = times > 0
+    keys, where = _distinct((contexts[taught].astype(np.uint64) << np.uint64(32)) | successors[taught])
+    totals = np.bincount(where, times[taught], len(keys))
+    del taught, where
+    context = (keys >> np.uint64(32)).astype(np.int32)
     discount = _discount(np.count_nonzero(totals == 1), np.count_nonzero(totals == 2))
-    rest = discount * np.bincount(context, minlength=len(pair_totals)) / pair_totals
-    chances = (totals - discount) / pair_totals[context]
-    level = TrieLevel(context, keys.astype(np.uint32), chances, len(pair_totals), least_probability(n_tokens))
-    codes, known = np.zeros(len(pairs), np.uint16), pairs >= 0
-    codes[known] = level.find(pairs[known], third[known])
-    return rest, codes
+    rest = discount * np.bincount(context, minlength=len(context_totals)) / np.maximum(context_totals, 1)
+    chances = (totals - discount) / context_totals[context]
+    return TrieLevel(context, keys.astype(np.uint32), chances, len(context_totals), least_probability(n_tokens)), totals, rest
 
 
 def score_texts(
@@ -317,13 +324,13 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
 
     def ask_shards(table: pa.Table) -> pa.Table:
         training = table["training"].to_numpy()
-        parts = list(ask(table["text"].combine_chunks(), training, shards))
-        data = {"shard": [s for s, _ in parts], "block": [table["block"][0].as_py()] * len(parts)}
-        return pa.table(data | {c: [pack_numbers(p[i]) for _, p in parts] for i, c in enumerate(columns)})
+        parts = [(s, *map(pack_numbers, p)) for s, p in ask(table["text"].combine_chunks(), training, shards)]
+        asked = dict(zip(["shard", *columns], map(list, zip(*parts, strict=True)), strict=True))
+        return pa.table({"shard": asked.pop("shard"), "block": [table["block"][0].as_py()] * len(parts)} | asked)
 
     def answer_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-        asked = [[unpack_numbers(v, k) for v, k in zip(r, kinds, strict=True)] for r in frame[columns].itertuples(index=False)]
-        answers = [[pack_numbers(x) for x in parts] for parts in answer(asked, totals[0])]
+        asked = ([unpack_numbers(v, k) for v, k in zip(r, kinds, strict=True)] for r in frame[columns].itertuples(index=False))
+        answers = [[pack_numbers(x) for x in parts] for parts in answer(list(asked), totals[0])]
         return frame[["shard", "block"]].assign(**{c: [p[i] for p in answers] for i, c in enumerate(answer_columns)})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:

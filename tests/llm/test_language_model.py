@@ -1,5 +1,6 @@
 """Trie levels by round trip, and scores against a plain model of the same counts."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from math import isclose, log10
 
@@ -20,6 +21,16 @@ def test_packed_values_come_back():
         assert (unpack(size, bits, np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8)) == values).all()
 
 
+def test_packing_takes_little_memory():
+    values = np.arange(500_000, dtype=np.uint64) * np.uint64(1001)
+    tracemalloc.start()
+    size, bits, low, high = pack(values)
+    back = unpack(size, bits, np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (back == values).all() and most < 50 * len(values)
+
+
 def test_level_finds_successors(monkeypatch):
     monkeypatch.setattr(TrieLevel, "PAGE", 50)
     draw = np.random.default_rng(2)
