@@ -117,14 +117,31 @@ def count_words(documents: DataFrame) -> tuple[tuple[int, int, int, int], dict[i
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Counts and codes repeat a lot, so they travel compressed."""
-    return zstandard.compress(values.tobytes(), 1)
+    """Answers repeat a lot, so they travel compressed."""
+    return zstandard.compress(values.tobytes(), 3)
 
 
 def unpack_numbers(packed: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), kind)
 
 
+def pack_octets(values: np.ndarray, rising: bool) -> bytes:
+    """Compress unsigned numbers with their first octets together, then their second ones, and so on.
+
+    The high octets of counts are nearly all zero; so are those of the steps between
+    hashes that stand mostly in ``rising`` order.
+    """
+    if rising:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpack_octets(packed: bytes, kind: type, rising: bool) -> np.ndarray:
+    octets = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(octets.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if rising else values
+
+
 def _discount(once: int, twice: int) -> float:
     """What is taken off every count, by how many counts are one and two; between 0 and 1."""
     return (once + 1) / (once + 2 * twice + 2)
@@ -192,11 +209,12 @@ def ask(texts: pa.Array, training: np.ndarray, shards: Shards) -> Iterator[tuple
     word_counts = np.bincount(block.tokens[learn], minlength=len(block.words)).astype(np.uint32)
     pair_counts = np.bincount(place[learn], minlength=len(pairs)).astype(np.uint32)
     first = (pairs >> np.uint64(32)).astype(np.int64)[order]
-    second = block.words[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)[order]
+    halves = (block.words >> np.uint64(32)).astype(np.uint32)  # they rise with the words
+    second = halves[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)][order]
     pair_counts = pair_counts[order]
     triples, triple_place, inner = block.triples(place)
     triple_order, continued = by_pair(triples, order)
-    third = block.words[(triples & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.uint32)[triple_order]
+    third = halves[(triples & np.uint64(0xFFFFFFFF)).astype(np.int64)][triple_order]
     triple_counts = np.bincount(triple_place[learn[inner]], minlength=len(triples)).astype(np.uint32)[triple_order]
     triple_edges = np.concatenate([[0], np.cumsum(continued, dtype=np.int64)])
     asked_words, asked_pairs = (s * len(block.words) + w for s, w in ((word_shards, words), (pair_shards, first)))
@@ -319,17 +337,18 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64(key, "text"), F.lit(blocks)))
     columns = ["a", "b", "c", "d", "e", "f", "g", "h"]
     kinds = [np.uint64, *[np.uint32] * 7]
+    rising = [True, False, False, True, False, False, False, False]  # words, and second words after each
     answer_kinds = [np.uint64, np.float32, np.uint16, np.float32, np.uint16]
     answer_columns = columns[: len(answer_kinds)]
 
     def ask_shards(table: pa.Table) -> pa.Table:
         training = table["training"].to_numpy()
-        parts = [(s, *map(pack_numbers, p)) for s, p in ask(table["text"].combine_chunks(), training, shards)]
+        parts = [(s, *map(pack_octets, p, rising)) for s, p in ask(table["text"].combine_chunks(), training, shards)]
         asked = dict(zip(["shard", *columns], map(list, zip(*parts, strict=True)), strict=True))
         return pa.table({"shard": asked.pop("shard"), "block": [table["block"][0].as_py()] * len(parts)} | asked)
 
     def answer_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-        asked = ([unpack_numbers(v, k) for v, k in zip(r, kinds, strict=True)] for r in frame[columns].itertuples(index=False))
+        asked = (list(map(unpack_octets, r, kinds, rising)) for r in frame[columns].itertuples(index=False))
         answers = [[pack_numbers(x) for x in parts] for parts in answer(list(asked), totals[0])]
         return frame[["shard", "block"]].assign(**{c: [p[i] for p in answers] for i, c in enumerate(answer_columns)})
 

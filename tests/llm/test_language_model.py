@@ -21,6 +21,15 @@ def test_packed_values_come_back():
         assert (unpack(size, bits, np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8)) == values).all()
 
 
+def test_sorted_hashes_travel_in_fewer_octets():
+    draw = np.random.default_rng(3)
+    words = np.sort(draw.integers(0, 2**64, 20_000, np.uint64))
+    for values, rising in ((words, True), (words[::-1].copy(), True), (words[:0], True), (draw.integers(0, 9, 99).astype(np.uint32), False)):
+        packed = language_model.pack_octets(values, rising)
+        assert (language_model.unpack_octets(packed, values.dtype.type, rising) == values).all()
+    assert len(language_model.pack_octets(words, True)) < 0.9 * len(language_model.pack_numbers(words))
+
+
 def test_packing_takes_little_memory():
     values = np.arange(500_000, dtype=np.uint64) * np.uint64(1001)
     tracemalloc.start()
