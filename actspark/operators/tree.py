@@ -8,8 +8,8 @@ truncation of a deeper one.
 
 One driver loop iteration searches every open node of every tree at one depth:
 
-1. rows walk down the trees grown so far, which are sent to every task as one small
-   table. A row stands in one node per tree that drew it, so the rows themselves are
+1. rows walk down the trees grown so far, which are sent to every task once, as arrays
+   beside the rows. A row stands in one node per tree that drew it, so the rows themselves are
    stored once, whatever the number of trees;
 2. running class counts along each feature's sorted distinct values. A tree's rows
    are dealt out by blocks of features, and each block is sorted as arrays and keeps
@@ -30,11 +30,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ BLOCK_FEATURES = 16
 MAX_BROADCAST_NODES = 1_000_000
 # Nodes of all trees that grow together; their splits (about 40 bytes each) go to every task.
 MAX_GROWN_NODES = 2_000_000
+# Places of rows in trees that a task follows down at once.
+WALKS = 1_000_000
 # Trees up to this many nodes are compiled into one expression (a full tree of depth 7).
 MAX_COMPILED_NODES = 255
 # Gains are compared after rounding to this many decimals, so the order of
@@ -416,31 +420,50 @@ def _roots(live: DataFrame, labels: list[int]) -> list[Node]:
     return [Node(r["tree_id"], 1, tuple(int(r[c]) for c in _count_cols(labels))) for r in counts]
 
 
-def _placed(rows: DataFrame, grown: dict[int, list[Node]]) -> DataFrame:
-    """One row per row and tree that drew it: ``tree_id, node_id, label, weight, features``.
+def _walker(grown: dict[int, list[Node]], n_features: int) -> Callable[..., Column]:
+    """Function of columns: features, and the trees that drew a row, to the node that the row reaches in each.
 
-    ``grown`` has each tree's nodes so far. Their splits are one row that every task
-    gets, and a row walks down from split to split by position.
+    The trees' splits are arrays that every task gets once, with one place per node.
+    A leaf leads to itself.
     """
-    trees, depth = [], 0
-    for nodes in (grown.get(t, []) for t in range(max(grown) + 1)):
-        place = {n.node_id: i for i, n in enumerate(nodes)}
-        trees.append([(n.node_id, n.feature, n.threshold, place.get(2 * n.node_id), place.get(2 * n.node_id + 1)) for n in nodes])
-        depth = max([depth, *[n.depth for n in nodes]])
-    if sum(map(len, trees)) > MAX_GROWN_NODES:
+    nodes = [n for t in sorted(grown) for n in grown[t]]
+    if len(nodes) > MAX_GROWN_NODES:
         raise ValueError(f"the trees have over {MAX_GROWN_NODES} nodes, too many to send to every task; limit their depth")
-    split = "array<array<struct<node_id: bigint, feature: int, threshold: double, left: int, right: int>>>"
-    table = rows.sparkSession.createDataFrame([(1, trees)], f"_one int, _trees {split}")
-    drawn = rows.withColumn("_one", F.lit(1)).join(F.broadcast(table), "_one").select("label", "features", "_trees", F.inline("drawn_by"))
-    nodes = F.get("_trees", F.col("tree_id"))
-
-    def step(at: Column, _: Column) -> Column:
-        node = F.get(nodes, at)
-        goes_left = F.get("features", node["feature"]) <= node["threshold"]
-        return F.when(node["feature"].isNull(), at).when(goes_left, node["left"]).otherwise(node["right"])
+    place = {(n.tree_id, n.node_id): i for i, n in enumerate(nodes)}
+    roots = np.array([place.get((t, 1), 0) for t in range(max(grown) + 1)], np.int32)
+    left, right = (
+        np.array([place.get((n.tree_id, 2 * n.node_id + side), i) for i, n in enumerate(nodes)], np.int32) for side in (0, 1)
+    )
+    feature = np.array([n.feature or 0 for n in nodes], np.int32)
+    threshold = np.array([n.threshold or 0.0 for n in nodes])
+    node_ids = np.array([n.node_id for n in nodes], np.int64)
+    depth = max(n.depth for n in nodes)
+
+    @F.arrow_udf("array<long>")
+    def walk(features: pa.Array, trees: pa.Array) -> pa.Array:
+        values = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
+        drawn, rows = trees.flatten().to_numpy(), pc.list_parent_indices(trees).to_numpy()
+        reached = np.empty(len(drawn), np.int64)
+        for start in range(0, len(drawn), WALKS):
+            part = slice(start, start + WALKS)
+            at = roots[drawn[part]]
+            for _ in range(depth):
+                at = np.where(values[rows[part], feature[at]] <= threshold[at], left[at], right[at])
+            reached[part] = node_ids[at]
+        edges = np.cumsum([0, *pc.list_value_length(trees).to_numpy()])
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(reached))
+
+    return walk
+
+
+def _placed(rows: DataFrame, grown: dict[int, list[Node]], n_features: int) -> DataFrame:
+    """One row per row and tree that drew it: ``tree_id, node_id, label, weight, features``.
 
-    at = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step) if depth else F.lit(0)
-    return drawn.select("tree_id", F.get(nodes, at)["node_id"].alias("node_id"), "label", "weight", "features")
+    ``grown`` has each tree's nodes so far.
+    """
+    reached = _walker(grown, n_features)(F.col("features").cast("array<double>"), F.col("drawn_by.tree_id"))
+    placed = rows.withColumn("node_id", reached).select("label", "features", F.inline(F.arrays_zip("drawn_by", "node_id")))
+    return placed.select("drawn_by.tree_id", "node_id", "label", "drawn_by.weight", "features")
 
 
 def _root_candidates(rows: DataFrame, labels: list[int], criterion: str, features: str, label: str) -> DataFrame:
@@ -531,7 +554,7 @@ def fit_trees(
             break
         searched += [(n.tree_id, n.node_id) for n in level]
         open_nodes = _open_node_table(spark, level, labels, params.criterion, drawn)
-        placed, n_rows = _placed(base, grown), _largest_tree(level)
+        placed, n_rows = _placed(base, grown, n_features), _largest_tree(level)
         if n_rows <= MAX_WINDOW_ROWS:
             run = _near_best_counts(placed, open_nodes, labels, params.criterion, n_rows)
             scored = _scored(run, open_nodes, labels, params.criterion)

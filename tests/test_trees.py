@@ -1,6 +1,7 @@
 """Trees and forests: hand-checked cases, a brute-force reference grower, and laws."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -220,6 +221,28 @@ def test_forest_matches_brute_force(spark, random_set):
         assert got == expected
 
 
+def test_rows_walk_down_large_trees_without_carrying_them(spark):
+    def split(tree, node):
+        return TR.Node(tree, node, (1, 1), node % 3, node * 7 % 11 / 11) if node < 2**11 else TR.Node(tree, node, (1, 0))
+
+    def reached(tree, x, node=1):
+        at = split(tree, node)
+        return node if at.feature is None else reached(tree, x, 2 * node + (x[at.feature] > at.threshold))
+
+    grown = {t: [split(t, n) for n in range(1, 2**12)] for t in (0, *range(2, 101))}
+    rng = np.random.default_rng(1)
+    points = rng.random((1000, 3)).tolist()
+    drawn = [(t, t + 1) for t in grown]
+    rows = spark.createDataFrame(
+        [(1, x, drawn) for x in points], "label int, features array<double>, drawn_by array<struct<tree_id: int, weight: long>>"
+    )
+    began = time.monotonic()
+    placed = TR._placed(rows, grown, 3).where("tree_id in (0, 100)").collect()
+    assert time.monotonic() - began < 20  # copying the trees beside every row takes minutes
+    got = {(r["tree_id"], tuple(r["features"])): (r["node_id"], r["weight"]) for r in placed}
+    assert got == {(t, tuple(x)): (reached(t, x), t + 1) for t in (0, 100) for x in points}
+
+
 def test_equal_features_give_way_to_the_first_drawn_by_position(spark, random_set):
     X, y = random_set
     fitted = FO.fit_forest(keyed(spark, [[x[0]] * 6 for x in X], y), SERIES_KEYS, 12, "entropy", 1, 2, 3, True, 3)
