@@ -18,7 +18,7 @@ training. A text's first word has only the text's start before it.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,13 +103,12 @@ def count_words(documents: DataFrame) -> tuple[tuple[int, int, int, int], dict[i
         for batch in batches:
             block = read_block(batch.column(0))
             learn = batch.column(1).to_numpy(zero_copy_only=False)[block.text]
-            seen = np.bincount(block.tokens, minlength=len(block.words))
-            taught = np.bincount(block.tokens[learn], minlength=len(block.words))
-            columns = [pa.array(block.words.view(np.int64)), pa.array(taught), pa.array(seen)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "seen"])
+            taught, held = (np.bincount(block.tokens[part], minlength=len(block.words)) for part in (learn, ~learn))
+            columns = [pa.array(block.words.view(np.int64)), pa.array(taught), pa.array(held)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "held"])
 
-    words = documents.select("text", "training").mapInArrow(count, "word long, n long, seen long")
-    words = words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    words = documents.select("text", "training").mapInArrow(count, "word long, n long, held long")
+    words = words.groupBy("word").agg(F.sum("n").alias("n"), (F.sum("n") + F.sum("held")).alias("seen"))
     known, once, twice = (F.coalesce(F.sum(c.cast("long")), F.lit(0)) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))
     common = F.collect_list(F.when(F.col("seen") > most, F.struct("word", F.ceil(F.col("seen") / most))))
     *totals, common = words.agg(F.coalesce(F.sum("n"), F.lit(0)), known, once, twice, common).first()
@@ -117,8 +116,8 @@ def count_words(documents: DataFrame) -> tuple[tuple[int, int, int, int], dict[i
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Answers repeat a lot, so they travel compressed."""
-    return zstandard.compress(values.tobytes(), 3)
+    """Answers repeat a lot, so they travel well compressed."""
+    return zstandard.compress(values.tobytes(), 9)
 
 
 def unpack_numbers(packed: bytes, kind: type) -> np.ndarray:
@@ -142,6 +141,40 @@ def unpack_octets(packed: bytes, kind: type, rising: bool) -> np.ndarray:
     return np.cumsum(values, dtype=kind) if rising else values
 
 
+def _followed(continued: np.ndarray, triple_counts: np.ndarray) -> np.ndarray:
+    """How often training texts go on after each pair."""
+    pairs = np.repeat(np.arange(len(continued)), continued)
+    return np.bincount(pairs, triple_counts, len(continued)).astype(np.uint32)
+
+
+def pack_asked(parts: list[np.ndarray]) -> list[bytes]:
+    """Compress what a block sends to a shard.
+
+    The same second and third words come again and again. So each is listed once, the most
+    frequent first, and its place in that list stands for it; small places take few bytes.
+    The list comes last; words that are equally frequent rise in it. Of a pair's count only
+    what its triples don't tell is sent, which is nearly always nothing.
+    """
+    words, word_counts, begun, second, pair_counts, continued, third, triple_counts = parts
+    listed, where, times = np.unique(np.concatenate([second, third]), return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order))
+    second, third = np.split(place[where], [len(second)])
+    ended = pair_counts - _followed(continued, triple_counts)
+    numbers = [word_counts, begun, second, ended, continued, third, triple_counts]
+    return [pack_octets(words, True), *(pack_octets(n, False) for n in numbers), pack_octets(listed[order], True)]
+
+
+def unpack_asked(packed: Iterable[bytes]) -> list[np.ndarray]:
+    words, *numbers, listed = packed
+    parts = [unpack_octets(words, np.uint64, True), *(unpack_octets(n, np.uint32, False) for n in numbers)]
+    listed = unpack_octets(listed, np.uint32, True)
+    parts[3], parts[6] = listed[parts[3]], listed[parts[6]]
+    parts[4] = parts[4] + _followed(parts[5], parts[7])
+    return parts
+
+
 def _discount(once: int, twice: int) -> float:
     """What is taken off every count, by how many counts are one and two; between 0 and 1."""
     return (once + 1) / (once + 2 * twice + 2)
@@ -335,20 +368,18 @@ def score_documents(documents: DataFrame, held_out: Column, key: str = "doc_id")
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks, shards = 1 + size // BLOCK_BYTES, Shards(1 + size // SHARD_BYTES, common)
     rows = rows.withColumn("block", F.pmod(F.xxhash64(key, "text"), F.lit(blocks)))
-    columns = ["a", "b", "c", "d", "e", "f", "g", "h"]
-    kinds = [np.uint64, *[np.uint32] * 7]
-    rising = [True, False, False, True, False, False, False, False]  # words, and second words after each
+    columns = ["a", "b", "c", "d", "e", "f", "g", "h", "i"]
     answer_kinds = [np.uint64, np.float32, np.uint16, np.float32, np.uint16]
     answer_columns = columns[: len(answer_kinds)]
 
     def ask_shards(table: pa.Table) -> pa.Table:
         training = table["training"].to_numpy()
-        parts = [(s, *map(pack_octets, p, rising)) for s, p in ask(table["text"].combine_chunks(), training, shards)]
+        parts = [(s, *pack_asked(p)) for s, p in ask(table["text"].combine_chunks(), training, shards)]
         asked = dict(zip(["shard", *columns], map(list, zip(*parts, strict=True)), strict=True))
         return pa.table({"shard": asked.pop("shard"), "block": [table["block"][0].as_py()] * len(parts)} | asked)
 
     def answer_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-        asked = (list(map(unpack_octets, r, kinds, rising)) for r in frame[columns].itertuples(index=False))
+        asked = map(unpack_asked, frame[columns].itertuples(index=False))
         answers = [[pack_numbers(x) for x in parts] for parts in answer(list(asked), totals[0])]
         return frame[["shard", "block"]].assign(**{c: [p[i] for p in answers] for i, c in enumerate(answer_columns)})
 

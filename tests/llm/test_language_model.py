@@ -30,6 +30,20 @@ def test_sorted_hashes_travel_in_fewer_octets():
     assert len(language_model.pack_octets(words, True)) < 0.9 * len(language_model.pack_numbers(words))
 
 
+def test_words_that_come_again_travel_in_fewer_bytes():
+    rng = np.random.default_rng(2)
+    words = rng.integers(0, 2**32, 5000, np.uint32)
+    second, third = (words[np.minimum(rng.zipf(1.3, n), 5000) - 1] for n in (30_000, 40_000))
+    continued = np.repeat(np.array([2, 1], np.uint32), [10_000, 20_000])
+    asked = [np.sort(words).astype(np.uint64), words, words, second, continued + 1, continued, third, np.ones(40_000, np.uint32)]
+    for parts in (asked, [a[:0] for a in asked]):
+        packed = language_model.pack_asked(parts)
+        assert all((a == b).all() for a, b in zip(language_model.unpack_asked(packed), parts, strict=True))
+    packed = language_model.pack_asked(asked)
+    plain = len(language_model.pack_octets(second, True)) + len(language_model.pack_octets(third, False))
+    assert len(packed[3]) + len(packed[6]) + len(packed[8]) < 0.6 * plain
+
+
 def test_packing_takes_little_memory():
     values = np.arange(500_000, dtype=np.uint64) * np.uint64(1001)
     tracemalloc.start()
