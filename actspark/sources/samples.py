Read each batch of a sample load once (resume_sample_load)

Symptom: loading samples in eight batches read 50.7 million rows from tables of 1.69 million.
Evidence: every batch was scanned for its arrival times, for known and for unknown activities, and its repeats were dropped twice.
Fix: the load passes on the arrival range it already has, and the distinct rows of a batch stay on the executors' disks until both tables are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 765 -> 978 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 7.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 2763 -> 2144 s, shuffle 10.48 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 77.53 -> 45.22 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 101 MB; with hot keys, at 1 GB of input CPU 810 -> 864 s, shuffle 1.73 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 7.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -8,6 +8,7 @@ nothing, and a batch replayed after a crash cannot duplicate a row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +50,11 @@ def split_known(rows: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame
     return known, unknown
 
 
+def _bounds(rows: DataFrame):
+    """First and last arrival time (microseconds); both None without rows."""
+    return rows.agg(F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")).first()
+
+
 def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, bounds) -> None:
     """Append the rows whose ``sample_id`` the table at ``path`` does not hold.
 
@@ -57,14 +63,13 @@ def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struc
     the range is pushed down to the Parquet scan, and since batches are appended
     in arrival order its statistics skip the files of other batches.
     """
-    if bounds["lo"] is not None and path_exists(spark, path):
+    lo, hi = bounds
+    if lo is not None and path_exists(spark, path):
         held = (
             spark.read.schema(schema)
             .parquet(path)
             .where(
-                F.col("loaded_at").between(
-                    F.timestamp_micros(F.lit(int(bounds["lo"]))), F.timestamp_micros(F.lit(int(bounds["hi"])))
-                )
+                F.col("loaded_at").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
             )
             .select("sample_id")
         )
@@ -73,16 +78,26 @@ def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struc
 
 
 def merge_samples(
-    spark: SparkSession, rows: DataFrame, codes: DataFrame, target_path: str, rejects_path: str
+    spark: SparkSession,
+    rows: DataFrame,
+    codes: DataFrame,
+    target_path: str,
+    rejects_path: str,
+    bounds: tuple[int, int] | None = None,
 ) -> None:
-    """Upsert ``rows`` by ``sample_id`` into the target; unknown folders go to rejects."""
-    bounds = rows.agg(
-        F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")
-    ).first()
-    distinct_rows = rows.dropDuplicates(["sample_id"])
-    known, unknown = split_known(distinct_rows, codes)
-    _insert_new(spark, known, target_path, MERGED_SCHEMA, bounds)
-    _insert_new(spark, unknown, rejects_path, SAMPLES_SCHEMA, bounds)
+    """Upsert ``rows`` by ``sample_id`` into the target; unknown folders go to rejects.
+
+    Callers that selected ``rows`` by arrival time pass that range (microseconds) as
+    ``bounds``. The distinct rows are kept on the executors' disks for the two writes.
+    """
+    bounds = bounds or _bounds(rows)
+    distinct_rows = rows.dropDuplicates(["sample_id"]).persist(StorageLevel.DISK_ONLY)
+    try:
+        known, unknown = split_known(distinct_rows, codes)
+        _insert_new(spark, known, target_path, MERGED_SCHEMA, bounds)
+        _insert_new(spark, unknown, rejects_path, SAMPLES_SCHEMA, bounds)
+    finally:
+        distinct_rows.unpersist()
 
 
 def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
@@ -122,15 +137,12 @@ def resume_sample_load(
     done = _progress(spark, progress_path)
     if done is not None:
         samples = samples.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(done["loaded_through"])))
-    bounds = samples.agg(
-        F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")
-    ).first()
-    if bounds["lo"] is None:
+    first, hi = _bounds(samples)
+    if first is None:
         return 0
-    first, hi = int(bounds["lo"]), int(bounds["hi"])
     before = first - 1 if done is None else done["loaded_through"]
     if hi == before:
-        merge_samples(spark, samples, codes, target_path, rejects_path)
+        merge_samples(spark, samples, codes, target_path, rejects_path, (first, hi))
         return 0
     width = max(1, -(-(hi - before) // n_batches), done["width"] if done else 0)
     merged = 0
@@ -141,7 +153,7 @@ def resume_sample_load(
         batch = samples.where(
             F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         )
-        merge_samples(spark, batch, codes, target_path, rejects_path)
+        merge_samples(spark, batch, codes, target_path, rejects_path, (first, last))
         record = spark.createDataFrame([(last, width)], PROGRESS_SCHEMA)
         record.coalesce(1).write.mode("append").json(progress_path)
         first = last + 1

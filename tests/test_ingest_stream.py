@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from support import activity_codes, assert_same, built_samples, duck, save
 
 from actspark.operators import explore as EX
@@ -42,6 +43,30 @@ def test_resume_after_stops_equals_one_merge(spark, built_dir, tmp_path):
     assert_same(SM.read_merged(spark, paths[0]), duck(load("merged_samples"), built_dir))
 
 
+def test_load_reads_each_batch_once(spark, built_dir, tmp_path):
+    """Made-up rows with repeats, a null and an unknown activity, a null arrival time and a range without arrivals."""
+    start = dt.datetime(2026, 3, 1)
+    names = ["WALKING", "RUNNING", None, "SITTING"]
+    rows = [
+        (i, "Train", names[i % 4], 1, i, start, start + dt.timedelta(minutes=i + 100 * (i >= 20)), None if i == 7 else 0.5, 0.0, 1.0)
+        for i in range(40)
+    ]
+    rows += [*rows[3:9], (90, "Train", "WALKING", 1, 90, start, None, 0.0, 0.0, 0.0)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    fields = [T.StructField(f.name, f.dataType) for f in SAMPLES_SCHEMA]
+    samples = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), T.StructType(fields))
+    paths = [str(tmp_path / name) for name in ("target", "rejects", "progress")]
+    assert SM.resume_sample_load(spark, samples, Tables(spark, built_dir).activity_codes(), *paths, n_batches=4) == 4
+    assert read.value == (1 + 4) * len(rows)  # once for the arrival times, then once a batch
+    assert sorted(r["sample_id"] for r in SM.read_merged(spark, paths[0]).collect()) == [i for i in range(40) if i % 4 in (0, 3)]
+    assert sorted(r["sample_id"] for r in spark.read.parquet(paths[1]).collect()) == [i for i in range(40) if i % 4 in (1, 2)]
+
+
 def test_series_rewrite_gives_the_same_table(spark, built_dir, tmp_path):
     t = Tables(spark, built_dir)
     series, rejects = str(tmp_path / "series"), str(tmp_path / "rejects")
