Read the headers of series files once (windows_from_series_files)

Symptom: cutting windows from 0.05 GB of series took 1370 CPU seconds a GB, and the stage that only lists skipped files was the slowest.
Evidence: each use of the header lines read and numbered all lines again, and looked for the channel names in every line instead of the first.
Fix: the headers, one row per file, are stored once and serve both the samples and the list of files without a channel.
Effect: at 1 GB of input CPU 1406 -> 984 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.30 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6507 -> 3925 s, shuffle 7.76 -> 7.75 GB, spill 0.36 -> 0.36 GB, read 20.33 -> 13.75 GB, longest task 90 -> 29 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1548 -> 964 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.29 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from actspark import CHANNELS, SERIES_KEYS
 from actspark.operators.windows import cut_windows
-from actspark.session import bounded_broadcast
+from actspark.session import bounded_broadcast, checkpoint
 from actspark.sources.text_files import numbered_lines, path_part
 
 # Files whose headers are sent to every task (about 200 bytes each).
@@ -37,6 +37,8 @@ def read_series_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
         path_part(NAME, 3).cast("long").alias("subject"),
         *[F.array_position(names, c).alias(f"_{c}") for c in CHANNELS],
     )
+    # One row per file. Unless it is kept, every use reads all lines and looks for channels in each.
+    headers = checkpoint(headers)
     complete = reduce(lambda a, b: a & b, [F.col(f"_{c}") > 0 for c in CHANNELS])
     fields = F.split("text", ",")
     values = [F.nullif(F.trim(F.get(fields, (F.col(f"_{c}") - 1).cast("int"))), F.lit("")).cast("double").alias(c) for c in CHANNELS]

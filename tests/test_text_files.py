@@ -78,3 +78,22 @@ def test_series_files_bind_columns_by_header(spark, pieces, tmp_path):
     assert found[keys].equals(expected[keys])
     for c in ("accx", "accy", "accz"):
         assert np.array_equal(np.stack(found[c]), np.stack(expected[c]))
+
+
+def test_headers_are_read_once(spark, tmp_path):
+    """Skipped files come from the kept headers; files without lines or readings are in neither result."""
+    files = {
+        "WALKING/Subject_1": "",
+        "WALKING/Subject_2": "accx,accy,accz\n",
+        "WALKING/Subject_3": "\naccx,accz\n1,2\n",
+        "WALKING/Subject_4": "accz,accy,accx\n1,2,3\n",
+        "RUNNING/Subject_5": "accx,accz\n1,2\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / "Train" / f"{name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    found, skipped = windows_of_files(spark, str(tmp_path), spark.createDataFrame(activity_codes()))
+    assert not skipped.inputFiles()
+    assert found.isEmpty()
+    assert sorted((r.subject, r.reason) for r in skipped.collect()) == [(3, "missing_channel"), (4, "too_short")]
