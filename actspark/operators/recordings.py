Sort readings once and group fewer per task (series_statistics)

Symptom: on 14 million samples (0.6 GB, 8 tasks in a 3 GB heap) the statistics of whole recordings spilled 2640 MB to disk.
Evidence: one sort dropped repeats and a second ordered the same readings; then every channel's values were shuffled and sorted again to join them to a few ranks or sizes.
Fix: the sort that orders readings also drops repeats, which follow each other; ranks are broadcast below a fixed count, and quartiles are taken in as many tasks as the readings need.
Effect: at 1 GB of input CPU 1385 -> 495 s, shuffle 3.24 -> 1.09 GB, spill 0.04 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 571 -> 235 MB; at 6 GB of input CPU 4879 -> 2407 s, shuffle 20.26 -> 6.53 GB, spill 1.94 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 840 -> 302 MB; with hot keys, at 1 GB of input CPU 1097 -> 816 s, shuffle 3.23 -> 1.08 GB, spill 0.04 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 571 -> 235 MB.

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actspark import CHANNEL_NAMES, CHANNELS, SERIES_KEYS
-from actspark.session import checkpoint
+from actspark.session import bounded_broadcast, checkpoint
 
 RANGE_ROWS = 1 << 16  # row numbers that are put in order together
 MOST_SORTED = 100_000  # values of one recording and channel that are sorted together
+TASK_READINGS = 500_000  # readings that a task groups by recording
+MAX_SENT = 100_000  # long recordings, or ranks wanted in them, that are sent to every task
 STEPS = 100  # intervals that a sketch offers; its rank error is a hundredth of one
 QUARTILES = (0.25, 0.5, 0.75)
 KEYS = [*SERIES_KEYS, "channel"]
@@ -33,26 +35,40 @@ def series_statistics(samples: DataFrame, range_rows: int = RANGE_ROWS, most_sor
     Repeated deliveries of a sample count once. Null, NaN and infinite readings are left
     out; without any other reading, ``n`` is 0 and the statistics are null.
     """
-    rows = samples.select("sample_id", *SERIES_KEYS, "row_no", *CHANNELS).dropDuplicates(["sample_id"])
-    rows = checkpoint(rows.withColumns({c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in CHANNELS}))
-    summed = checkpoint(_sum_ranges(_ranges(rows, range_rows)))
-    values = F.explode(F.array(*[F.struct(F.lit(n).alias("channel"), F.col(c).alias("v")) for n, c in zip(CHANNEL_NAMES, CHANNELS)]))
-    values = rows.select(*SERIES_KEYS, values.alias("_r")).select(*SERIES_KEYS, "_r.*").where("v is not null")
-    quartiles = _quartiles(values, summed.select(*KEYS, "n"), most_sorted)
+    rows = checkpoint(_in_order(samples, range_rows))
+    summed = checkpoint(_sum_ranges(_ranges(rows)))
+    quartiles = _quartiles(rows.select(*SERIES_KEYS, *CHANNELS), summed.select(*KEYS, "n"), most_sorted)
     return summed.join(quartiles, KEYS, "left").select(
         *KEYS, "n", "mean", "std", "min", "max", F.col("_q")[1].alias("median"), "energy", "crossings",
         (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"),
     )
 
 
-def _ranges(rows: DataFrame, range_rows: int) -> DataFrame:
-    """One row per series, range and channel that sums up its readings."""
+def _by_channel(columns: list[Column], name: str) -> Column:
+    """One row per channel, with that channel's column as ``name``."""
+    return F.explode(F.array(*[F.struct(F.lit(n).alias("channel"), c.alias(name)) for n, c in zip(CHANNEL_NAMES, columns)]))
+
+
+def _in_order(samples: DataFrame, range_rows: int) -> DataFrame:
+    """Distinct samples with their ``_range``, their ``_place`` in it and whether a channel's sign turned.
+
+    Copies of a sample are alike and so follow each other: the sort that puts readings in
+    order also shows which to leave out.
+    """
+    rows = samples.select("sample_id", *SERIES_KEYS, "row_no", *[F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) for c in CHANNELS])
     rows = rows.withColumn("_range", F.floor(F.col("row_no") / range_rows))
-    before = Window.partitionBy(*SERIES_KEYS, "_range").orderBy("row_no", "sample_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy(*SERIES_KEYS, "_range").orderBy("row_no", "sample_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     turns = {f"_turn_{c}": F.last(F.signum(c), True).over(before) != F.signum(c) for c in CHANNELS}
+    rows = rows.withColumns({"_place": F.row_number().over(order), "_last_id": F.lag("sample_id").over(order), **turns})
+    return rows.where(~F.col("sample_id").eqNullSafe(F.col("_last_id"))).drop("sample_id", "row_no", "_last_id")
+
+
+def _ranges(rows: DataFrame) -> DataFrame:
+    """One row per series, range and channel that sums up its readings."""
     sums = []
     for name, c in zip(CHANNEL_NAMES, CHANNELS):
-        place = F.when(F.col(c).isNotNull(), F.struct("row_no", "sample_id", F.signum(c).alias("sign")))
+        place = F.when(F.col(c).isNotNull(), F.col("_place"))
         parts = {
             "channel": F.lit(name),
             "n": F.count(c),
@@ -62,11 +78,11 @@ def _ranges(rows: DataFrame, range_rows: int) -> DataFrame:
             "max": F.max(c),
             "energy": F.sum(F.col(c) * F.col(c)),
             "turns": F.count_if(f"_turn_{c}"),
-            "first": F.min(place)["sign"],
-            "last": F.max(place)["sign"],
+            "first": F.min_by(F.signum(c), place),
+            "last": F.max_by(F.signum(c), place),
         }
         sums.append(F.struct(*[v.alias(k) for k, v in parts.items()]))
-    found = rows.withColumns(turns).groupBy(*SERIES_KEYS, "_range").agg(F.array(*sums).alias("_s"))
+    found = rows.groupBy(*SERIES_KEYS, "_range").agg(F.array(*sums).alias("_s"))
     return found.select(*SERIES_KEYS, "_range", F.explode("_s").alias("_s")).select(*SERIES_KEYS, "_range", "_s.*")
 
 
@@ -89,17 +105,29 @@ def _sum_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _quartiles(values: DataFrame, sizes: DataFrame, most_sorted: int) -> DataFrame:
-    """Quartiles ``_q`` of each series and channel, interpolated between neighbouring ranks."""
-    short = values.join(sizes.where(F.col("n") <= most_sorted), KEYS)
-    short = short.groupBy(*KEYS).agg(F.percentile("v", list(QUARTILES)).alias("_q"))
-    long = sizes.where(F.col("n") > most_sorted)
-    if long.isEmpty():
+def _quartiles(rows: DataFrame, sizes: DataFrame, most_sorted: int) -> DataFrame:
+    """Quartiles ``_q`` of each series and channel, interpolated between neighbouring ranks.
+
+    A series is long if any of its channels has more than ``most_sorted`` readings.
+    """
+    longest = sizes.groupBy(*SERIES_KEYS).agg(F.max("n").alias("_most"), F.sum("n").alias("_all"))
+    names = longest.where(F.col("_most") > most_sorted).select(*SERIES_KEYS)
+    size = longest.agg(F.sum("_all").alias("readings"), F.count_if(F.col("_most") > most_sorted).alias("long")).first()
+    names = bounded_broadcast(names, MAX_SENT, size["long"])
+    short = rows.join(names, SERIES_KEYS, "left_anti") if size["long"] else rows
+    # So many tasks that each holds few readings, however many there are.
+    short = short.repartition(-(-(size["readings"] or 1) // TASK_READINGS), *SERIES_KEYS).groupBy(*SERIES_KEYS)
+    short = short.agg(*[F.percentile(c, list(QUARTILES)).alias(c) for c in CHANNELS])
+    short = short.select(*SERIES_KEYS, _by_channel([F.col(c) for c in CHANNELS], "_q").alias("_c")).select(*SERIES_KEYS, "_c.*")
+    if not size["long"]:
         return short
+    long = sizes.where("n > 0").join(names, SERIES_KEYS)
+    values = rows.join(names, SERIES_KEYS).select(*SERIES_KEYS, _by_channel([F.col(c) for c in CHANNELS], "v").alias("_r"))
+    values = values.select(*SERIES_KEYS, "_r.*").where("v is not null")
     place = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(q) * (F.col("n") - 1)).alias("at")) for i, q in enumerate(QUARTILES)]))
     places = long.select(*KEYS, place.alias("_p")).select(*KEYS, "_p.*")
     ranks = places.select(*KEYS, F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("rank")).distinct()
-    found = select_ranks(values.join(long.select(*KEYS), KEYS), ranks, KEYS, most_sorted)
+    found = select_ranks(values, ranks, KEYS, most_sorted)
     low = found.withColumnsRenamed({"rank": "_low", "v": "_a"})
     high = found.withColumnsRenamed({"rank": "_high", "v": "_b"})
     places = places.withColumns({"_low": F.floor("at"), "_high": F.ceil("at")})
@@ -152,5 +180,5 @@ def _inside(values: DataFrame, open_ranks: DataFrame, keys: list[str]) -> DataFr
     def holds(edge: str, within: Column) -> Column:
         return F.col(edge).isNull() | within
 
-    pairs = values.join(open_ranks, keys)
+    pairs = values.join(bounded_broadcast(open_ranks, MAX_SENT), keys)
     return pairs.where(holds("low", F.col("v") > F.col("low")) & holds("high", F.col("v") < F.col("high")))
