Let sample merges skip files of other arrival times (resume_sample_load)

Symptom: each batch of a load read the ids of all rows merged before it, so a batch cost more as the table grew.
Evidence: the range of arrival times is pushed down to the table's files, but Spark's usual timestamp format keeps no least and greatest value to skip by.
Fix: merges write timestamps in microseconds, which have these statistics; files written earlier stay readable beside them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 765 -> 978 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 7.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 2763 -> 2144 s, shuffle 10.48 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 77.53 -> 45.22 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 101 MB; with hot keys, at 1 GB of input CPU 810 -> 864 s, shuffle 1.73 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 7.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -8,6 +8,9 @@ nothing, and a batch replayed after a crash cannot duplicate a row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +58,18 @@ def _bounds(rows: DataFrame):
     return rows.agg(F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")).first()
 
 
+@contextmanager
+def _timestamp_statistics(spark: SparkSession) -> Iterator[None]:
+    """Parquet files written meanwhile hold each column's least and greatest timestamp; Spark's usual format has none."""
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, bounds) -> None:
     """Append the rows whose ``sample_id`` the table at ``path`` does not hold.
 
@@ -74,7 +89,8 @@ def _insert_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struc
             .select("sample_id")
         )
         rows = rows.join(held, "sample_id", "left_anti")
-    rows.write.mode("append").parquet(path)
+    with _timestamp_statistics(spark):
+        rows.write.mode("append").parquet(path)
 
 
 def merge_samples(

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +68,26 @@ def test_load_reads_each_batch_once(spark, built_dir, tmp_path):
     assert sorted(r["sample_id"] for r in spark.read.parquet(paths[1]).collect()) == [i for i in range(40) if i % 4 in (1, 2)]
 
 
+def test_merged_files_can_be_skipped_by_arrival(spark, built_dir, tmp_path):
+    """Without a range of ``loaded_at`` in its files, each batch would read all rows merged before it."""
+    t = Tables(spark, built_dir)
+    target, rejects = str(tmp_path / "target"), str(tmp_path / "rejects")
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    t.samples().dropDuplicates(["sample_id"]).limit(100).write.parquet(target)  # files with Spark's usual timestamps stay readable beside the new ones
+    held = SM.read_merged(spark, target).select("sample_id", "loaded_at").collect()
+    SM.merge_samples(spark, t.samples(), t.activity_codes(), target, rejects)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+    merged = SM.read_merged(spark, target)
+    assert set(held) <= set(merged.select("sample_id", "loaded_at").collect())
+    assert merged.count() == merged.select("sample_id").distinct().count()
+    kinds = set()
+    for path in [*(tmp_path / "target").glob("*.parquet"), *(tmp_path / "rejects").glob("*.parquet")]:
+        file = pq.ParquetFile(path)
+        column = file.schema_arrow.names.index("loaded_at")
+        kinds |= {(path.parent.name, file.metadata.row_group(i).column(column).statistics.has_min_max) for i in range(file.num_row_groups)}
+    assert {("target", True), ("rejects", True)} <= kinds
+
+
 def test_series_rewrite_gives_the_same_table(spark, built_dir, tmp_path):
     t = Tables(spark, built_dir)
     series, rejects = str(tmp_path / "series"), str(tmp_path / "rejects")
